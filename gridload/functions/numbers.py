@@ -36,5 +36,5 @@ def ts_lit(value: str) -> Column:
 
 def pct(numerator: Column, denominator: Column, scale: int) -> Column:
     """numerator / denominator x 100 rounded half up, or 0 when the denominator is 0."""
-    ratio = F.round(numerator.cast("decimal(38,18)") / denominator.cast("decimal(38,18)") * 100, scale)
+    ratio = F.round((numerator * 100).cast("decimal(20,0)") / denominator.cast("decimal(20,0)"), scale)
     return F.when(denominator == 0, F.lit(0)).otherwise(ratio)

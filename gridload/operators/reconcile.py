@@ -54,8 +54,7 @@ def reject_rate_gate(validated: DataFrame, step_name: str, threshold_pct: float)
     nothing was read) and PASS or FAIL against the threshold."""
     agg = validated.agg(F.count(F.lit(1)).alias("records_read"),
                         F.count_if(~F.col("accepted")).alias("records_rejected"))
-    ratio = F.round(F.col("records_rejected").cast("decimal(38,18)") / F.col("records_read").cast("decimal(38,18)")
-                    * 100, 6)
+    ratio = F.round((F.col("records_rejected") * 100).cast("decimal(20,0)") / F.col("records_read").cast("decimal(20,0)"), 6)
     pct = F.when(F.col("records_read") == 0, F.lit(0)).otherwise(ratio).cast("decimal(10,6)")
     out = agg.select(F.lit(step_name).alias("step_name"), "records_read", "records_rejected", pct.alias("reject_pct"))
     return out.withColumn("gate_status", F.when(F.col("reject_pct") > threshold_pct, "FAIL").otherwise("PASS"))

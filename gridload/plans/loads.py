@@ -134,7 +134,8 @@ def count_reconciliation(counts: DataFrame, ctx: RunContext, tolerance_pct: floa
     source = F.col("records_accepted").cast("decimal(20,6)")
     target = F.col("target_rows").cast("decimal(20,6)")
     variance = (source - target).cast("decimal(20,6)")
-    ratio = F.round(F.abs(variance).cast("decimal(38,18)") / source.cast("decimal(38,18)"), 6)
+    ratio = F.round(F.abs(F.col("records_accepted") - F.col("target_rows")).cast("decimal(20,0)")
+                    / F.col("records_accepted").cast("decimal(20,0)"), 6)
     pct = F.when(source == 0, F.lit(0)).otherwise(ratio * 100).cast("decimal(10,6)")
     tol = F.lit(tolerance_pct).cast("decimal(10,6)")
     fail = (F.col("variance_pct") > tol) | ((tol == 0) & (F.col("variance") != 0))
