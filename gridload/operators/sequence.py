@@ -13,18 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridload.session import work_dir
+from gridload.sources.sinks import materialize
 
 
 def sequence_number(df: DataFrame, order: Sequence[str], name: str = "seq",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (ascending, binary order
     for strings). Equal keys always share a range partition, so the result is
-    exact; the ranged input is checkpointed so both uses see the same split."""
+    exact; the ranged input is written once so both uses see the same split."""
     spark = df.sparkSession
-    work_dir(spark)  # make sure a checkpoint folder is registered
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "sequence")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     # One row per partition: bounded by the partition count, so broadcasting it is safe.
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -26,17 +26,30 @@ class Rule:
     message: str
 
 
-def tag_first_failure(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add error_code, error_message (NULL when every rule passes) and accepted."""
-    code = None
-    message = None
-    for rule in rules:
+def first_failure(rules: Sequence[Rule]) -> Column:
+    """1-based position of the first failing rule, NULL when all pass. The
+    predicates are evaluated once per row, in rule order, stopping at the
+    first failure."""
+    index = None
+    for position, rule in enumerate(rules, start=1):
         failing = F.coalesce(rule.fails, F.lit(False))
-        code = F.when(failing, rule.code) if code is None else code.when(failing, rule.code)
-        message = F.when(failing, rule.message) if message is None else message.when(failing, rule.message)
-    return (df.withColumn("error_code", code)
-            .withColumn("error_message", message)
-            .withColumn("accepted", F.col("error_code").isNull()))
+        index = F.when(failing, position) if index is None else index.when(failing, position)
+    return index
+
+
+def tag_first_failure(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add error_code, error_message (NULL when every rule passes) and accepted.
+
+    The rule chain is evaluated once into a position; code and message are
+    looked up from literal arrays by that position."""
+    codes = F.array(*[F.lit(r.code) for r in rules])
+    messages = F.array(*[F.lit(r.message) for r in rules])
+    position = F.col("_rule")
+    return (df.withColumn("_rule", first_failure(rules))
+            .withColumn("error_code", F.try_element_at(codes, position))
+            .withColumn("error_message", F.try_element_at(messages, position))
+            .withColumn("accepted", position.isNull())
+            .drop("_rule"))
 
 
 def split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:

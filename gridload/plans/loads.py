@@ -93,8 +93,13 @@ def accepted_ids(tagged: DataFrame, key: str) -> DataFrame:
 
 
 def usage_tagged(usage: DataFrame, codes: DataFrame, account_ids: DataFrame) -> DataFrame:
+    """Rate, validate and foreign-key check usage, then the target
+    constraints. The checked rows are written once before the constraint
+    step, whose uniqueness rule reads them twice (aggregate and join back),
+    so the exact-decimal rating runs a single time."""
     rated = validate_usage(usage_export(usage, codes, keep=("total_billed",)))
-    return reject_constraint_breaks(reject_orphans(rated, account_ids, "energy_account_id"))
+    checked = materialize(reject_orphans(rated, account_ids, "energy_account_id"), "usage_checked")
+    return reject_constraint_breaks(checked)
 
 
 # ------------------------------------------------------------------ writing

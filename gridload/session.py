@@ -84,3 +84,8 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def fresh_path(spark: SparkSession, label: str) -> str:
+    """A unique, not yet existing path under the working folder."""
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -50,8 +50,17 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema_ddl: str | None
     return reader.load()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut a DataFrame's lineage by checkpointing it to the shared checkpoint
-    folder, so the result survives lost executors and no longer reads the
-    tables it was computed from."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut a DataFrame's lineage by writing it once as Parquet to a new folder
+    in the shared working folder and reading it back.
+
+    The plan runs exactly once (a reliable ``checkpoint()`` without a cache
+    would compute it twice), the result survives lost executors, later reads
+    prune columns, and the result no longer reads the tables it came from, so
+    it may be written back over them.
+    """
+    from gridload.session import fresh_path
+    spark = df.sparkSession
+    path = fresh_path(spark, f"_staging/{label}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
