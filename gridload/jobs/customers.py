@@ -101,3 +101,13 @@ def combined_status(spark: SparkSession, sf_dir: str) -> DataFrame:
 def standardize_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Standardised emails and phones with warnings for invalid values."""
     return codes.standardize_contacts(SourceTables(spark, sf_dir).contacts)
+
+
+def premise_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Premise rows checked against the specification's premise rules: the
+    first rejecting rule, acceptance, warnings, and coordinates after the
+    out-of-range fix."""
+    from gridload.operators.catalogue import apply_catalogue, premise_rules
+    tagged = apply_catalogue(SourceTables(spark, sf_dir).premises, premise_rules())
+    return tagged.select("premise_id", "energy_account_id", "error_code", "accepted", "warnings",
+                         "geo_latitude", "geo_longitude")

@@ -185,3 +185,26 @@ def test_rate_usage_keeps_one_row_per_usage_row_when_plans_repeat(spark):
         "demand_rate_per_kw decimal(10,6), tax_rate decimal(10,6)")
     usage = spark.createDataFrame([usage_row(), usage_row()], MONTHLY_USAGE)
     assert rate_usage(usage, rates).count() == 2
+
+
+def test_catalogue_rules_reject_warn_and_fix(spark):
+    from gridload.operators.catalogue import apply_catalogue, premise_rules, warning_rows
+    # Made-up premises: one clean, one per rejecting rule, one with bad coordinates.
+    rows = [("P0", "RESIDENTIAL", "1 Main St", "Albany", "NY", "12207", Decimal("42.1"), Decimal("-73.7"), None),
+            ("P1", "STREET_LIGHT", "1 Main St", "Albany", "NY", "12207", None, None, "VAL-PREM-001"),
+            ("P2", "COMMERCIAL", "\t", "Albany", "NY", "12207", None, None, "VAL-PREM-002"),
+            ("P3", "COMMERCIAL", "1 Main St", None, "NY", "12207", None, None, "VAL-PREM-003"),
+            ("P4", "COMMERCIAL", "1 Main St", "Albany", "ny", "12207", None, None, "VAL-PREM-004"),
+            ("P5", "COMMERCIAL", "1 Main St", "Albany", "NY", "12207-12", None, None, "VAL-PREM-005"),
+            ("P6", "INDUSTRIAL", "1 Main St", "Albany", "NY", "12207-1234", Decimal("91"), Decimal("-73.7"), None)]
+    df = spark.createDataFrame(rows, "premise_id string, premise_type string, address_line1 string, city string, "
+                                     "state_code string, zip_code string, geo_latitude decimal(10,6), "
+                                     "geo_longitude decimal(11,6), expected string")
+    tagged = apply_catalogue(df, premise_rules())
+    got = {r.premise_id: r for r in tagged.collect()}
+    for r in got.values():
+        assert r.error_code == r.expected, r
+    assert got["P6"].accepted and got["P6"].warnings == ["VAL-PREM-006"]
+    assert got["P6"].geo_latitude is None and got["P6"].geo_longitude is None
+    assert got["P0"].geo_latitude == Decimal("42.100000") and got["P0"].warnings == []
+    assert [tuple(r) for r in warning_rows(tagged, "premise_id").collect()] == [("P6", "VAL-PREM-006")]
