@@ -169,7 +169,8 @@ def run_ledger(counts: DataFrame, ctx: RunContext, status: str) -> DataFrame:
         F.col("records_read").cast("bigint"), F.col("records_inserted").cast("bigint"),
         F.lit(0).cast("bigint").alias("records_updated"), F.col("records_skipped").cast("bigint"),
         F.col("records_rejected").cast("bigint"),
-        F.lit(ctx.load_ts).cast("timestamp").alias("start_time"))
+        F.lit(ctx.load_ts).cast("timestamp").alias("start_time"),
+        F.lit(None).cast("string").alias("error_summary"))
 
 
 def observed_marks(entity: str, written: DataFrame, ts_col: str, id_col: str) -> DataFrame:
@@ -184,8 +185,43 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class StepGateFailed(RuntimeError):
+    """A step's rejects exceeded its gate; nothing was written to its target."""
+
+
+def failed_run(spark: SparkSession, ctx: RunContext, path: str, reason: str) -> None:
+    """Append the ledger row of a run that did not complete. Marks are written
+    last, so a failed run never reaches them and the next run replays."""
+    none = F.lit(None).cast("bigint")
+    row = spark.range(1).select(
+        F.lit(ctx.run_id).cast("bigint").alias("run_id"), F.lit(ctx.job_type).alias("job_type"),
+        F.lit(ctx.job_name).alias("job_name"), F.lit("FAILED").alias("status"),
+        none.alias("records_read"), none.alias("records_inserted"), none.alias("records_updated"),
+        none.alias("records_skipped"), none.alias("records_rejected"),
+        F.lit(ctx.load_ts).cast("timestamp").alias("start_time"),
+        F.lit(reason[:997] + "..." if len(reason) > 1000 else reason).alias("error_summary"))
+    write_table(row, path, mode="append")
+
+
+def records_failure(load):
+    """Wrap a load so that any failure appends a FAILED ledger row under the
+    run folder before the error propagates; marks are never written then."""
+    def run(src: SourceTables, out_dir: str, ctx: RunContext, *args, **kwargs) -> LoadResult:
+        try:
+            return load(src, out_dir, ctx, *args, **kwargs)
+        except StepGateFailed:
+            raise
+        except Exception as error:
+            failed_run(src.spark, ctx, f"{out_dir}/etl_job_run", f"{type(error).__name__}: {error}")
+            raise
+    run.__doc__ = load.__doc__
+    run.__name__ = load.__name__
+    return run
+
+
 # ------------------------------------------------------------------ initial
 
+@records_failure
 def initial_load(src: SourceTables, out_dir: str, ctx: RunContext,
                  prior: dict[str, DataFrame] | None = None) -> LoadResult:
     """Full load of customers, accounts, then usage into the target model.
@@ -298,6 +334,7 @@ def daily_summary(cust: DataFrame, acct: DataFrame, cust_mark: wm.Mark, acct_mar
         one(ACCOUNT, acct, "energy_account_id", acct_mark))
 
 
+@records_failure
 def daily_load(src: SourceTables, out_dir: str, ctx: RunContext,
                prior: dict[str, DataFrame] | None = None) -> LoadResult:
     """Incremental load of changed customers and accounts; both marks
@@ -375,10 +412,18 @@ def merge_usage_months(spark: SparkSession, target_path: str | None, out_path: s
     return _read(spark, target_path)
 
 
-def monthly_load(src: SourceTables, out_dir: str, ctx: RunContext, usage_target: str | None = None) -> LoadResult:
+@records_failure
+def monthly_load(src: SourceTables, out_dir: str, ctx: RunContext, usage_target: str | None = None,
+                 reject_gate_pct: float | None = None) -> LoadResult:
     """New and corrected usage after the MONTHLY mark: rate, validate,
     quarantine, upsert by usage id month by month, reconcile, then advance the
-    mark, only on success."""
+    mark, only on success.
+
+    With ``reject_gate_pct`` the step fails, after its rejects are
+    quarantined and before anything reaches the target, when the share of
+    rejected rows read exceeds the gate; the ledger records the failure and
+    the mark stays where it was."""
+    from gridload.operators.reconcile import reject_rate_gate
     spark = src.spark
     paths = {name: f"{out_dir}/{name}" for name in
              ("etl_record_error", "etl_reconciliation", "etl_job_run", "etl_watermark")}
@@ -387,6 +432,12 @@ def monthly_load(src: SourceTables, out_dir: str, ctx: RunContext, usage_target:
     usage = materialize(usage)
     write_table(errors_of(usage, ctx, "monthlyUsageStep", USAGE, "usage_id",
                           ("usage_id", "energy_account_id", "billing_month")), paths["etl_record_error"])
+    if reject_gate_pct is not None:
+        gate = reject_rate_gate(usage, "monthlyUsageStep", reject_gate_pct).first()  # one row
+        if gate.gate_status == "FAIL":
+            reason = f"Reject gate: {gate.reject_pct}% of {gate.records_read} rows rejected (limit {reject_gate_pct}%)"
+            failed_run(spark, ctx, paths["etl_job_run"], reason)
+            raise StepGateFailed(reason)
     written = merge_usage_months(spark, usage_target, paths["tgt_monthly_usage"],
                                  targets.conform_usage(usage.where(F.col("accepted"))), ctx)
     summary = materialize(monthly_summary(usage, mark))

@@ -116,3 +116,26 @@ def test_stream_equals_batch_for_any_batching_and_restart(spark, data_dir):
     assert _rows(streams.usage_stream_result(spark, target2)) == expected
     errors = spark.read.parquet(os.path.join(out2, "errors"))
     assert errors.count() == validate_usage(usage_export(src.usage, src.codes)).where(~F.col("accepted")).count()
+
+
+def test_reject_gate_blocks_the_target_and_keeps_the_mark(spark, data_dir):
+    src = SourceTables(spark, os.path.join(data_dir, "odd"))
+    out = tempfile.mkdtemp(prefix="monthly-gated-")
+    ctx = loads.RunContext(5003, "2024-12-31", LOAD, "monthlyUsageJob", "MONTHLY")
+    with pytest.raises(loads.StepGateFailed):
+        loads.monthly_load(src, out, ctx, reject_gate_pct=0.0)
+    assert not os.path.exists(os.path.join(out, "tgt_monthly_usage"))
+    assert not os.path.exists(os.path.join(out, "etl_watermark"))
+    assert spark.read.parquet(os.path.join(out, "etl_record_error")).count() > 0
+    assert spark.read.parquet(os.path.join(out, "etl_job_run")).first().status == "FAILED"
+
+
+def test_meter_repair_clears_the_audit(spark, data_dir):
+    from gridload.operators.maintenance import meter_pair_audit, replace_meters
+    src = SourceTables(spark, os.path.join(data_dir, "sf0.01"))
+    audit = meter_pair_audit(src.meters, src.premises)
+    added = replace_meters(audit, src.meters, src.premises)
+    assert added.count() > 0
+    repaired = src.meters.unionByName(added, allowMissingColumns=True)
+    again = meter_pair_audit(repaired, src.premises).where(F.col("issue") == "MISSING_REPLACEMENT")
+    assert again.join(added.select("premise_id"), "premise_id", "left_semi").count() == 0
