@@ -6,7 +6,7 @@ once to the shared checkpoint folder, which both cuts lineage and lets a lost
 executor's work be re-read instead of recomputed. Writes then follow a fixed
 order: record errors, parent tables, child tables, reconciliation, run ledger
 and last the high-water marks, so a failed run never moves a mark and a rerun
-replays the same idempotent merges. Only marks and counts reach the driver.
+replays the same idempotent merges. Only marks and counts reach the Spark driver.
 """
 
 from __future__ import annotations
