@@ -126,3 +126,17 @@ def register_unknown_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
                             F.lit("RATE_PLAN").alias("domain"), "code", F.col("code").alias("code_label"),
                             F.lit(False).alias("is_active"))
     return codes.unionByName(added)
+
+
+def code_target_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the reference-code target keyed by (domain, code) from the code
+    table; when a (domain, code) repeats, the latest change (then the greatest
+    id) wins."""
+    out = new_run_dir(spark, "code-merge")
+    codes = targets.conform_codes(SourceTables(spark, sf_dir).codes)
+    ctx = loads.RunContext(5001, "2024-12-31", LOAD_TS, "initialLoadJob", "INITIAL")
+    merged = loads.merge_into(None, codes, ["domain", "code"], ["source_updated_at", "code_value_id"], ctx)
+    write_table(merged, f"{out}/ref_code_value")
+    return spark.read.parquet(f"{out}/ref_code_value").select(
+        "domain", "code", "code_label", "description", "display_order", "is_active", "code_value_id",
+        "source_updated_at", "etl_run_id")

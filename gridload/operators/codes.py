@@ -75,3 +75,22 @@ def standardize_contacts(contacts: DataFrame) -> DataFrame:
                .when((kind == "PHONE") & phone.isNull(), "INVALID_PHONE"))
     return contacts.select("contact_id", "contact_type", standardized.alias("standardized_value"),
                            warning.alias("warning"))
+
+
+def yn_flag(c: str) -> F.Column:
+    """'Y' -> 1 and 'N' -> 0 in any case and spacing; anything else (NULL
+    included) -> 0, the documented default."""
+    v = F.upper(F.trim(F.col(c)))
+    return F.when(v == "Y", 1).otherwise(0)
+
+
+def standardize_names(df: DataFrame, first: str = "first_name", last: str = "last_name",
+                      city: str | None = None) -> DataFrame:
+    """Title-cased first and last name (and city), trimmed, plus a
+    ``display_name`` of the form 'Last, First'. NULL parts stay NULL."""
+    def title(c: str) -> F.Column:
+        return F.initcap(F.lower(F.trim(F.col(c))))
+    out = df.withColumn(f"{first}_std", title(first)).withColumn(f"{last}_std", title(last))
+    if city:
+        out = out.withColumn(f"{city}_std", title(city))
+    return out.withColumn("display_name", F.concat(F.col(f"{last}_std"), F.lit(", "), F.col(f"{first}_std")))

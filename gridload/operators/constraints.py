@@ -7,10 +7,11 @@ split rows instead of failing a load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridload.functions.text import is_blank
 
 
 def foreign_key_flag(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str,
@@ -38,11 +39,37 @@ def resolve_foreign_keys(child: DataFrame, parent: DataFrame, child_col: str,
     return accepted, rejected
 
 
-USAGE_TEXT_LIMITS = (("usage_id", 30), ("energy_account_id", 20), ("premise_id", 20),
-                     ("meter_id", 20), ("billing_month", 7), ("read_type", 10),
-                     ("rate_plan", 30), ("correction_reason", 200))
+@dataclass(frozen=True)
+class TableSpec:
+    """A target table's constraints, checked in this order: NOT NULL, column
+    length (characters), numeric precision (a column offends when its
+    absolute value reaches 10 to the power of its integer digits), CHECK
+    predicates (SQL text that is TRUE for an offending row), then UNIQUE on
+    ``unique`` (rows sharing a key but carrying another ``row_id`` than the
+    kept one, which is the id with the earliest ``first_seen``, NULL last,
+    then the smallest id)."""
+
+    not_null: tuple[str, ...] = ()
+    max_length: tuple[tuple[str, int], ...] = ()
+    integer_digits: tuple[tuple[str, int], ...] = ()
+    checks: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
+    row_id: str | None = None
+    first_seen: str | None = None
+
+
+# The monthly usage target: NOT NULL columns, VARCHAR lengths, NUMBER
+# precisions (NUMBER(3,0) days, NUMBER(10,2) money), CHECK rules and the
+# (account, month) unique key.
 USAGE_CHARGES = ("calc_fixed_charge", "calc_energy_charge", "calc_demand_charge",
                  "calc_subtotal", "calc_tax_amount", "calc_total_billed")
+USAGE_TARGET = TableSpec(
+    not_null=("premise_id", "bill_start_date", "bill_end_date", "kwh_effective", "rate_plan"),
+    max_length=(("usage_id", 30), ("energy_account_id", 20), ("premise_id", 20), ("meter_id", 20),
+                ("billing_month", 7), ("read_type", 10), ("rate_plan", 30), ("correction_reason", 200)),
+    integer_digits=(("billing_days", 3),) + tuple((c, 8) for c in USAGE_CHARGES),
+    checks=("kwh_usage < 0", "calc_total_billed < 0", "peak_demand_kw < 0"),
+    unique=("energy_account_id", "billing_month"), row_id="usage_id", first_seen="updated_at")
 
 
 def conform_usage_for_target(accepted: DataFrame) -> DataFrame:
@@ -53,46 +80,64 @@ def conform_usage_for_target(accepted: DataFrame) -> DataFrame:
     return out
 
 
-def usage_constraint_tags(conformed: DataFrame) -> DataFrame:
-    """Tag conformed usage rows with the first target constraint they break.
-
-    Row rules are one projection. Uniqueness of (account, month) is decided
-    by aggregations, never by a window over the key, so an account with many
-    rows per month is combined map-side: per (account, month) the usage_id
-    with the earliest updated_at (NULL last), then the smallest id, is kept
-    and every row of the other usage_ids is flagged UNIQUE.
-    """
-    c = F.col
-    not_null = c("premise_id").isNull() | c("bill_start_date").isNull() | c("bill_end_date").isNull() \
-        | c("kwh_effective").isNull() | c("rate_plan").isNull()
-    too_long = None
-    for name, limit in USAGE_TEXT_LIMITS:
-        cond = F.coalesce(F.length(c(name)) > limit, F.lit(False))
-        too_long = cond if too_long is None else (too_long | cond)
-    precision = F.coalesce((c("billing_days") < -999) | (c("billing_days") > 999), F.lit(False))
-    for name in USAGE_CHARGES:
-        precision = precision | F.coalesce(F.abs(c(name)) >= F.lit(10 ** 8), F.lit(False))
-    check = F.coalesce(c("kwh_usage") < 0, F.lit(False)) | F.coalesce(c("calc_total_billed") < 0, F.lit(False)) \
-        | F.coalesce(c("peak_demand_kw") < 0, F.lit(False))
-    row_tag = (F.when(not_null, "NOT_NULL").when(too_long, "LENGTH")
-               .when(precision, "PRECISION").when(check, "CHECK"))
-    tagged = conformed.withColumn("constraint", row_tag)
+def _any(conditions: list[Column]) -> Column | None:
+    out = None
+    for cond in conditions:
+        cond = F.coalesce(cond, F.lit(False))
+        out = cond if out is None else out | cond
+    return out
 
+
+def constraint_tags(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Tag rows with the first constraint of ``spec`` they break
+    (``constraint``: NOT_NULL, LENGTH, PRECISION, CHECK or UNIQUE) and
+    ``error_code`` 'TGT_' + constraint; both NULL when the row fits.
+
+    Row rules are one projection. Uniqueness is decided by aggregations,
+    never by a window over the key, so a key with very many rows (one account
+    with many bills per month) is combined map-side before the shuffle."""
+    c = F.col
+    rules = [("NOT_NULL", _any([c(n).isNull() for n in spec.not_null])),
+             ("LENGTH", _any([F.length(c(n)) > limit for n, limit in spec.max_length])),
+             ("PRECISION", _any([F.abs(c(n)) >= F.lit(10 ** d) for n, d in spec.integer_digits])),
+             ("CHECK", _any([F.expr(text) for text in spec.checks]))]
+    row_tag = None
+    for name, cond in rules:
+        if cond is not None:
+            row_tag = F.when(cond, name) if row_tag is None else row_tag.when(cond, name)
+    tagged = df.withColumn("constraint", row_tag if row_tag is not None else F.lit(None).cast("string"))
+    if spec.unique:
+        tagged = _unique_tags(tagged, spec)
+    return tagged.withColumn("error_code", F.when(c("constraint").isNotNull(), F.concat(F.lit("TGT_"), c("constraint"))))
+
+
+def _unique_tags(tagged: DataFrame, spec: TableSpec) -> DataFrame:
+    c = F.col
+    keys, rid = list(spec.unique), spec.row_id
     passing = tagged.filter(c("constraint").isNull())
-    # NULL updated_at sorts last: rank by (is NULL, updated_at, usage_id).
-    first_seen = passing.groupBy("energy_account_id", "billing_month", "usage_id").agg(
-        F.min("updated_at").alias("_first_ts"))
-    keeper = first_seen.groupBy("energy_account_id", "billing_month").agg(
-        F.min(F.struct(c("_first_ts").isNull().alias("_null_ts"), c("_first_ts"),
-                       c("usage_id"))).alias("_keep"),
-        F.count(F.lit(1)).alias("_ids"))
-    keeper = keeper.filter(c("_ids") > 1).select(
-        c("energy_account_id").alias("_ea"), c("billing_month").alias("_bm"),
-        c("_keep.usage_id").alias("_keep_id"))
-    joined = tagged.join(keeper, (tagged["energy_account_id"] == keeper["_ea"])
-                         & (tagged["billing_month"] == keeper["_bm"]), "left")
-    dup = c("constraint").isNull() & c("_keep_id").isNotNull() & (c("usage_id") != c("_keep_id"))
+    first = F.min(spec.first_seen) if spec.first_seen else F.lit(None)
+    per_id = passing.groupBy(*keys, rid).agg(first.alias("_first"))
+    keeper = per_id.groupBy(*keys).agg(
+        F.min(F.struct(c("_first").isNull().alias("_late"), c("_first"), c(rid))).alias("_keep"),
+        F.count(F.lit(1)).alias("_ids")).filter(c("_ids") > 1)
+    keeper = keeper.select(*[c(k).alias(f"_k_{k}") for k in keys], c(f"_keep.{rid}").alias("_keep_id"))
+    cond = None
+    for k in keys:
+        eq = tagged[k] == keeper[f"_k_{k}"]
+        cond = eq if cond is None else cond & eq
+    joined = tagged.join(keeper, cond, "left")
+    dup = c("constraint").isNull() & c("_keep_id").isNotNull() & (c(rid) != c("_keep_id"))
     out = joined.withColumn("constraint", F.when(dup, F.lit("UNIQUE")).otherwise(c("constraint")))
-    return (out.drop("_ea", "_bm", "_keep_id")
-            .withColumn("error_code", F.when(c("constraint").isNotNull(),
-                                             F.concat(F.lit("TGT_"), c("constraint")))))
+    return out.drop(*[f"_k_{k}" for k in keys], "_keep_id")
+
+
+def enforce_constraints(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) under the target's constraints."""
+    tagged = constraint_tags(df, spec)
+    return (tagged.filter(F.col("constraint").isNull()).drop("constraint", "error_code"),
+            tagged.filter(F.col("constraint").isNotNull()))
+
+
+def usage_constraint_tags(conformed: DataFrame) -> DataFrame:
+    """Constraint tags of conformed usage rows against the usage target."""
+    return constraint_tags(conformed, USAGE_TARGET)

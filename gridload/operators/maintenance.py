@@ -159,3 +159,11 @@ def arrival_profile(usage: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("usage_id").alias("keys"),
         F.count_distinct("billing_month").alias("months")) \
         .select("minute", "rows", "keys", (F.col("rows") - F.col("keys")).alias("doubled"), "months")
+
+
+def hash_lowest(df: DataFrame, key: str, salt: str, n: int, hex_digits: int = 15) -> DataFrame:
+    """Repeatable sample of the ``n`` rows with the lowest salted hash of
+    ``key`` (ties by key). A top-n: each task keeps its own n best before the
+    final merge, so no task sees more than n rows per input partition."""
+    h = md5_prefix_int(F.concat(F.col(key), F.lit(":" + salt)), hex_digits)
+    return df.select(key, h.alias("h")).orderBy("h", key).limit(n)

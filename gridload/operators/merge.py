@@ -106,3 +106,32 @@ def newer_wins_actions(prior: DataFrame, changes: DataFrame, keys: Sequence[str]
     expanded = tagged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return expanded.withColumn("action", F.when(F.col("_copy") == 1, F.col("_lead_action")).otherwise("SKIP")) \
         .drop("_copies", "_first_tie", "_first_version", "_stored", "_lead_action", "_copy")
+
+
+def apply_soft_deletes(target: DataFrame, changes: DataFrame, keys: Sequence[str], now: datetime,
+                       flag: str = "deleted_flag", reason: str = "SOURCE_DELETED") -> DataFrame:
+    """Apply source delete flags to a target without deleting rows.
+
+    ``changes`` holds ``keys`` and ``flag`` ('Y'/'N' in any case, or a
+    boolean). A deleted key becomes inactive with deletion time (kept if
+    already set) and reason; a key flagged 'N' again is reactivated and its
+    deletion fields cleared; other rows are unchanged. The target gains
+    ``deleted_at`` and ``deletion_reason`` if it lacks them.
+    """
+    for name, dtype in (("deleted_at", "timestamp"), ("deletion_reason", "string")):
+        if name not in target.columns:
+            target = target.withColumn(name, F.lit(None).cast(dtype))
+    raw = F.upper(F.trim(F.col(flag).cast("string")))
+    marks = changes.select(*keys, F.when(raw.isin("Y", "TRUE"), F.lit(True))
+                           .when(raw.isin("N", "FALSE"), F.lit(False)).alias("_deleted")) \
+        .groupBy(*keys).agg(F.max("_deleted").alias("_deleted"))
+    joined = target.join(marks, list(keys), "left")
+    deleted = F.coalesce(F.col("_deleted"), F.lit(False))
+    revived = F.coalesce(~F.col("_deleted"), F.lit(False)) & F.col("deleted_at").isNotNull()
+    out = (joined
+           .withColumn("is_active", F.when(deleted, 0).when(revived, 1).otherwise(F.col("is_active")))
+           .withColumn("deletion_reason", F.when(deleted, F.lit(reason)).when(revived, F.lit(None))
+                       .otherwise(F.col("deletion_reason")))
+           .withColumn("deleted_at", F.when(deleted, F.coalesce(F.col("deleted_at"), F.lit(now).cast("timestamp")))
+                       .when(revived, F.lit(None).cast("timestamp")).otherwise(F.col("deleted_at"))))
+    return out.drop("_deleted")

@@ -111,3 +111,25 @@ def in_set(c: str, allowed: Sequence[str]) -> Column:
 
 def not_pattern(c: str, pattern: str) -> Column:
     return ~full_match(c, pattern)
+
+
+# ---------------------------------------------------------------- volumes
+
+def check_volume(df: DataFrame, where: Column | None, low: float, high: float, as_share: bool = False,
+                 by: Sequence[str] = (), scale: int = 2) -> DataFrame:
+    """Whether a row count, or the share (percent) of rows matching
+    ``where``, lies within [low, high], per group of ``by`` (or overall).
+
+    Returns rows, matching, value (the count or the share rounded half up to
+    ``scale`` places), status PASS or WARN, and shortfall: the distance from
+    the value to the nearest band edge, 0 inside the band."""
+    match = F.coalesce(where, F.lit(False)) if where is not None else F.lit(True)
+    agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.count_if(match).alias("matching"))
+    if as_share:
+        value = F.round(F.col("matching").cast("decimal(20,0)") / F.col("rows").cast("decimal(20,0)") * 100, scale)
+    else:
+        value = F.col("matching").cast("decimal(20,0)")
+    out = agg.withColumn("value", value)
+    v = F.col("value")
+    return out.withColumn("status", F.when((v >= low) & (v <= high), "PASS").otherwise("WARN")) \
+        .withColumn("shortfall", F.when(v < low, F.lit(low) - v).when(v > high, v - F.lit(high)).otherwise(F.lit(0)))

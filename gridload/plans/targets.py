@@ -137,3 +137,12 @@ def stamp(df: DataFrame, run_id: int, load_ts: datetime, created: datetime | Non
     return (df.withColumn("etl_run_id", F.lit(run_id).cast("bigint"))
             .withColumn("etl_load_ts", load).withColumn("created_at", created_lit)
             .withColumn("updated_at", load))
+
+
+def conform_codes(codes: DataFrame) -> DataFrame:
+    """Reference-code target rows: flags as 0/1 and display order 0 when
+    missing; the source change time travels as ``source_updated_at``."""
+    return codes.select("domain", "code", "code_label", "description",
+                        F.coalesce(F.col("display_order"), F.lit(0)).alias("display_order"),
+                        flag("is_active").alias("is_active"), "code_value_id",
+                        F.col("updated_at").alias("source_updated_at"))

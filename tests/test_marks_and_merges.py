@@ -153,3 +153,34 @@ def test_count_reconciliation_rounding_and_zero_tolerance(spark):
     assert out["ACCT"].status == "PASS" and out["ACCT"].variance_pct == Decimal("0")
     # 1 in 2,000,001 rounds to 0.000000 at six places, but any variance fails at zero tolerance.
     assert out["USAGE"].variance_pct == Decimal("0") and out["USAGE"].status == "FAIL"
+
+
+def test_soft_deletes_set_and_clear(spark):
+    from gridload.operators.merge import apply_soft_deletes
+    target = spark.createDataFrame([("C1", 1), ("C2", 1), ("C3", 1)], "customer_id string, is_active int")
+    first = apply_soft_deletes(target, spark.createDataFrame([("C1", "y"), ("C2", " N ")],
+                                                             "customer_id string, deleted_flag string"),
+                               ["customer_id"], LOAD)
+    rows = {r.customer_id: r for r in first.collect()}
+    assert (rows["C1"].is_active, rows["C1"].deletion_reason, rows["C1"].deleted_at) == (0, "SOURCE_DELETED", naive(LOAD))
+    assert (rows["C2"].is_active, rows["C2"].deleted_at) == (1, None)
+    assert (rows["C3"].is_active, rows["C3"].deleted_at) == (1, None)
+    revived = apply_soft_deletes(first, spark.createDataFrame([("C1", "N")], "customer_id string, deleted_flag string"),
+                                 ["customer_id"], LOAD)
+    r = revived.where("customer_id = 'C1'").first()
+    assert (r.is_active, r.deleted_at, r.deletion_reason) == (1, None, None)
+
+
+def test_lowest_hash_sample_and_name_standardisation(spark):
+    from gridload.operators.codes import standardize_names, yn_flag
+    from gridload.operators.maintenance import hash_lowest
+    ids = [f"EA-{i:08d}" for i in range(200)]
+    df = spark.createDataFrame([(i,) for i in ids], "energy_account_id string")
+    got = [r.energy_account_id for r in hash_lowest(df, "energy_account_id", "S", 5).collect()]
+    want = sorted(ids, key=lambda i: (int(hashlib.md5(f"{i}:S".encode()).hexdigest()[:15], 16), i))[:5]
+    assert got == want
+    # Made-up names with odd spacing and case.
+    names = spark.createDataFrame([(" mARY ", "o'brien", "Y"), (None, "SMITH", "n"), ("ann", "lee", None)],
+                                  "first_name string, last_name string, flag string")
+    out = standardize_names(names).withColumn("flag01", yn_flag("flag")).collect()
+    assert [(r.display_name, r.flag01) for r in out] == [("O'brien, Mary", 1), (None, 0), ("Lee, Ann", 0)]
