@@ -293,7 +293,7 @@ def write_targets(spark: SparkSession, cust: DataFrame, acct: DataFrame, usage:
         conformed = targets.conform_usage(usage.where(F.col("accepted")))
         merged = merge_into(prior.get("tgt_monthly_usage"), conformed, ["usage_id"],
                             ["source_updated_at", "source_created_at"], ctx)
-        write_table(merged, paths["tgt_monthly_usage"], partition_by=["billing_month"])
+        write_table(merged, paths["tgt_monthly_usage"], partition_by=["billing_month"], spread_key="usage_id")
         written["tgt_monthly_usage"] = _read(spark, paths["tgt_monthly_usage"])
     return written
 
@@ -400,7 +400,7 @@ def merge_usage_months(spark: SparkSession, target_path: str | None, out_path: s
     partitions it replaces."""
     if target_path is None:
         merged = merge_into(None, changes, ["usage_id"], ["source_updated_at", "source_created_at"], ctx)
-        write_table(merged, out_path, partition_by=["billing_month"])
+        write_table(merged, out_path, partition_by=["billing_month"], spread_key="usage_id")
         return _read(spark, out_path)
     prior = _read(spark, target_path)
     moved_from = prior.join(changes.select("usage_id").distinct(), "usage_id", "left_semi").select("billing_month")
@@ -408,7 +408,7 @@ def merge_usage_months(spark: SparkSession, target_path: str | None, out_path: s
     prior_touched = prior.where(F.col("billing_month").isin(months))
     merged = materialize(merge_into(prior_touched, changes, ["usage_id"],
                                     ["source_updated_at", "source_created_at"], ctx))
-    write_table(merged, target_path, partition_by=["billing_month"])
+    write_table(merged, target_path, partition_by=["billing_month"], spread_key="usage_id")
     return _read(spark, target_path)
 
 

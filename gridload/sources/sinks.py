@@ -12,15 +12,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", spread_key: str | None = None,
+                files_per_partition: int | None = None) -> None:
     """Persist a target or control table as Parquet.
 
     With ``partition_by`` and mode ``overwrite`` only the partitions present in
     ``df`` are replaced (dynamic partition overwrite); other partitions stay.
+    With ``spread_key``, rows are first shuffled on the partition columns plus
+    a hash of the key modulo ``files_per_partition`` (default: one per 16
+    shuffle partitions). Each partition is then written by that many tasks:
+    a large month is not funnelled into one task, and the table does not get
+    one file per task per month.
     """
+    if partition_by and spread_key:
+        if not files_per_partition:
+            shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            files_per_partition = max(1, shuffle // 16)
+        spread = F.pmod(F.xxhash64(F.col(spread_key)), F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in partition_by], spread)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

@@ -20,7 +20,7 @@ from gridload.operators.validation import validate_customers, validate_usage
 from gridload.plans.exports import customer_export
 from gridload.sources.schemas import CUSTOMER_MASTER, MONTHLY_USAGE
 from gridload.sources.sinks import write_table
-from gridload.streaming.upserts import read_target, upsert_buckets
+from gridload.streaming.upserts import read_target, upsert_buckets, upsert_partitions
 
 ERROR_TS = "2025-01-10T00:00:00Z"
 
@@ -44,10 +44,11 @@ def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True)
 
 
 def usage_stream_load(spark: SparkSession, folder: str, codes: DataFrame, out_dir: str,
-                      file_glob: str = "*.parquet", run_id: int = 5003, buckets: int = 64,
+                      file_glob: str = "*.parquet", run_id: int = 5003,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
     """Rate, validate, quarantine and upsert each batch of usage files into a
-    target keyed by usage_id, where the greater (updated_at, created_at) wins."""
+    target keyed by usage_id and partitioned by billing month, where the
+    greater (updated_at, created_at) wins."""
     target, errors = f"{out_dir}/target", f"{out_dir}/errors"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +59,7 @@ def usage_stream_load(spark: SparkSession, folder: str, codes: DataFrame, out_di
                                    "usage_id", ("usage_id", "energy_account_id", "billing_month"), ERROR_TS),
                         f"{errors}/batch={batch_id}")
             accepted = tagged.where(F.col("accepted")).drop("error_code", "error_message", "accepted")
-            upsert_buckets(spark, target, accepted, "usage_id", ["updated_at", "created_at"], buckets)
+            upsert_partitions(spark, target, accepted, "usage_id", ["updated_at", "created_at"], "billing_month")
         finally:
             tagged.unpersist()
 

@@ -1,11 +1,12 @@
 """Per-micro-batch upserts into Parquet targets, idempotent per batch.
 
 State lives in the target table and the stream checkpoint, not in a state
-store. A target is laid out in hash buckets of its key; each micro-batch
-rewrites only the buckets it touches, merging with "the greater version
-wins", which is commutative and idempotent: replaying a batch after a
-failure (foreachBatch is at-least-once) or receiving files out of order
-gives the same final table.
+store. A target is partitioned either by a natural column (usage by billing
+month, so a batch of new bills touches a few recent months) or by hash
+buckets of its key. Each micro-batch rewrites only the partitions it
+touches, merging with "the greater version wins", which is commutative and
+idempotent: replaying a batch after a failure (foreachBatch is
+at-least-once) or receiving files out of order gives the same final table.
 """
 
 from __future__ import annotations
@@ -33,21 +34,37 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def upsert_buckets(spark: SparkSession, target_path: str, rows: DataFrame, key: str,
-                   order: Sequence[str], buckets: int) -> None:
-    """Merge ``rows`` into the bucketed target: per key the row greatest by
-    ``order`` wins (stored or new). Only touched buckets are rewritten; the
-    merged buckets are checkpointed first so the write never reads the files
-    it replaces."""
-    batch = with_bucket(rows, key, buckets)
-    prior = _existing(spark, target_path, batch.schema)
+def upsert_partitions(spark: SparkSession, target_path: str, rows: DataFrame, key: str,
+                      order: Sequence[str], partition_col: str) -> None:
+    """Merge ``rows`` into a target partitioned by ``partition_col``: per key
+    the row greatest by ``order`` wins, stored or new.
+
+    Touched partitions are the batch's own plus, for a natural partition
+    column, those already holding one of the batch's keys (a key whose row
+    moves partition leaves its old one); that lookup reads only the key and
+    partition columns of the target. The touched list is bounded by the
+    number of partitions, so it is collected. Merged partitions are written
+    once to the shared folder first, so the write never reads the files it
+    replaces."""
+    prior = _existing(spark, target_path, rows.schema)
     if prior is None:
-        merged = latest_per_key(batch, [key], order)
+        merged = latest_per_key(rows, [key], order)
     else:
-        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]  # at most ``buckets`` values
-        merged = latest_per_key(prior.where(F.col(BUCKET).isin(touched)).unionByName(batch), [key], order)
-        merged = materialize(merged)
-    write_table(merged.select(*batch.columns), target_path, partition_by=[BUCKET])
+        touched_df = rows.select(partition_col)
+        if partition_col != BUCKET:
+            holders = prior.select(key, partition_col).join(rows.select(key).distinct(), key, "left_semi")
+            touched_df = touched_df.unionByName(holders.select(partition_col))
+        touched = [r[0] for r in touched_df.distinct().collect()]
+        merged = latest_per_key(prior.where(F.col(partition_col).isin(touched)).unionByName(rows), [key], order)
+        merged = materialize(merged, "stream_merge")
+    write_table(merged.select(*rows.columns), target_path, partition_by=[partition_col])
+
+
+def upsert_buckets(spark: SparkSession, target_path: str, rows: DataFrame, key: str,
+                   order: Sequence[str], buckets: int) -> None:
+    """``upsert_partitions`` over ``buckets`` hash buckets of the key (a key
+    never changes bucket)."""
+    upsert_partitions(spark, target_path, with_bucket(rows, key, buckets), key, order, BUCKET)
 
 
 def read_target(spark: SparkSession, target_path: str) -> DataFrame:

@@ -97,7 +97,7 @@ def test_stream_equals_batch_for_any_batching_and_restart(spark, data_dir):
             if f.endswith(".parquet"):
                 os.link(os.path.join(part, f), os.path.join(inbox, f"{i}-{f}"))
     out = tempfile.mkdtemp(prefix="stream-one-file-batches-")
-    _, target = streams.usage_stream_load(spark, inbox, src.codes, out, max_files_per_trigger=1, buckets=8)
+    _, target = streams.usage_stream_load(spark, inbox, src.codes, out, max_files_per_trigger=1)
     assert _rows(streams.usage_stream_result(spark, target)) == expected
 
     # Stop after the first file, then restart on the same checkpoint with the rest.
@@ -109,10 +109,10 @@ def test_stream_equals_batch_for_any_batching_and_restart(spark, data_dir):
             if f.endswith(".parquet"):
                 os.link(os.path.join(parts[i], f), os.path.join(inbox2, f"{i}-{f}"))
     arrive(2)  # out of order on purpose: the newest file arrives first
-    streams.usage_stream_load(spark, inbox2, src.codes, out2, buckets=8)
+    streams.usage_stream_load(spark, inbox2, src.codes, out2)
     arrive(0)
     arrive(1)
-    _, target2 = streams.usage_stream_load(spark, inbox2, src.codes, out2, buckets=8)
+    _, target2 = streams.usage_stream_load(spark, inbox2, src.codes, out2)
     assert _rows(streams.usage_stream_result(spark, target2)) == expected
     errors = spark.read.parquet(os.path.join(out2, "errors"))
     assert errors.count() == validate_usage(usage_export(src.usage, src.codes)).where(~F.col("accepted")).count()
