@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridload.functions.joins import bounded_broadcast
 from gridload.functions.numbers import dec
 from gridload.functions.tariff import json_decimal, parse_attributes
+from gridload.sources.tables import spread
 
 RATE_COLUMNS = ("fixed_rate", "energy_rate_per_kwh", "demand_rate_per_kw", "tax_rate")
 
@@ -76,8 +77,10 @@ USAGE_EXPORT_COLUMNS = (
 def usage_export(usage: DataFrame, codes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One rated row per usage row (repeats kept): effective kWh, rates,
     recalculated charges and quality status. The source's own charge columns
-    are not used; ``keep`` carries extra source columns through."""
-    rated = rate_usage(usage, tariff_parameters(codes))
+    are not used; ``keep`` carries extra source columns through. Rating is
+    the heaviest row-level work (exact decimals), so an under-partitioned
+    input is spread over the cores first."""
+    rated = rate_usage(spread(usage), tariff_parameters(codes))
     return rated.select(
         *[F.coalesce("kwh_adjusted", "kwh_usage").alias("kwh_effective") if c == "kwh_effective"
           else usage_quality_status().alias(c) if c == "usage_quality_status"

@@ -15,28 +15,25 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow fastest; their scans get a parallelism floor.
-LARGE_TABLES = ("monthly_usage",)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Full extract of a table's declared columns, with fixed types.
 
     Columns the schema does not declare are never read from storage, and
     timestamps are UTC instants (the session time zone is UTC).
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return spread(df) if name in LARGE_TABLES else df
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a large table at least one scan partition per core.
+    """Give heavy row-level work at least one partition per core.
 
     A table stored as a few big row groups is read by a few tasks, and all
     row-level work up to the first shuffle would run in them. Only then is it
     round-robin repartitioned to the session's default parallelism; a table
     already split finer (the normal case on a cluster) is returned as is, so
     no shuffle is added. Filters and column pruning still reach the scan.
+    Light scans (counts, simple predicates) are not worth a shuffle and do not
+    use this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
