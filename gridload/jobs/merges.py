@@ -120,9 +120,9 @@ def register_unknown_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     known = codes.where(F.col("domain") == "RATE_PLAN").select("code")
     seeds = (src.usage.where(~is_blank("rate_plan")).groupBy(F.col("rate_plan").alias("code")).agg(F.lit(1).alias("_x"))
              .select("code").join(known, "code", "left_anti"))
-    base = codes.agg(F.coalesce(F.max("code_value_id"), F.lit(0)).alias("_base"))
-    numbered = sequence_number(seeds, ["code"]).crossJoin(base)  # base is a one-row aggregate
-    added = numbered.select((F.col("_base") + F.col("seq")).cast("bigint").alias("code_value_id"),
+    base = codes.agg(F.coalesce(F.max("code_value_id"), F.lit(0))).first()[0]  # one number
+    numbered = sequence_number(seeds, ["code"])
+    added = numbered.select((F.lit(base) + F.col("seq")).cast("bigint").alias("code_value_id"),
                             F.lit("RATE_PLAN").alias("domain"), "code", F.col("code").alias("code_label"),
                             F.lit(False).alias("is_active"))
     return codes.unionByName(added)

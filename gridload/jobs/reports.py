@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridload.operators import reports
 from gridload.sources import SourceTables
@@ -23,13 +22,10 @@ def run_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First page of 50 errors of the run with the most errors."""
     errors = SourceTables(spark, sf_dir).record_errors
-    run = reports.busiest_run(errors)
-    of_run = errors.join(run, "run_id", "left_semi")  # one-row key side
-    total = of_run.agg(F.count(F.lit(1)).alias("total"))
-    paged = reports.page(of_run, [F.col("error_id").asc()], 1, 50)
-    return paged.crossJoin(total).select(
-        "pos", "error_id", "run_id", "source_entity", "source_record_id", "error_code",
-        "error_message", "total").orderBy("pos")
+    run = reports.busiest_run(errors).first()  # one run id
+    if run is None:
+        return reports.run_errors(errors.limit(0), -1, 1, 50)
+    return reports.run_errors(errors, run["run_id"], 1, 50)
 
 
 def latest_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridload.operators.rows import side_by_side
+
 MEASURES = (  # metric, source column, target column, tolerance per target row
     ("KWH_USAGE", "kwh_usage", "kwh_usage", "0.001"),
     ("KWH_EFFECTIVE", "kwh_effective", "kwh_effective", "0.001"),
@@ -64,7 +66,7 @@ def reconcile_delta(changed: DataFrame, actions: DataFrame, entity: str) -> Data
     """changed = inserted + updated + skipped + rejected, checked."""
     c = changed.agg(F.count(F.lit(1)).alias("changed"), F.count_if(~F.col("accepted")).alias("rejected"))
     a = actions.agg(*[F.count_if(F.col("action") == x).alias(x.lower()) for x in ("INSERT", "UPDATE", "SKIP")])
-    both = c.crossJoin(a)  # two one-row aggregates
+    both = side_by_side(c, a)
     ok = F.col("changed") == F.col("insert") + F.col("update") + F.col("skip") + F.col("rejected")
     return both.select(F.lit(entity).alias("entity"), "changed", F.col("insert").alias("inserted"),
                        F.col("update").alias("updated"), F.col("skip").alias("skipped"), "rejected",

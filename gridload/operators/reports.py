@@ -36,11 +36,10 @@ def run_history(runs: DataFrame, page_no: int = 1, size: int = 20) -> DataFrame:
 def run_errors(errors: DataFrame, run_id: int, page_no: int = 1, size: int = 50) -> DataFrame:
     """One run's rejected records by error_id, paged, with the run's total."""
     of_run = errors.where(F.col("run_id") == run_id)
-    total = of_run.agg(F.count(F.lit(1)).alias("total"))
+    total = of_run.count()  # one number
     paged = page(of_run, [F.col("error_id").asc()], page_no, size)
-    return paged.crossJoin(total).select(  # total is a one-row aggregate
-        "pos", "error_id", "run_id", "source_entity", "source_record_id", "error_code",
-        "error_message", "total").orderBy("pos")
+    return paged.select("pos", "error_id", "run_id", "source_entity", "source_record_id", "error_code",
+                        "error_message", F.lit(total).cast("bigint").alias("total")).orderBy("pos")
 
 
 def busiest_run(errors: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from gridload.operators.merge import upsert
 from gridload.operators.quarantine import quarantine
 from gridload.operators.quality import union_all
 from gridload.operators.rating import usage_export
+from gridload.operators.rows import side_by_side
 from gridload.operators.validation import validate_accounts, validate_customers, validate_usage
 from gridload.plans import exports, targets
 from gridload.sources import SourceTables, write_table
@@ -127,7 +128,7 @@ def entity_counts(entity: str, tagged: DataFrame, written: DataFrame, key: str,
     read = tagged.agg(F.count(F.lit(1)).alias("records_read"),
                       F.count_if(~F.col("accepted")).alias("records_rejected"))
     wrote = written.where(F.col("etl_run_id") == ctx.run_id).agg(F.count_distinct(key).alias("target_rows"))
-    return read.crossJoin(wrote).select(  # two one-row aggregates
+    return side_by_side(read, wrote).select(
         F.lit(entity).alias("entity"), "records_read", "records_rejected",
         (F.col("records_read") - F.col("records_rejected")).alias("records_accepted"), "target_rows")
 
