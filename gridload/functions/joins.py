@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, reading at most
+    ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
 
@@ -16,6 +22,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     rows). Beyond the bound the DataFrame is returned unhinted and the join is
     left to the planner (sort-merge, re-planned by adaptive execution).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if has_at_most(df, max_rows):
         return F.broadcast(df)
     return df

@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridload.functions.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from gridload.operators.current import latest_per_key
 
 AUDIT_COLUMNS = ("etl_run_id", "etl_load_ts", "created_at", "updated_at")
@@ -23,7 +24,7 @@ AUDIT_COLUMNS = ("etl_run_id", "etl_load_ts", "created_at", "updated_at")
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str],
            run_id: int, load_ts: datetime, audit: Sequence[str] = AUDIT_COLUMNS,
-           keep_prior: Sequence[str] = ()) -> DataFrame:
+           keep_prior: Sequence[str] = (), small_changes: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Merge ``changes`` (business columns only) into ``target``.
 
     Matched keys take every business column from the latest change by
@@ -34,12 +35,27 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
     be absent (pass fewer names). Columns in ``keep_prior`` (such as an
     effective date set on insert only) keep the target's value when the key
     already exists.
+
+    An incremental run changes few keys of a large target. When the latest
+    changes number at most ``small_changes`` rows, their keys are broadcast:
+    unchanged target rows pass through a map-side anti-join and only the
+    matched rows meet the changes, so the target is never shuffled. Larger
+    change sets use one full outer join on the key.
     """
     run_col, load_col, created_col, updated_col = (list(audit) + [None] * 4)[:4]
     business = [c for c in changes.columns if c not in keys]
     last = latest_per_key(changes, keys, order, business).withColumn("_changed", F.lit(True))
-    tgt = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in target.columns if c not in keys])
-    joined = tgt.join(last, list(keys), "full_outer")
+    old_cols = [c for c in target.columns if c not in keys]
+    if small_changes and has_at_most(last, small_changes):
+        key_side = F.broadcast(last.select(*keys))
+        untouched = target.join(key_side, list(keys), "left_anti")
+        matched = target.join(key_side, list(keys), "left_semi")
+        tgt = matched.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in old_cols])
+        joined = last.join(tgt, list(keys), "left")
+    else:
+        untouched = None
+        tgt = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in old_cols])
+        joined = tgt.join(last, list(keys), "full_outer")
     changed = F.coalesce(F.col("_changed"), F.lit(False))
     load = F.lit(load_ts).cast("timestamp")
     cols = [F.col(k) for k in keys]
@@ -57,7 +73,10 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
         cols.append(F.coalesce(F.col(f"_old_{created_col}"), load).alias(created_col))
     if updated_col:
         cols.append(F.when(changed, load).otherwise(F.col(f"_old_{updated_col}")).alias(updated_col))
-    return joined.select(*cols)
+    merged = joined.select(*cols)
+    if untouched is None:
+        return merged
+    return untouched.select(*merged.columns).unionByName(merged)
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

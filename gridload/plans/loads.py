@@ -24,6 +24,7 @@ from gridload.operators.quarantine import quarantine
 from gridload.operators.quality import union_all
 from gridload.operators.rating import usage_export
 from gridload.operators.rows import side_by_side
+from gridload.functions.joins import bounded_broadcast
 from gridload.operators.validation import validate_accounts, validate_customers, validate_usage
 from gridload.plans import exports, targets
 from gridload.sources import SourceTables, write_table
@@ -404,7 +405,9 @@ def merge_usage_months(spark: SparkSession, target_path: str | None, out_path: s
         write_table(merged, out_path, partition_by=["billing_month"], spread_key="usage_id")
         return _read(spark, out_path)
     prior = _read(spark, target_path)
-    moved_from = prior.join(changes.select("usage_id").distinct(), "usage_id", "left_semi").select("billing_month")
+    change_keys = bounded_broadcast(changes.select("usage_id").distinct())
+    moved_from = prior.select("usage_id", "billing_month").join(change_keys, "usage_id", "left_semi") \
+        .select("billing_month")
     months = [r[0] for r in changes.select("billing_month").union(moved_from).distinct().collect()]
     prior_touched = prior.where(F.col("billing_month").isin(months))
     merged = materialize(merge_into(prior_touched, changes, ["usage_id"],

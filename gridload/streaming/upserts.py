@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from gridload.functions.joins import bounded_broadcast
 from gridload.operators.current import latest_per_key
 from gridload.sources.sinks import materialize, write_table
 
@@ -52,7 +53,8 @@ def upsert_partitions(spark: SparkSession, target_path: str, rows: DataFrame, ke
     else:
         touched_df = rows.select(partition_col)
         if partition_col != BUCKET:
-            holders = prior.select(key, partition_col).join(rows.select(key).distinct(), key, "left_semi")
+            batch_keys = bounded_broadcast(rows.select(key).distinct())
+            holders = prior.select(key, partition_col).join(batch_keys, key, "left_semi")
             touched_df = touched_df.unionByName(holders.select(partition_col))
         touched = [r[0] for r in touched_df.distinct().collect()]
         merged = latest_per_key(prior.where(F.col(partition_col).isin(touched)).unionByName(rows), [key], order)

@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridload.operators import watermark as wm
@@ -76,14 +77,16 @@ def test_advance_moves_only_marks_that_wrote_rows(spark):
     assert (untouched.last_run_id, untouched.updated_at) == (7, naive(T0))
 
 
-def test_upsert_overwrites_with_nulls_keeps_created_and_never_deletes(spark):
+@pytest.mark.parametrize("small_changes", [None, 100])
+def test_upsert_overwrites_with_nulls_keeps_created_and_never_deletes(spark, small_changes):
     target = spark.createDataFrame(
         [("K1", "old", "x", 4000, T0, T0, T0), ("K2", "keep", "y", 4000, T0, T0, T0)],
         "k string, a string, b string, etl_run_id long, etl_load_ts timestamp, created_at timestamp, "
         "updated_at timestamp")
     changes = spark.createDataFrame([("K1", None, "first", T0), ("K1", "new", None, T1), ("K3", "ins", "z", T0)],
                                     "k string, a string, b string, v timestamp")
-    merged = upsert(target.withColumn("v", F.lit(None).cast("timestamp")), changes, ["k"], ["v"], 5002, LOAD)
+    merged = upsert(target.withColumn("v", F.lit(None).cast("timestamp")), changes, ["k"], ["v"], 5002, LOAD,
+                    small_changes=small_changes)
     got = {r.k: r for r in merged.collect()}
     assert set(got) == {"K1", "K2", "K3"}
     assert (got["K1"].a, got["K1"].b) == ("new", None)  # the last change wins, NULL included

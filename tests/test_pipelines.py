@@ -139,3 +139,29 @@ def test_meter_repair_clears_the_audit(spark, data_dir):
     repaired = src.meters.unionByName(added, allowMissingColumns=True)
     again = meter_pair_audit(repaired, src.premises).where(F.col("issue") == "MISSING_REPLACEMENT")
     assert again.join(added.select("premise_id"), "premise_id", "left_semi").count() == 0
+
+
+def test_customer_stream_equals_batch_across_batches(spark, data_dir):
+    from gridload.operators.validation import validate_customers
+    from gridload.plans.exports import customer_export
+    src = SourceTables(spark, os.path.join(data_dir, "odd"))
+    accepted = validate_customers(customer_export(src.customers, src.contacts, src.codes)).where(F.col("accepted"))
+    best = latest_per_key(accepted, ["customer_id"], ["updated_at"])
+    expected = _rows(best.select(
+        "customer_id", "full_name_normalized", "customer_status",
+        F.when(F.col("customer_status") == "INACTIVE", 0).otherwise(1).alias("is_active"),
+        "email_address", "phone_number", F.col("updated_at").alias("source_updated_at")))
+    # Copies of the customer rows arranged as three arriving files, in updated_at order.
+    staging = tempfile.mkdtemp(prefix="customer-files-")
+    ranked = src.customers.withColumn("_part", F.ntile(3).over(Window.orderBy(F.col("updated_at").asc_nulls_first(),
+                                                                           "customer_id")))
+    inbox = tempfile.mkdtemp(prefix="customer-inbox-")
+    out = tempfile.mkdtemp(prefix="customer-stream-")
+    for p in (1, 2, 3):
+        path = os.path.join(staging, f"part{p}")
+        ranked.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), os.path.join(inbox, f"{p}-{f}"))
+        _, target = streams.customer_stream_load(spark, inbox, src.contacts, src.codes, out, buckets=4)
+    assert _rows(streams.customer_stream_result(spark, target)) == expected
