@@ -13,9 +13,9 @@ def usage_variance(usage: DataFrame, rates: DataFrame, multiplier: int = 1) -> D
     """Expected = round(round(F + E + D, 2) x (1 + T), 2) with missing rates
     read as 0; grade by first match: negative kWh, negative kW, end on or
     before start, unknown tariff, reading mismatch over 0.001 kWh, else PASS."""
+    # One tariff per plan code even if the code table repeats a plan.
     per_plan = rates.groupBy("rate_plan").agg(
-        F.max_by(F.struct("fixed_rate", "energy_rate_per_kwh", "demand_rate_per_kw", "tax_rate"),
-                 F.struct("fixed_rate", "energy_rate_per_kwh", "demand_rate_per_kw", "tax_rate")).alias("r"))
+        F.max(F.struct("fixed_rate", "energy_rate_per_kwh", "demand_rate_per_kw", "tax_rate")).alias("r"))
     side = bounded_broadcast(per_plan.select(F.col("rate_plan").alias("_plan"), "r", F.lit(True).alias("_known")))
     j = usage.join(side, usage["rate_plan"] == side["_plan"], "left")
     zero = F.lit(0)
