@@ -27,8 +27,11 @@ def page(df: DataFrame, order: list[F.Column], page_no: int, size: int) -> DataF
     return numbered.where(F.col("pos") > first)
 
 
-def run_history(runs: DataFrame, page_no: int = 1, size: int = 20) -> DataFrame:
-    """Runs newest first (run_id descending), one page at a time."""
+def run_history(runs: DataFrame, page_no: int = 1, size: int = 20, run_id: int | None = None) -> DataFrame:
+    """Runs newest first (run_id descending), one page at a time; with
+    ``run_id``, just that run."""
+    if run_id is not None:
+        runs = runs.where(F.col("run_id") == run_id)
     return page(runs, [F.col("run_id").desc()], page_no, size).select(
         "pos", "run_id", "job_type", "status", "start_time", "duration_seconds").orderBy("pos")
 

@@ -187,3 +187,13 @@ def test_lowest_hash_sample_and_name_standardisation(spark):
                                   "first_name string, last_name string, flag string")
     out = standardize_names(names).withColumn("flag01", yn_flag("flag")).collect()
     assert [(r.display_name, r.flag01) for r in out] == [("O'brien, Mary", 1), (None, 0), ("Lee, Ann", 0)]
+
+
+def test_paging_is_a_bounded_top_k(spark):
+    from gridload.operators.reports import run_history
+    runs = spark.range(1, 46).select(F.col("id").alias("run_id"), F.lit("DAILY").alias("job_type"),
+                                     F.lit("COMPLETED").alias("status"), F.lit(None).cast("timestamp").alias("start_time"),
+                                     F.lit(None).cast("decimal(10,2)").alias("duration_seconds"))
+    page3 = [(r.pos, r.run_id) for r in run_history(runs, page_no=3, size=20).collect()]
+    assert page3 == [(41, 5), (42, 4), (43, 3), (44, 2), (45, 1)]
+    assert [r.run_id for r in run_history(runs, run_id=7).collect()] == [7]
