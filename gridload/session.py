@@ -24,6 +24,22 @@ BASE_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings that size partitions for a given input volume: scan splits and
+    shuffle partitions of about ``partition_bytes`` each (so every task fits
+    in executor memory and spills rarely), adaptive coalescing toward the same
+    size, and skew splitting for any partition several times larger."""
+    partitions = max(8, -(-input_bytes // partition_bytes))
+    size = str(partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "gridload",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

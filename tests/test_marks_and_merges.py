@@ -197,3 +197,10 @@ def test_paging_is_a_bounded_top_k(spark):
     page3 = [(r.pos, r.run_id) for r in run_history(runs, page_no=3, size=20).collect()]
     assert page3 == [(41, 5), (42, 4), (43, 3), (44, 2), (45, 1)]
     assert [r.run_id for r in run_history(runs, run_id=7).collect()] == [7]
+
+
+def test_scale_conf_sizes_partitions():
+    from gridload.session import scale_conf
+    conf = scale_conf(100 * 1024 ** 4)  # 100 TB
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "8"
