@@ -398,8 +398,11 @@ def merge_usage_months(spark: SparkSession, target_path: str | None, out_path: s
     the touched months: the months of the changes plus the stored months of
     changed keys (a key that moved month leaves its old month). The touched
     month list is small (calendar months), so it is collected. The merged
-    rows are checkpointed before the write, so the write never reads the
-    partitions it replaces."""
+    rows are written to the shared folder before the target write, so the
+    write never reads the partitions it replaces. In the rare case where a
+    touched month ends up empty (all its rows moved), dynamic overwrite
+    could not clear it, so the whole table is rebuilt from the materialised
+    rows instead."""
     if target_path is None:
         merged = merge_into(None, changes, ["usage_id"], ["source_updated_at", "source_created_at"], ctx)
         write_table(merged, out_path, partition_by=["billing_month"], spread_key="usage_id")
@@ -412,7 +415,13 @@ def merge_usage_months(spark: SparkSession, target_path: str | None, out_path: s
     prior_touched = prior.where(F.col("billing_month").isin(months))
     merged = materialize(merge_into(prior_touched, changes, ["usage_id"],
                                     ["source_updated_at", "source_created_at"], ctx))
-    write_table(merged, target_path, partition_by=["billing_month"], spread_key="usage_id")
+    kept = {r[0] for r in merged.select("billing_month").distinct().collect()}  # calendar months
+    if set(months) - kept:
+        whole = materialize(prior.where(~F.col("billing_month").isin(months)).unionByName(merged), "usage_all")
+        write_table(whole, target_path, partition_by=["billing_month"], spread_key="usage_id",
+                    replace_all=True)
+    else:
+        write_table(merged, target_path, partition_by=["billing_month"], spread_key="usage_id")
     return _read(spark, target_path)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite", spread_key: str | None = None,
-                files_per_partition: int | None = None) -> None:
+                files_per_partition: int | None = None, replace_all: bool = False) -> None:
     """Persist a target or control table as Parquet.
 
     With ``partition_by`` and mode ``overwrite`` only the partitions present in
@@ -26,7 +26,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     a hash of the key modulo ``files_per_partition`` (default: one per 16
     shuffle partitions). Each partition is then written by that many tasks:
     a large month is not funnelled into one task, and the table does not get
-    one file per task per month.
+    one file per task per month. ``replace_all`` replaces every partition
+    (static overwrite) instead of only those present in ``df``.
     """
     if partition_by and spread_key:
         if not files_per_partition:
@@ -36,7 +37,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         df = df.repartition(*[F.col(c) for c in partition_by], spread)
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "static" if replace_all else "dynamic")
     writer.parquet(path)
 
 

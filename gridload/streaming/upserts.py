@@ -58,7 +58,14 @@ def upsert_partitions(spark: SparkSession, target_path: str, rows: DataFrame, ke
             touched_df = touched_df.unionByName(holders.select(partition_col))
         touched = [r[0] for r in touched_df.distinct().collect()]
         merged = latest_per_key(prior.where(F.col(partition_col).isin(touched)).unionByName(rows), [key], order)
-        merged = materialize(merged, "stream_merge")
+        merged = materialize(merged.select(*rows.columns), "stream_merge")
+        kept = {r[0] for r in merged.select(partition_col).distinct().collect()}
+        if set(touched) - kept:
+            # A touched partition lost all its rows: rebuild the whole table.
+            whole = prior.where(~F.col(partition_col).isin(touched)).unionByName(merged)
+            write_table(materialize(whole, "stream_all"), target_path, partition_by=[partition_col],
+                        replace_all=True)
+            return
     write_table(merged.select(*rows.columns), target_path, partition_by=[partition_col])
 
 

@@ -165,3 +165,23 @@ def test_customer_stream_equals_batch_across_batches(spark, data_dir):
                 os.link(os.path.join(path, f), os.path.join(inbox, f"{p}-{f}"))
         _, target = streams.customer_stream_load(spark, inbox, src.contacts, src.codes, out, buckets=4)
     assert _rows(streams.customer_stream_result(spark, target)) == expected
+
+
+def test_usage_month_left_empty_is_cleared(spark, data_dir):
+    from datetime import timezone as tz
+    src = SourceTables(spark, os.path.join(data_dir, "sf0.001"))
+    accepted = validate_usage(usage_export(src.usage, src.codes)).where(F.col("accepted"))
+    from gridload.plans import targets as tg
+    conformed = tg.conform_usage(accepted)
+    one_month = conformed.select("billing_month").orderBy("billing_month").first()[0]
+    out = tempfile.mkdtemp(prefix="usage-moves-")
+    path = os.path.join(out, "tgt")
+    ctx0 = loads.RunContext(4000, "2024-12-31", dt.datetime(2024, 7, 1, tzinfo=tz.utc), "j", "MONTHLY")
+    loads.merge_usage_months(spark, None, path, conformed, ctx0)
+    # The same keys arrive again under another month (made-up corrections for the test).
+    moved = conformed.where(F.col("billing_month") == one_month).withColumn("billing_month", F.lit("2099-01"))
+    ctx1 = loads.RunContext(5003, "2024-12-31", LOAD, "j", "MONTHLY")
+    after = loads.merge_usage_months(spark, path, path, moved, ctx1)
+    assert after.where(F.col("billing_month") == one_month).count() == 0
+    assert after.count() == conformed.select("usage_id").distinct().count()
+    assert after.select("usage_id").distinct().count() == after.count()
