@@ -5,7 +5,7 @@ combined map-side) is full-outer-joined to the target on the key, and a
 presence marker picks the side, so a NULL in a change overwrites the old
 value instead of being filled from it. The result is written to a new
 location or, for month-partitioned tables, only touched partitions are
-rewritten after the result is checkpointed.
+rewritten after the result has been written once to the shared folder.
 """
 
 from __future__ import annotations

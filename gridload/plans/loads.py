@@ -1,9 +1,9 @@
 """The three load pipelines: initial, daily incremental and monthly usage.
 
 Each pipeline is one lazy plan per entity (export -> incremental filter ->
-validate -> foreign keys -> constraints) whose tagged result is checkpointed
-once to the shared checkpoint folder, which both cuts lineage and lets a lost
-executor's work be re-read instead of recomputed. Writes then follow a fixed
+validate -> foreign keys -> constraints) whose tagged result is written
+once as Parquet to the shared working folder and read back, which both cuts
+lineage and lets a lost executor's work be re-read instead of recomputed. Writes then follow a fixed
 order: record errors, parent tables, child tables, reconciliation, run ledger
 and last the high-water marks, so a failed run never moves a mark and a rerun
 replays the same idempotent merges. Only marks and counts reach the Spark driver.

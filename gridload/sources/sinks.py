@@ -2,7 +2,7 @@
 
 Parquet has no MERGE, so a merged table is computed as a DataFrame and then
 written. Two rules keep writes safe: a job never overwrites a path it is
-reading in the same plan (the merged result is checkpointed first, which cuts
+reading in the same plan (the merged result is materialised first, which cuts
 its lineage), and partitioned tables are rewritten with dynamic partition
 overwrite so only the partitions a run touched are replaced.
 """
