@@ -46,15 +46,12 @@ def rate_usage(usage: DataFrame, rates: DataFrame) -> DataFrame:
     energy = dec(F.round(F.col("kwh_usage") * F.col("energy_rate_per_kwh"), 2), 12, 2)
     demand = F.coalesce(dec(F.round(F.col("peak_demand_kw") * F.col("demand_rate_per_kw"), 2), 12, 2),
                         F.lit(0).cast("decimal(12,2)"))
-    rated = (joined
-             .withColumn("calc_fixed_charge", dec(F.col("fixed_rate"), 12, 2))
-             .withColumn("calc_energy_charge", energy)
-             .withColumn("calc_demand_charge", demand)
-             .withColumn("calc_subtotal", dec(F.col("calc_fixed_charge") + F.col("calc_energy_charge")
-                                              + F.col("calc_demand_charge"), 12, 2))
-             .withColumn("calc_tax_amount", dec(F.round(F.col("calc_subtotal") * F.col("tax_rate"), 2), 12, 2))
-             .withColumn("calc_total_billed", dec(F.col("calc_subtotal") + F.col("calc_tax_amount"), 12, 2)))
-    return rated
+    charges = joined.withColumns({"calc_fixed_charge": dec(F.col("fixed_rate"), 12, 2),
+                                  "calc_energy_charge": energy, "calc_demand_charge": demand})
+    subtotal = charges.withColumn("calc_subtotal", dec(F.col("calc_fixed_charge") + F.col("calc_energy_charge")
+                                                       + F.col("calc_demand_charge"), 12, 2))
+    taxed = subtotal.withColumn("calc_tax_amount", dec(F.round(F.col("calc_subtotal") * F.col("tax_rate"), 2), 12, 2))
+    return taxed.withColumn("calc_total_billed", dec(F.col("calc_subtotal") + F.col("calc_tax_amount"), 12, 2))
 
 
 def usage_quality_status() -> F.Column:

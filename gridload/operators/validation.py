@@ -45,11 +45,12 @@ def tag_first_failure(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     codes = F.array(*[F.lit(r.code) for r in rules])
     messages = F.array(*[F.lit(r.message) for r in rules])
     position = F.col("_rule")
-    return (df.withColumn("_rule", first_failure(rules))
-            .withColumn("error_code", F.try_element_at(codes, position))
-            .withColumn("error_message", F.try_element_at(messages, position))
-            .withColumn("accepted", position.isNull())
-            .drop("_rule"))
+    with_rule = df.withColumn("_rule", first_failure(rules))
+    return with_rule.withColumns({
+        "error_code": F.try_element_at(codes, position),
+        "error_message": F.try_element_at(messages, position),
+        "accepted": position.isNull(),
+    }).drop("_rule")
 
 
 def split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,8 +130,8 @@ def soft_close_accounts(df: DataFrame) -> DataFrame:
     """CLOSED becomes INACTIVE before validation; is_active is 1 only for
     ACTIVE. Rows are never deleted."""
     status = F.when(F.col("account_status") == "CLOSED", F.lit("INACTIVE")).otherwise(F.col("account_status"))
-    return (df.withColumn("account_status", status)
-            .withColumn("is_active", F.when(F.col("account_status") == "ACTIVE", 1).otherwise(0)))
+    return df.withColumns({"account_status": status,
+                           "is_active": F.when(status == "ACTIVE", 1).otherwise(0)})
 
 
 def validate_accounts(exported: DataFrame) -> DataFrame:

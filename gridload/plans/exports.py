@@ -37,12 +37,12 @@ def customer_export(customers: DataFrame, contacts: DataFrame, codes: DataFrame,
     joined = customers.join(primary_contacts(contacts, as_of), "customer_id", "left")
     labelled = lookup_labels(joined, codes, [("customer_type", "CUST_TYPE", "cust_type_label"),
                                              ("account_status", "ACCT_STATUS", "acct_status_label")])
-    out = (labelled
-           .withColumn("full_name_normalized", full_name("first_name", "middle_name", "last_name"))
-           .withColumn("customer_status", F.col("account_status"))
-           .withColumn("is_inactive", F.coalesce(F.col("account_status") == "INACTIVE", F.lit(False)))
-           .withColumn("record_effective_ts",
-                       change_timestamp("updated_at", "email_updated_at", "phone_updated_at")))
+    out = labelled.withColumns({
+        "full_name_normalized": full_name("first_name", "middle_name", "last_name"),
+        "customer_status": F.col("account_status"),
+        "is_inactive": F.coalesce(F.col("account_status") == "INACTIVE", F.lit(False)),
+        "record_effective_ts": change_timestamp("updated_at", "email_updated_at", "phone_updated_at"),
+    })
     return out.select(*CUSTOMER_EXPORT_COLUMNS, *extra)
 
 
@@ -87,11 +87,11 @@ def account_export(accounts: DataFrame, customers: DataFrame, contacts: DataFram
             .join(meter, "premise_id", "left"))
     labelled = lookup_labels(wide, codes, [("account_status", "ACCT_STATUS", "acct_status_label"),
                                            ("customer_type", "CUST_TYPE", "cust_type_label")])
-    out = (labelled
-           .withColumn("full_name_normalized", full_name("first_name", "middle_name", "last_name"))
-           .withColumn("full_address", full_address("address_line1", "address_line2", "city",
-                                                    "state_code", "zip_code"))
-           .withColumn("record_effective_ts", change_timestamp(
-               "customer_updated_at", "account_updated_at", "billing_updated_at",
-               "premise_updated_at", "meter_updated_at", "email_updated_at", "phone_updated_at")))
+    out = labelled.withColumns({
+        "full_name_normalized": full_name("first_name", "middle_name", "last_name"),
+        "full_address": full_address("address_line1", "address_line2", "city", "state_code", "zip_code"),
+        "record_effective_ts": change_timestamp(
+            "customer_updated_at", "account_updated_at", "billing_updated_at",
+            "premise_updated_at", "meter_updated_at", "email_updated_at", "phone_updated_at"),
+    })
     return out.select(*ACCOUNT_EXPORT_COLUMNS)
