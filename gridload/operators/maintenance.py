@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.hashing import md5_prefix_int
+from gridload.operators.merge import update_where
 from gridload.operators.sequence import sequence_number
 
 def _true() -> F.Column:
@@ -167,3 +168,24 @@ def hash_lowest(df: DataFrame, key: str, salt: str, n: int, hex_digits: int = 15
     final merge, so no task sees more than n rows per input partition."""
     h = md5_prefix_int(F.concat(F.col(key), F.lit(":" + salt)), hex_digits)
     return df.select(key, h.alias("h")).orderBy("h", key).limit(n)
+
+
+def swap_meters(meters: DataFrame, premise_ids: DataFrame, as_of: str, id_prefix: str = "MTR-S-",
+                number_prefix: str = "M-S-", meter_type: str = "AMI") -> DataFrame:
+    """Meter swaps for the given premises: every active meter of those
+    premises is retired (inactive, removed on ``as_of``) in one conditional
+    update, and each premise gets one new numbered active meter installed on
+    ``as_of``. Returns the whole meter table after the swap."""
+    targets = premise_ids.select("premise_id").distinct().withColumn("_swap", F.lit(True))
+    flagged = meters.join(targets, "premise_id", "left")
+    swapping = F.col("_swap").isNotNull() & (F.col("is_active") == _true())
+    day = F.lit(as_of).cast("date")
+    retired = update_where(flagged, swapping, {"is_active": F.lit(False), "removal_date": day}).drop("_swap")
+    numbered = sequence_number(targets.drop("_swap"), ["premise_id"])
+    added = numbered.select(
+        F.concat(F.lit(id_prefix), F.lpad(F.col("seq").cast("string"), 6, "0")).alias("meter_id"),
+        "premise_id",
+        F.concat(F.lit(number_prefix), F.lpad(F.col("seq").cast("string"), 8, "0")).alias("meter_number"),
+        F.lit(meter_type).alias("meter_type"), day.alias("install_date"),
+        F.lit(None).cast("date").alias("removal_date"), F.lit(True).alias("is_active"))
+    return retired.select(*meters.columns).unionByName(added, allowMissingColumns=True)

@@ -24,7 +24,8 @@ AUDIT_COLUMNS = ("etl_run_id", "etl_load_ts", "created_at", "updated_at")
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str],
            run_id: int, load_ts: datetime, audit: Sequence[str] = AUDIT_COLUMNS,
-           keep_prior: Sequence[str] = (), small_changes: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           keep_prior: Sequence[str] = (), small_changes: int | None = DEFAULT_BROADCAST_ROWS,
+           insert_only: bool = False) -> DataFrame:
     """Merge ``changes`` (business columns only) into ``target``.
 
     Matched keys take every business column from the latest change by
@@ -34,7 +35,8 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
     the (run id, load time, created, updated) columns, a subset of which may
     be absent (pass fewer names). Columns in ``keep_prior`` (such as an
     effective date set on insert only) keep the target's value when the key
-    already exists.
+    already exists. With ``insert_only`` existing keys keep their stored row
+    and only new keys are added.
 
     An incremental run changes few keys of a large target. When the latest
     changes number at most ``small_changes`` rows, their keys are broadcast:
@@ -50,13 +52,15 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
         key_side = F.broadcast(last.select(*keys))
         untouched = target.join(key_side, list(keys), "left_anti")
         matched = target.join(key_side, list(keys), "left_semi")
-        tgt = matched.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in old_cols])
+        tgt = matched.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in old_cols], F.lit(True).alias("_stored"))
         joined = last.join(tgt, list(keys), "left")
     else:
         untouched = None
-        tgt = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in old_cols])
+        tgt = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in old_cols], F.lit(True).alias("_stored"))
         joined = tgt.join(last, list(keys), "full_outer")
     changed = F.coalesce(F.col("_changed"), F.lit(False))
+    if insert_only:
+        changed = changed & ~F.coalesce(F.col("_stored"), F.lit(False))
     load = F.lit(load_ts).cast("timestamp")
     cols = [F.col(k) for k in keys]
     for c in business:

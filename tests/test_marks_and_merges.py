@@ -204,3 +204,33 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024 ** 4)  # 100 TB
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_insert_only_keeps_stored_rows(spark):
+    target = spark.createDataFrame([("K1", "old", 4000, T0, T0, T0)],
+                                   "k string, a string, etl_run_id long, etl_load_ts timestamp, created_at timestamp, "
+                                   "updated_at timestamp")
+    changes = spark.createDataFrame([("K1", "new", T1), ("K2", "ins", T1)], "k string, a string, v timestamp")
+    for small in (None, 100):
+        got = {r.k: r for r in upsert(target.withColumn("v", F.lit(None).cast("timestamp")), changes, ["k"], ["v"],
+                                      5002, LOAD, insert_only=True, small_changes=small).collect()}
+        assert (got["K1"].a, got["K1"].etl_run_id) == ("old", 4000)
+        assert (got["K2"].a, got["K2"].etl_run_id) == ("ins", 5002)
+
+
+def test_meter_swap_retires_and_adds(spark):
+    from gridload.operators.maintenance import meter_pair_audit, swap_meters
+    from gridload.sources.schemas import METER
+    d = dt.date
+    # Made-up meters on two premises.
+    meters = spark.createDataFrame(
+        [("M1", "P1", "N1", "AMI", None, None, d(2020, 1, 1), None, True, T0, T0),
+         ("M2", "P2", "N2", "AMI", None, None, d(2020, 1, 1), None, True, T0, T0)], METER)
+    swapped = swap_meters(meters, spark.createDataFrame([("P1",)], "premise_id string"), "2024-12-01")
+    rows = {r.meter_id: r for r in swapped.collect()}
+    assert (rows["M1"].is_active, rows["M1"].removal_date) == (False, d(2024, 12, 1))
+    assert rows["M2"].is_active and rows["M2"].removal_date is None
+    assert (rows["MTR-S-000001"].premise_id, rows["MTR-S-000001"].install_date) == ("P1", d(2024, 12, 1))
+    premises = spark.createDataFrame([("P1",), ("P2",)], "premise_id string").withColumn(
+        "end_date", F.lit(None).cast("date"))
+    assert meter_pair_audit(swapped, premises).count() == 0
