@@ -98,7 +98,7 @@ def contact_target_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     of rejected or absent customers are quarantined."""
     out = new_run_dir(spark, "contact-merge")
     src = SourceTables(spark, sf_dir)
-    customers = loads.accepted_ids(validate_customers(customer_rows(src)), "customer_id")
+    customers = loads.valid_customer_ids(src.customers)
     tagged = src.contacts.withColumn("error_code", F.lit(None).cast("string")) \
         .withColumn("error_message", F.lit(None).cast("string")).withColumn("accepted", F.lit(True))
     tagged = loads.reject_orphans(tagged, customers, "customer_id")

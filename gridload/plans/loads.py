@@ -26,6 +26,7 @@ from gridload.operators.rating import usage_export
 from gridload.operators.rows import side_by_side
 from gridload.functions.joins import bounded_broadcast
 from gridload.operators.validation import validate_accounts, validate_customers, validate_usage
+from gridload.functions.text import full_name
 from gridload.plans import exports, targets
 from gridload.sources import SourceTables, write_table
 from gridload.sources.sinks import materialize
@@ -94,6 +95,25 @@ def accepted_ids(tagged: DataFrame, key: str) -> DataFrame:
     return tagged.where(F.col("accepted")).select(key)
 
 
+def valid_customer_ids(customers: DataFrame) -> DataFrame:
+    """Ids of customers passing customer validation. Every customer rule
+    reads the customer row alone (ids, names, status, type), so the parent
+    set for foreign keys needs no contact or label joins."""
+    rows = customers.select(
+        "customer_id", "first_name", "last_name", "customer_type",
+        F.col("account_status").alias("customer_status"),
+        full_name("first_name", "middle_name", "last_name").alias("full_name_normalized"))
+    return accepted_ids(validate_customers(rows), "customer_id")
+
+
+def valid_account_ids(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Ids of exported accounts (those with a customer) passing account
+    validation. The account rules read the account row alone, so only the
+    customer key is joined, not the whole export."""
+    with_customer = accounts.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    return accepted_ids(validate_accounts(with_customer), "energy_account_id")
+
+
 def usage_tagged(usage: DataFrame, codes: DataFrame, account_ids: DataFrame) -> DataFrame:
     """Rate, validate and foreign-key check usage, then the target
     constraints. The checked rows are written once before the constraint
@@ -311,11 +331,10 @@ def daily_changes(src: SourceTables, ctx: RunContext) -> tuple[DataFrame, DataFr
     time, then id), validated; accounts of no valid customer are rejected."""
     cust_mark = wm.read_mark(src.watermarks, *MARK_TABLES[CUSTOMER])
     acct_mark = wm.read_mark(src.watermarks, *MARK_TABLES[ACCOUNT])
-    all_customers = customers_tagged(src, ctx.as_of)
-    cust = wm.read_incremental(all_customers, "record_effective_ts", "customer_id", cust_mark)
+    cust = wm.read_incremental(customers_tagged(src, ctx.as_of), "record_effective_ts", "customer_id", cust_mark)
     accounts = wm.read_incremental(accounts_validated(src, ctx.as_of), "record_effective_ts",
                                    "energy_account_id", acct_mark)
-    acct = reject_orphans(accounts, accepted_ids(all_customers, "customer_id"), "customer_id")
+    acct = reject_orphans(accounts, valid_customer_ids(src.customers), "customer_id")
     return cust, acct, cust_mark, acct_mark
 
 
@@ -374,8 +393,7 @@ def monthly_changes(src: SourceTables, ctx: RunContext) -> tuple[DataFrame, wm.M
     against the target constraints."""
     mark = wm.read_mark(src.watermarks, *MARK_TABLES[USAGE])
     changed = wm.read_incremental(src.usage, "updated_at", "usage_id", mark)
-    valid_accounts = accepted_ids(accounts_validated(src, ctx.as_of), "energy_account_id")
-    return usage_tagged(changed, src.codes, valid_accounts), mark
+    return usage_tagged(changed, src.codes, valid_account_ids(src.accounts, src.customers)), mark
 
 
 def monthly_summary(usage: DataFrame, mark: wm.Mark) -> DataFrame:
