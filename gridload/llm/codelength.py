@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridload.llm.lookup import Lookup
 from gridload.llm.words import chunks, word_hashes
 from gridload.sources.sinks import materialize
 
 DEPTH = 5
 SHARE = 1 << 18  # a context is used if it makes up this part of all bytes, so there are at most as many
-COMMON = 1 << 20  # likewise for words and byte runs whose figures every task gets
+COMMON = 1 << 20  # likewise for the words whose counts every task gets
 END = np.uint64(0x5BF03635F0A31D91)  # stands for the end of a text among word hashes
 
 
@@ -44,33 +45,6 @@ def byte_runs(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     return runs
 
 
-class Lookup:
-    """Values by 64-bit key in a table of slots, the rest by binary search."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
-        self.bits = max(8, int(len(keys)).bit_length() + 1)
-        self.slot_keys, self.slot_values = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, values.dtype)
-        slots = self._slots(self.keys)
-        self.slot_keys[slots], self.slot_values[slots] = self.keys, self.values
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
-
-    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Values, and the places of the keys that have none."""
-        slots = self._slots(keys)
-        values = self.slot_values[slots]
-        other = np.flatnonzero((self.slot_keys[slots] != keys) | (keys == 0))
-        if not len(self.keys):
-            return values, np.arange(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys[other]), len(self.keys) - 1)
-        found = self.keys[at] == keys[other]
-        values[other[found]] = self.values[at[found]]
-        return values, other[~found]
-
-
 class ContextTree:
     """Mixed estimates of every binary decision after every context.
 
@@ -101,19 +75,46 @@ class ContextTree:
                 mixed = np.logaddexp(own, longer) - math.log(2)
             depth = len(runs) - 1 - len(self.depths)
             below = nodes, total, mixed, np.uint64((1 << 8 * depth) - 1 if depth else 255)
-            self.depths.append((np.uint64((1 << 8 * (depth + 1)) - 1), nodes, ((ones + 0.5) / (total + 1)).astype(np.float32),
-                                weight.astype(np.float32)))
+            self.depths.append((depth, nodes, ((ones + 0.5) / (total + 1)).astype(np.float32), weight.astype(np.float32)))
+        contexts = [np.unique(run & ~np.uint64(255)) for run in runs]
+        self.contexts = [Lookup(c, c) for c in contexts]
+        self.known = Lookup(np.concatenate([self._named(run, d) for d, run in enumerate(runs)]),
+                            np.concatenate([self._mixed(run, d) for d, run in enumerate(runs)]).astype(np.float32))
+
+    @staticmethod
+    def _named(runs: np.ndarray, depth: int) -> np.ndarray:
+        """Runs cut to their last ``depth`` bytes of context, with the depth in the highest byte."""
+        return runs & np.uint64((1 << 8 * (depth + 1)) - 1) | np.uint64(depth + 1 << 56)
 
     def log10(self, runs: np.ndarray) -> np.ndarray:
         """log10 of the probability of each run's last byte after the bytes before it."""
+        names, left = np.empty(len(runs), dtype=np.uint64), np.arange(len(runs))
+        for depth in range(DEPTH, -1, -1):  # the longest context that the tree holds decides
+            rest = runs[left]
+            held = self.contexts[depth].find(rest & np.uint64((1 << 8 * (depth + 1)) - 256)) >= 0 if depth else np.ones(len(left), bool)
+            names[left[held]] = self._named(rest[held], depth)
+            left = left[~held]
+        at = self.known.find(names)
+        result = np.append(self.known.values, np.float32(0))[at]
+        new = np.flatnonzero(at < 0)  # a byte never seen after this context
+        some, where = np.unique(names[new], return_inverse=True)
+        depths = (some >> np.uint64(56)).astype(np.int64) - 1
+        values = np.zeros(len(some))
+        for depth in np.unique(depths):
+            values[depths == depth] = self._mixed(some[depths == depth] & np.uint64((1 << 56) - 1), depth)
+        result[new] = values[where]
+        return result
+
+    def _mixed(self, runs: np.ndarray, longest: int) -> np.ndarray:
+        """log10 probabilities from the contexts of up to ``longest`` bytes."""
         result = np.zeros(len(runs))
         for j in range(8):
             part = np.uint64(1 << j) | (runs & np.uint64(255)) >> np.uint64(8 - j)
             one, seen = np.full(len(runs), 0.5), np.zeros(len(runs), dtype=bool)
-            for mask, nodes, estimate, weight in self.depths:
-                if not len(nodes):
+            for depth, nodes, estimate, weight in self.depths:
+                if depth > longest or not len(nodes):
                     continue
-                node = (runs & mask & ~np.uint64(255)) | part
+                node = (runs & np.uint64((1 << 8 * (depth + 1)) - 256)) | part
                 at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
                 here = nodes[at] == node
                 mixed = np.where(seen, weight[at] * estimate[at] + (1 - weight[at]) * one, estimate[at])
@@ -189,30 +190,18 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     run_total = totals[1]["n"] if 1 in totals else 0
     words, runs = counts.filter("kind = 0").select("code", "n"), counts.filter("kind = 1").select("code", "n")
     tree = fit_tree(runs, run_total)
-    # At most COMMON words or runs can each make up one in COMMON of all, so every task may hold these.
-    common = lambda df, total: df.filter(F.col("n") * COMMON >= total)
-    code, n = _arrays(common(words, tokens), "code", "n")
+    # At most COMMON words can each make up one in COMMON of all, so every task may hold these.
+    code, n = _arrays(words.filter(F.col("n") * COMMON >= tokens), "code", "n")
     common_words = Lookup(code.view(np.uint64), n)
-    code, _ = _arrays(common(runs, run_total), "code", "n")
-    common_runs = Lookup(code.astype(np.uint64), tree.log10(code.astype(np.uint64)).astype(np.float32))
     base = math.log10(tokens + distinct + 1)
 
     def score(batches):
-        met = Lookup(np.zeros(0, np.uint64), np.zeros(0, np.float32))  # rarer runs that this task has worked out
         for batch, offsets, data in chunks(batches):
-            byte_codes = byte_runs(offsets, data)
-            log, rare = common_runs.get(byte_codes)
-            log[rare], new = met.get(byte_codes[rare])
-            if len(new):
-                some, at = np.unique(byte_codes[rare[new]], return_inverse=True)
-                logs = tree.log10(some).astype(np.float32)
-                log[rare[new]] = logs[at]
-                kept = len(met.keys) < COMMON
-                met = Lookup(np.append(met.keys[:kept * COMMON], some), np.append(met.values[:kept * COMMON], logs))
-            sums = np.append(0.0, np.cumsum(log, dtype=np.float64))
+            sums = np.append(0.0, np.cumsum(tree.log10(byte_runs(offsets, data)), dtype=np.float64))
             hashes, first = word_hashes(offsets, data)
-            seen, unseen = common_words.get(hashes)
-            seen[unseen] = 0
+            at = common_words.find(hashes)
+            unseen = np.flatnonzero(at < 0)
+            seen = np.append(common_words.values, 0)[at]
             known = np.append(0, np.cumsum(seen > 0))
             logs = np.append(0.0, np.cumsum(np.log10(seen + 1.0)))
             per_row = np.searchsorted(unseen, first)
