@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridload.llm.lookup import Lookup
 from gridload.llm.words import chunks, prefix_hashes, slice_hashes
 
 SPACE = 32
-_PRESENT_BITS = 20
+_TABLE_BITS = 20
 
 
 @dataclass
@@ -40,10 +41,12 @@ class Vocabulary:
         hashes = slice_hashes(prefix_hashes(np.frombuffer(b"".join(self.pieces), np.uint8)), ends - lengths, ends)
         order = np.lexsort((-self.scores, hashes))
         order = order[np.append(True, np.diff(hashes[order]) != 0)]
-        self.hashes, self.numbers = hashes[order], order
-        self.lengths = np.unique(lengths)
-        self.present = np.zeros(1 << _PRESENT_BITS, dtype=bool)
-        self.present[hashes >> np.uint64(64 - _PRESENT_BITS)] = True
+        self.numbers = Lookup(hashes[order], order)
+        starts = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
+        ends = np.cumsum([len(p) for p in starts])
+        hashes = slice_hashes(prefix_hashes(np.frombuffer(b"".join(starts), np.uint8)), np.append(0, ends[:-1]), ends)
+        self.beginnings = np.zeros(1 << _TABLE_BITS, dtype=bool)  # what some piece starts with
+        self.beginnings[hashes >> np.uint64(64 - _TABLE_BITS)] = True
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -72,10 +75,9 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are pieces, and the number of each such piece."""
-        maybe = np.flatnonzero(self.present[hashes >> np.uint64(64 - _PRESENT_BITS)])
-        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-        found = self.hashes[at] == hashes[maybe]
-        return maybe[found], self.numbers[at[found]]
+        at = self.numbers.find(hashes)
+        found = np.flatnonzero(at >= 0)
+        return found, self.numbers.values[at[found]]
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -95,17 +97,22 @@ class Lattice:
         self.base = np.cumsum(lengths + 1) - lengths - 1
         self.last = self.base + lengths
         byte, place = ranges(starts, lengths), ranges(self.base, lengths)
-        left, reached = np.repeat(ends, lengths) - byte, np.repeat(self.base, lengths)
-        edges = []
-        for size in vocabulary.lengths:
-            fits = left >= size
-            byte, place, left, reached = byte[fits], place[fits], left[fits], reached[fits]
-            if not len(byte):
-                break
-            at, piece = vocabulary.find(slice_hashes(sums, byte, byte + size))
-            edges.append((place[at], place[at] + size, piece, place[at] + size - reached[at]))
+        end, start = np.repeat(ends, lengths), np.repeat(self.base, lengths)
+        edges, size = [], 0
+        while len(byte):
+            size += 1
+            hashes = slice_hashes(sums, byte, byte + size)
+            begun = np.flatnonzero(vocabulary.beginnings[hashes >> np.uint64(64 - _TABLE_BITS)])
+            byte, place, end, start = byte[begun], place[begun], end[begun], start[begun]
+            at, piece = vocabulary.find(hashes[begun])
+            edges.append((place[at], place[at] + size, piece, place[at] + size - start[at]))
+            longer = byte + size < end
+            byte, place, end, start = byte[longer], place[longer], end[longer], start[longer]
         source, target, piece, depth = (np.concatenate(e) for e in zip(*edges))
-        order = np.lexsort((target, depth))
+        order = np.arange(len(target))
+        for key in (target & 0xFFFF, target >> 16 & 0xFFFF, target >> 32, depth & 0xFFFF, depth >> 16):
+            if key.any():  # short keys are sorted digit by digit, in linear time
+                order = order[np.argsort(key.astype(np.uint16)[order], kind="stable")]
         self.source, self.target, self.piece = source[order], target[order], piece[order]
         self._forward(depth[order])
 
@@ -115,8 +122,8 @@ class Lattice:
         self.best, self.next, self.edge = np.full(size, -np.inf), np.full(size, -np.inf), np.full(size, -1)
         self.best[self.base] = 0.0
         cost = self.vocabulary.scores[self.piece]
-        cuts = np.flatnonzero(np.append(True, np.diff(depth) != 0))
-        for a, b in zip(cuts, [*cuts[1:], len(depth)]):
+        self.cuts = np.append(np.flatnonzero(np.append(True, np.diff(depth) != 0)), len(depth))  # single bytes reach every depth
+        for a, b in zip(self.cuts, self.cuts[1:]):
             source, target = self.source[a:b], self.target[a:b]
             groups = np.flatnonzero(np.append(True, np.diff(target) != 0))
             sizes = np.diff(np.append(groups, b - a))
@@ -147,9 +154,6 @@ class Lattice:
 
         What is still to come before a place is known exactly from the forward pass.
         """
-        if not hasattr(self, "_into"):
-            self._into = np.argsort(self.target, kind="stable")
-            self._targets = self.target[self._into]
         heap, found, ticket = [(-self.best[self.last[word]], 0, self.last[word], 0.0, None)], [], 0
         while heap and len(found) < n:
             total, _, place, behind, path = heapq.heappop(heap)
@@ -160,8 +164,10 @@ class Lattice:
                     pieces.append(piece)
                 found.append((-total, pieces))
                 continue
-            a, b = np.searchsorted(self._targets, [place, place + 1])
-            for edge in self._into[a:b]:
+            depth = place - self.base[word]
+            first, last = self.cuts[depth - 1:depth + 1]
+            a, b = first + np.searchsorted(self.target[first:last], [place, place + 1])
+            for edge in range(a, b):
                 ticket += 1
                 score = behind + self.vocabulary.scores[self.piece[edge]]
                 source = self.source[edge]
