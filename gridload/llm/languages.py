@@ -127,8 +127,10 @@ class LanguageModel:
 def train_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel | None:
     """Fit on at most ``per_language`` labelled texts of each language, those with the
     smallest hashed doc_id. None if no text has a label."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.filter("lang is not null").select("doc_id", "lang").withColumn("_rank", rank).filter(F.col("_rank") <= per_language)
+    chosen = labelled.filter("lang is not null").select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(256)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):  # a common language is first cut down in many parts
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("_rank", rank).filter(F.col("_rank") <= per_language)
     # The sample is bounded, so it may go to every task and its features to the driver.
     sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
 

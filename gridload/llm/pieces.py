@@ -24,6 +24,7 @@ from gridload.llm.lookup import Lookup
 from gridload.llm.words import chunks, prefix_hashes, slice_hashes
 
 SPACE = 32
+TOGETHER = 1 << 19  # bytes of text whose distinct words are looked at together
 _TABLE_BITS = 20
 
 
@@ -36,6 +37,7 @@ class Vocabulary:
     scores: np.ndarray
 
     def __post_init__(self) -> None:
+        self.scores = np.round(self.scores * 2 ** 20) / 2 ** 20  # sums are then exact, and equal ways tie
         lengths = np.array([len(p) for p in self.pieces])
         ends = np.cumsum(lengths)
         hashes = slice_hashes(prefix_hashes(np.frombuffer(b"".join(self.pieces), np.uint8)), ends - lengths, ends)
@@ -168,7 +170,7 @@ class Lattice:
             first, last = self.cuts[depth - 1:depth + 1]
             a, b = first + np.searchsorted(self.target[first:last], [place, place + 1])
             for edge in range(a, b):
-                ticket += 1
+                ticket -= 1  # of equal ways the one met last goes first, straight to the word's start
                 score = behind + self.vocabulary.scores[self.piece[edge]]
                 source = self.source[edge]
                 heapq.heappush(heap, (-(self.best[source] + score), ticket, source, score, (int(self.piece[edge]), path)))
@@ -192,7 +194,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1)
     rows are encoded each.
     """
     def encode(batches):
-        for batch, offsets, data in chunks(batches):
+        for batch, offsets, data in chunks(batches, TOGETHER):
             offsets = offsets + np.arange(len(offsets))
             padded = np.full(offsets[-1], SPACE, dtype=np.uint8)
             padded[np.delete(np.arange(len(padded)), offsets[:-1])] = data

@@ -100,9 +100,10 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
     documents = documents.drop(*added)
     others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    rest = [F.struct(*others).alias("rest")] if others else []  # kept together, whatever the names
     # Keys are never null, so both uses of the texts can share one shuffle.
     texts = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("version"),
-                             F.coalesce("text", F.lit("")).alias("text"), *others)
+                             F.coalesce("text", F.lit("")).alias("text"), *rest)
 
     def cut(batches):
         for batch, offsets, data in chunks(batches):
@@ -124,7 +125,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     bins = (names.agg(F.sum("bytes")).first()[0] or 0) // SORTED_BYTES + 1
     chosen = (contents.join(names, "name")
               .select("at.*", "copies", "name", (F.col("bytes") > 4 * SORTED_BYTES).alias("hot"), F.pmod(F.xxhash64("name"), F.lit(bins)).alias("bin")))
-    moved = (chosen.join(texts, ["doc", "version"])
+    moved = (chosen.join(texts.select("doc", "version", "text"), ["doc", "version"])
              .select("doc", "version", "first", "count", "copies", "hot", "bin",
                      F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("count") - 1 + length).alias("piece")))
 
@@ -172,8 +173,8 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                 rows = batch.drop_columns(["text", "spans"])
                 yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, zip(*out))], names=[*rows.schema.names, "text", *added])
 
-    joined = texts.join(removed, ["doc", "version"], "left").select("doc", *others, "text", "spans")
+    joined = texts.join(removed, ["doc", "version"], "left").drop("version")
     schema = T.StructType([f for f in joined.schema.fields if f.name not in ("text", "spans")])
     schema = schema.add("text", "string").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
-    return (joined.mapInArrow(clean, schema).withColumn("doc_id", F.nullif("doc", F.lit(NO_ID)))
-            .select(*documents.columns, *added))
+    own = {"doc_id": F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text": F.col("text")}
+    return joined.mapInArrow(clean, schema).select(*[own[c] if c in own else F.col("rest")[c].alias(c) for c in documents.columns], *added)

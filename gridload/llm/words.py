@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20  # texts are handled in runs of about this size, so memory stays flat
+CHUNK_BYTES = 1 << 18  # texts are handled in runs of about this size, so arrays stay small and in cache
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -65,15 +65,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0]:offsets[-1]]
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into runs of rows of about CHUNK_BYTES of text (one row at least)."""
+def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut batches into runs of rows of about ``size`` bytes in their column ``text`` (one row at least)."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        offsets, data = text_bytes(batch.column(text))
+        offsets, data = text_bytes(batch.column("text"))
         first = 0
         while first < batch.num_rows:
-            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
             yield (batch.slice(first, last - first), offsets[first:last + 1] - offsets[first],
                    data[offsets[first]:offsets[last]])
             first = last
