@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridload.llm.lookup import Lookup
-from gridload.llm.words import chunks, word_hashes
+from gridload.llm.words import chunks, in_small_batches, word_hashes
 from gridload.sources.sinks import materialize
 
 DEPTH = 5
@@ -182,7 +182,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     weighting), both as log10 of the text's probability. A null text is empty and has
     score 0. Repeated rows are scored each, and count each in training.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(training, F.lit(False)).alias("_training"))
+    documents = in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text", F.coalesce(training, F.lit(False)).alias("_training"))
     counts = materialize(documents.filter("_training").select("text").mapInArrow(_counts, "kind int, code long, n long")
                          .groupBy("kind", "code").agg(F.sum("n").alias("n")), "corpus-counts")
     totals = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridload.llm.words import chunks, mix, powers, word_hashes
+from gridload.llm.words import chunks, in_small_batches, mix, powers, word_hashes
 from gridload.sources.sinks import materialize
 
 MASKS = ((0, 1, 2, 4, 5, 6, 9), (0, 1, 2, 5, 7, 8, 9), (0, 2, 3, 4, 5, 6, 8))
@@ -97,7 +97,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     def listed(found: np.ndarray) -> np.ndarray:
         return present[found >> np.uint64(shift)].view(bool)
 
-    hits = (documents.select(F.col("doc_id").cast("bigint"), "text")
+    hits = (in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text")
             .mapInArrow(lambda batches: _windows(batches, "doc_id", listed), "seed long, doc_id long, words array<long>, at long"))
     matches = hits.join(seeds.select("seed", "item_id", F.col("words").alias("item_words"), F.col("at").alias("item_at")), "seed")
     return (matches.mapInArrow(_overlaps, "doc_id long, item_id long, similarity double")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridload.llm.words import chunks
+from gridload.llm.words import chunks, in_small_batches
 
 SLOT_BITS = 13
 UNKNOWN = "und"
@@ -164,7 +164,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
                 [*batch.columns[:-1], pa.array(np.where(readable, names, UNKNOWN), pa.string()), pa.array(np.where(readable, scores, 0.0))],
                 names=[*batch.schema.names[:-1], "lang_pred", "score"])
 
-    documents = documents.drop("lang_pred", "score")
+    documents = in_small_batches(documents).drop("lang_pred", "score")
     schema = T.StructType([*documents.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return documents.withColumn("_readable", readable).mapInArrow(predict, schema)

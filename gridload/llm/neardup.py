@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.llm.components import connected_components
-from gridload.llm.words import chunks, mix, shingle_hashes, word_hashes
+from gridload.llm.words import chunks, in_small_batches, mix, shingle_hashes, word_hashes
 from gridload.sources.sinks import materialize
 
 CHUNKS, CHUNK = 10, 4
-GROUP_SHINGLES = 1 << 20  # what one task compares at a time: about 8 MB
+GROUP_SHINGLES = 1 << 19  # what one task compares at a time: about 4 MB
 _FACTORS = mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -116,7 +116,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     union; component_id is the smallest doc_id that links lead to. Null texts and texts
     without words have no shingles and stand alone. Rows repeating a doc_id count as one document.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint"), "text")
+    documents = in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text")
     described = materialize(documents.mapInArrow(
         _describe(shingle_words), "doc_id long, n_shingles long, name_a long, name_b long, keys array<long>"), "signatures")
     name = ["name_a", "name_b"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridload.llm.lookup import Lookup
-from gridload.llm.words import chunks, prefix_hashes, slice_hashes
+from gridload.llm.words import chunks, in_small_batches, prefix_hashes, slice_hashes
 
 SPACE = 32
 TOGETHER = 1 << 19  # bytes of text whose distinct words are looked at together
@@ -245,7 +245,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(places, ways, mask=pa.array(missing))], names=["doc_id", "segmentations"])
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    return in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         encode, "doc_id long, segmentations array<struct<score double, ids array<int>>>")
 
 
@@ -268,5 +268,5 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                          for ids in (x.values.to_numpy() if x.is_valid else None for x in rows.column("ids"))]
                 yield rows.append_column("text", pa.array(texts, pa.binary()).cast(pa.string()))
 
-    encoded = encoded.drop("text")
+    encoded = in_small_batches(encoded).drop("text")
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))

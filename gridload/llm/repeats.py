@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridload.llm.suffixes import suffix_array
-from gridload.llm.words import chunks, prefix_hashes, slice_hashes
+from gridload.llm.words import chunks, in_small_batches, prefix_hashes, slice_hashes
 from gridload.sources.sinks import materialize
 
 GRAM = 32
@@ -98,7 +98,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     texts are empty. All copies go, the first one too, so repeated rows empty each other.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    documents = documents.drop(*added)
+    documents = in_small_batches(documents).drop(*added)
     others = [c for c in documents.columns if c not in ("doc_id", "text")]
     rest = [F.struct(*others).alias("rest")] if others else []  # kept together, whatever the names
     # Keys are never null, so both uses of the texts can share one shuffle.

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 18  # texts are handled in runs of about this size, so arrays stay small and in cache
 
@@ -65,6 +66,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0]:offsets[-1]]
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have Spark hand texts to Python a few megabytes at a time, which bounds the memory of both."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    return texts
+
+
 def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into runs of rows of about ``size`` bytes in their column ``text`` (one row at least)."""
     for batch in batches:
