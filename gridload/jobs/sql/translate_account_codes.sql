@@ -1,5 +1,5 @@
 WITH t AS (
-    SELECT energy_account_id, account_status AS source_status, CASE upper(trim(account_status))
+    SELECT energy_account_id, account_status AS source_status, CASE upper(regexp_replace(account_status, '^\s+|\s+$', '', 'g'))
         WHEN 'ACT' THEN 'ACTIVE' WHEN 'ACTIVE' THEN 'ACTIVE' WHEN 'INA' THEN 'INACTIVE' WHEN 'INACTIVE' THEN 'INACTIVE'
         WHEN 'PND' THEN 'PENDING' WHEN 'PENDING' THEN 'PENDING' WHEN 'CLO' THEN 'CLOSED' WHEN 'CLOSED' THEN 'CLOSED'
         WHEN 'SUS' THEN 'INACTIVE' WHEN 'DIS' THEN 'INACTIVE' END AS canonical_status FROM energy_account)

@@ -28,7 +28,7 @@ def translate_codes(df: DataFrame, column: str, mapping: dict[str, str], error_c
     mapping is a literal map expression, evaluated inside code generation.
     """
     lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
-    canonical = F.try_element_at(lookup, F.upper(F.trim(F.col(column))))
+    canonical = F.try_element_at(lookup, F.upper(F.regexp_replace(F.col(column), r"^\s+|\s+$", "")))
     return (df.withColumn("canonical_status", canonical)
             .withColumn("is_active", F.when(canonical.isNull(), F.lit(None).cast("int"))
                         .when(canonical == "ACTIVE", 1).otherwise(0))

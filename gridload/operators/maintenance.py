@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.hashing import md5_prefix_int
@@ -52,6 +52,12 @@ def meter_pair_audit(meters: DataFrame, premises: DataFrame) -> DataFrame:
     return missing.unionByName(zero).unionByName(multiple)
 
 
+def padded(number: str, width: int) -> Column:
+    """The number with leading zeros up to ``width`` digits; longer numbers stay whole."""
+    digits = F.col(number).cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0"))
+
+
 def replace_meters(audit: DataFrame, meters: DataFrame, premises: DataFrame,
                    id_prefix: str = "MTR-R-", number_prefix: str = "M-R-",
                    meter_type: str = "AMI") -> DataFrame:
@@ -65,9 +71,9 @@ def replace_meters(audit: DataFrame, meters: DataFrame, premises: DataFrame,
     todo = removals.join(open_premises, "premise_id", "left_semi")
     numbered = sequence_number(todo, ["premise_id"])
     return numbered.select(
-        F.concat(F.lit(id_prefix), F.lpad(F.col("seq").cast("string"), 6, "0")).alias("meter_id"),
+        F.concat(F.lit(id_prefix), padded("seq", 6)).alias("meter_id"),
         "premise_id",
-        F.concat(F.lit(number_prefix), F.lpad(F.col("seq").cast("string"), 8, "0")).alias("meter_number"),
+        F.concat(F.lit(number_prefix), padded("seq", 8)).alias("meter_number"),
         F.lit(meter_type).alias("meter_type"),
         "install_date",
         F.lit(None).cast("date").alias("removal_date"),
@@ -183,9 +189,9 @@ def swap_meters(meters: DataFrame, premise_ids: DataFrame, as_of: str, id_prefix
     retired = update_where(flagged, swapping, {"is_active": F.lit(False), "removal_date": day}).drop("_swap")
     numbered = sequence_number(targets.drop("_swap"), ["premise_id"])
     added = numbered.select(
-        F.concat(F.lit(id_prefix), F.lpad(F.col("seq").cast("string"), 6, "0")).alias("meter_id"),
+        F.concat(F.lit(id_prefix), padded("seq", 6)).alias("meter_id"),
         "premise_id",
-        F.concat(F.lit(number_prefix), F.lpad(F.col("seq").cast("string"), 8, "0")).alias("meter_number"),
+        F.concat(F.lit(number_prefix), padded("seq", 8)).alias("meter_number"),
         F.lit(meter_type).alias("meter_type"), day.alias("install_date"),
         F.lit(None).cast("date").alias("removal_date"), F.lit(True).alias("is_active"))
     return retired.select(*meters.columns).unionByName(added, allowMissingColumns=True)

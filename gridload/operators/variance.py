@@ -24,7 +24,7 @@ def usage_variance(usage: DataFrame, rates: DataFrame, multiplier: int = 1) -> D
     demand = F.round(F.coalesce(F.col("peak_demand_kw"), zero) * F.coalesce(F.col("r.demand_rate_per_kw"), zero), 2)
     tax = F.coalesce(F.col("r.tax_rate"), zero)
     expected = F.round(F.round(fixed + energy + demand, 2) * (F.lit(1) + tax), 2)
-    reading = ((F.col("curr_meter_reading") - F.col("prev_meter_reading")) * multiplier).cast("decimal(13,3)")
+    reading = ((F.col("curr_meter_reading") - F.col("prev_meter_reading")) * multiplier).try_cast("decimal(13,3)")
     mismatch = F.when(F.abs(reading - F.col("kwh_usage")) > F.lit(0.001), "Y").otherwise("N")
     grade = (F.when(F.col("kwh_usage") < 0, "FAIL_NEG_KWH")
              .when(F.col("peak_demand_kw") < 0, "FAIL_NEG_KW")

@@ -8,7 +8,7 @@ after ``EA-10``). The same ordering is used to read and to compute marks.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,13 +36,12 @@ def read_mark(marks: DataFrame, job_type: str, table_name: str) -> Mark:
     """The active mark of (job type, table); none gives (epoch, ''), a NULL id
     gives ''. Control tables hold one row per mark, so one row comes back."""
     best = mark_rows(marks, job_type, table_name).agg(
-        F.max_by(F.struct("last_extracted_ts", "last_max_source_id"), "watermark_id").alias("m")).first()
-    if best is None or best["m"] is None or best["m"]["last_extracted_ts"] is None:
+        F.max_by(F.struct(F.unix_micros("last_extracted_ts").alias("micros"), "last_max_source_id"), "watermark_id")
+        .alias("m")).first()
+    if best is None or best["m"] is None or best["m"]["micros"] is None:
         return Mark.empty()
-    ts = best["m"]["last_extracted_ts"]
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=timezone.utc)
-    return Mark(ts, best["m"]["last_max_source_id"] or "")
+    # Counted from the epoch, so the time zone of the machine plays no part.
+    return Mark(EPOCH + timedelta(microseconds=best["m"]["micros"]), best["m"]["last_max_source_id"] or "")
 
 
 def read_incremental(df: DataFrame, ts_col: str, id_col: str, mark: Mark) -> DataFrame:
@@ -76,7 +75,7 @@ def advance_watermarks(marks: DataFrame, observed: DataFrame, run_id: int, now:
     now_lit = F.lit(now).cast("timestamp")
     # New marks are numbered after the existing ones; the observed set is a
     # handful of (job, table) rows, so this small window is bounded.
-    next_id = F.max("watermark_id").over(Window.partitionBy(F.lit(1))) + F.row_number().over(
+    next_id = F.coalesce(F.max("watermark_id").over(Window.partitionBy(F.lit(1))), F.lit(0)) + F.row_number().over(
         Window.partitionBy(F.col("watermark_id").isNull()).orderBy("job_type", "table_name"))
     out = joined.select(
         F.when(F.col("watermark_id").isNull(), next_id).otherwise(F.col("watermark_id")).cast("bigint")

@@ -268,7 +268,7 @@ def initial_load(src: SourceTables, out_dir: str, ctx: RunContext,
         errors_of(acct, ctx, "accountStep", ACCOUNT, "energy_account_id", ("energy_account_id", "customer_id")),
         errors_of(usage, ctx, "usageStep", USAGE, "usage_id", ("usage_id", "energy_account_id", "billing_month")),
     ])
-    write_table(errors, paths["etl_record_error"])
+    write_table(errors, paths["etl_record_error"], mode="append")
 
     written = write_targets(spark, cust, acct, usage, ctx, prior, paths)
     counts = union_all([
@@ -278,7 +278,7 @@ def initial_load(src: SourceTables, out_dir: str, ctx: RunContext,
     ])
     counts = materialize(counts)
     write_table(count_reconciliation(counts, ctx), paths["etl_reconciliation"])
-    write_table(run_ledger(counts, ctx, "COMPLETED"), paths["etl_job_run"])
+    write_table(run_ledger(counts, ctx, "COMPLETED"), paths["etl_job_run"], mode="append")
 
     observed = union_all([
         observed_marks(CUSTOMER, cust.where(F.col("accepted")), "record_effective_ts", "customer_id"),
@@ -370,13 +370,13 @@ def daily_load(src: SourceTables, out_dir: str, ctx: RunContext,
         errors_of(cust, ctx, "dailyCustomerStep", CUSTOMER, "customer_id", ("customer_id",)),
         errors_of(acct, ctx, "dailyAccountStep", ACCOUNT, "energy_account_id", ("energy_account_id", "customer_id")),
     ])
-    write_table(errors, paths["etl_record_error"])
+    write_table(errors, paths["etl_record_error"], mode="append")
     written = write_targets(spark, cust, acct, None, ctx, prior or {}, paths)
     summary = materialize(daily_summary(cust, acct, cust_mark, acct_mark))
     counts = union_all([
         entity_counts(CUSTOMER, cust, written["tgt_customer"], "customer_id", ctx),
         entity_counts(ACCOUNT, acct, written["tgt_energy_account"], "energy_account_id", ctx)])
-    write_table(run_ledger(counts, ctx, "COMPLETED"), paths["etl_job_run"])
+    write_table(run_ledger(counts, ctx, "COMPLETED"), paths["etl_job_run"], mode="append")
     observed = summary.select(
         F.when(F.col("entity") == CUSTOMER, MARK_TABLES[CUSTOMER][0]).otherwise(MARK_TABLES[ACCOUNT][0]).alias("job_type"),
         F.when(F.col("entity") == CUSTOMER, MARK_TABLES[CUSTOMER][1]).otherwise(MARK_TABLES[ACCOUNT][1]).alias("table_name"),
@@ -424,7 +424,7 @@ def merge_usage_months(spark: SparkSession, target_path: str | None, out_path: s
     if target_path is None:
         merged = merge_into(None, changes, ["usage_id"], ["source_updated_at", "source_created_at"], ctx)
         write_table(merged, out_path, partition_by=["billing_month"], spread_key="usage_id")
-        return _read(spark, out_path)
+        return spark.read.schema(merged.schema).parquet(out_path)  # a run without new rows leaves no file to tell the schema
     prior = _read(spark, target_path)
     change_keys = bounded_broadcast(changes.select("usage_id").distinct())
     moved_from = prior.select("usage_id", "billing_month").join(change_keys, "usage_id", "left_semi") \
@@ -462,7 +462,7 @@ def monthly_load(src: SourceTables, out_dir: str, ctx: RunContext, usage_target:
     usage, mark = monthly_changes(src, ctx)
     usage = materialize(usage)
     write_table(errors_of(usage, ctx, "monthlyUsageStep", USAGE, "usage_id",
-                          ("usage_id", "energy_account_id", "billing_month")), paths["etl_record_error"])
+                          ("usage_id", "energy_account_id", "billing_month")), paths["etl_record_error"], mode="append")
     if reject_gate_pct is not None:
         gate = reject_rate_gate(usage, "monthlyUsageStep", reject_gate_pct).first()  # one row
         if gate.gate_status == "FAIL":
@@ -474,7 +474,7 @@ def monthly_load(src: SourceTables, out_dir: str, ctx: RunContext, usage_target:
     summary = materialize(monthly_summary(usage, mark))
     counts = entity_counts(USAGE, usage, written, "usage_id", ctx)
     write_table(count_reconciliation(counts, ctx), paths["etl_reconciliation"])
-    write_table(run_ledger(counts, ctx, "COMPLETED"), paths["etl_job_run"])
+    write_table(run_ledger(counts, ctx, "COMPLETED"), paths["etl_job_run"], mode="append")
     observed = summary.select(F.lit(MARK_TABLES[USAGE][0]).alias("job_type"),
                               F.lit(MARK_TABLES[USAGE][1]).alias("table_name"), "new_mark_ts", "new_mark_id",
                               F.col("records_accepted").alias("records_written"))

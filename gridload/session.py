@@ -89,6 +89,8 @@ def work_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="gridload-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
