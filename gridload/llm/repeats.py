@@ -114,6 +114,9 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                  pa.array(contents.view(np.int64))], names=["doc", "version", "first", "count", "name", "content"])
 
     pieces = materialize(texts.select("doc", "version", "text").mapInArrow(cut, "doc long, version long, first int, count int, name long, content long"), "stretches")
+    # Most names occur once; their stretches repeat nothing and go no further.
+    again = pieces.groupBy("name").count().filter("count > 1").select("name")
+    pieces = materialize(pieces.join(again, "name"), "shared-stretches")
     place = F.struct("doc", "version", "first", "count")
     contents = materialize(pieces.groupBy("name", "content").agg(F.count("*").alias("copies"), F.min(place).alias("at")), "contents")
     whole = (pieces.join(contents.filter("copies > 1").select("name", "content"), ["name", "content"])
