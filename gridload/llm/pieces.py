@@ -186,13 +186,7 @@ def text_n_best(choices: list[tuple[int, list[tuple[float, list[int]]]]], n: int
     return texts
 
 
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1) -> DataFrame:
-    """doc_id and segmentations (score, ids) of every text, best first, ``n_best`` at most.
-
-    A space is put before the text, as the vocabulary expects of a first word. An
-    empty text is that space alone; a null text has null segmentations. Repeated
-    rows are encoded each.
-    """
+def _encoder(vocabulary: Vocabulary, n_best: int):
     def encode(batches):
         for batch, offsets, data in chunks(batches, TOGETHER):
             offsets = offsets + np.arange(len(offsets))
@@ -245,28 +239,68 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(places, ways, mask=pa.array(missing))], names=["doc_id", "segmentations"])
 
-    return in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        encode, "doc_id long, segmentations array<struct<score double, ids array<int>>>")
+    return encode
 
 
-def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``text``, what the column ``ids`` spells, exactly as it was encoded.
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1) -> DataFrame:
+    """doc_id and segmentations (score, ids) of every text, best first, ``n_best`` at most.
 
-    Null ids give a null text. Other columns stay, but for an earlier ``text``.
+    A space is put before the text, as the vocabulary expects of a first word. An
+    empty text is that space alone; a null text has null segmentations. Repeated
+    rows are encoded each.
     """
+    return in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        _encoder(vocabulary, n_best), "doc_id long, segmentations array<struct<score double, ids array<int>>>")
+
+
+def _speller(vocabulary: Vocabulary):
     lengths = np.zeros(int(vocabulary.ids.max()) + 1, dtype=np.int64)
     lengths[vocabulary.ids] = [len(p) for p in vocabulary.pieces]
     begins = np.zeros(len(lengths), dtype=np.int64)
     begins[vocabulary.ids] = np.cumsum([0, *map(len, vocabulary.pieces)])[:-1]
     letters = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)
 
+    def spell(column: pa.Array) -> pa.Array:
+        texts = [letters[ranges(begins[ids], lengths[ids])][1:].tobytes() if ids is not None else None
+                 for ids in (x.values.to_numpy() if x.is_valid else None for x in column)]
+        return pa.array(texts, pa.binary()).cast(pa.string())
+
+    return spell
+
+
+def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``text``, what the column ``ids`` spells, exactly as it was encoded.
+
+    Null ids give a null text. Other columns stay, but for an earlier ``text``.
+    """
+    spell = _speller(vocabulary)
+
     def decode(batches):
         for batch in batches:
             for a in range(0, batch.num_rows, 256):
                 rows = batch.slice(a, 256)
-                texts = [None if ids is None else letters[ranges(begins[ids], lengths[ids])][1:].tobytes()
-                         for ids in (x.values.to_numpy() if x.is_valid else None for x in rows.column("ids"))]
-                yield rows.append_column("text", pa.array(texts, pa.binary()).cast(pa.string()))
+                yield rows.append_column("text", spell(rows.column("ids")))
 
     encoded = in_small_batches(encoded).drop("text")
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """doc_id, ids, score, next_score (of the second-best segmentation) and the text decoded from the ids.
+
+    Both steps run in one pass, so the pieces are not sent to and fro. A null text
+    gives nulls; next_score is null if there is one segmentation only.
+    """
+    encode, spell = _encoder(vocabulary, 2), _speller(vocabulary)
+
+    def both(batches):
+        for batch in encode(batches):
+            found = batch.column("segmentations")
+            count, first = found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), found.offsets.to_numpy()[:-1]
+            best, second = (pa.array(first + k, mask=count <= k) for k in (0, 1))
+            ids, scores = found.values.field("ids").take(best), found.values.field("score")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, scores.take(best), scores.take(second), spell(ids)],
+                                             names=["doc_id", "ids", "score", "next_score", "text"])
+
+    return in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        both, "doc_id long, ids array<int>, score double, next_score double, text string")
