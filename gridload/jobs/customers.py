@@ -111,3 +111,20 @@ def premise_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     tagged = apply_catalogue(SourceTables(spark, sf_dir).premises, premise_rules())
     return tagged.select("premise_id", "energy_account_id", "error_code", "accepted", "warnings",
                          "geo_latitude", "geo_longitude")
+
+
+def apply_soft_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers and accounts with the source's delete flags applied: deleted
+    ones are inactive with time and reason, none is removed."""
+    from gridload.operators.merge import apply_soft_deletes as soft_deletes
+    src = SourceTables(spark, sf_dir)
+    status = F.col("account_status")
+
+    def one(entity: str, rows: DataFrame, key: str, active: F.Column) -> DataFrame:
+        changes = src.deletions.where(F.col("source_entity") == entity).withColumnRenamed("source_record_id", key)
+        out = soft_deletes(rows.select(key, "account_status"), changes, [key], active)
+        return out.select(F.lit(entity).alias("entity"), F.col(key).alias("record_id"), "is_active", "deleted_at",
+                          "deletion_reason")
+
+    return one("CUSTOMER", src.customers, "customer_id", F.when(status == "INACTIVE", 0).otherwise(1)).unionByName(
+        one("ENERGY_ACCOUNT", src.accounts, "energy_account_id", F.when(status == "ACTIVE", 1).otherwise(0)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridload.operators import maintenance
 from gridload.sources import SourceTables
@@ -68,3 +69,18 @@ def stray_usage_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
 def arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Usage rows and distinct keys per creation minute."""
     return maintenance.arrival_profile(SourceTables(spark, sf_dir).usage)
+
+
+def bulk_usage_correction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The usage table after a meter re-read took 2% off all uncorrected bills
+    of November 2024. Corrected rows no longer meet the condition, so a second
+    run changes nothing."""
+    from gridload.operators.merge import update_where
+    cut, now = (F.lit(t).cast("timestamp") for t in ("2025-01-09T23:55:00Z", "2025-01-10T00:00:00Z"))
+    usage = SourceTables(spark, sf_dir).usage.select(
+        "usage_id", "energy_account_id", "billing_month", "kwh_usage", "kwh_adjusted", "total_billed", "is_correction",
+        "correction_reason", "created_at", "updated_at")
+    reread = F.round(F.col("kwh_usage") * F.lit("0.98").cast("decimal(3,2)"), 3).cast("decimal(12,3)")
+    due = (F.col("billing_month") == "2024-11") & ~F.col("is_correction") & (F.col("updated_at") < cut)
+    return update_where(usage, due, {"kwh_usage": reread, "kwh_adjusted": reread, "is_correction": F.lit(True),
+                                     "correction_reason": F.lit("METER_REREAD_CORRECTION"), "updated_at": now})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.operators import reports
+from gridload.session import new_run_dir
 from gridload.sources import SourceTables
 from gridload.sources.schemas import SOURCE_TABLES
 
@@ -54,3 +55,14 @@ def table_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row count of each source table."""
     src = SourceTables(spark, sf_dir)
     return reports.table_inventory({name: src.table(name) for name in SOURCE_TABLES})
+
+
+def run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every load run with its ledger figures, rejected records and
+    reconciliation verdict, also written as CSV for download."""
+    src = SourceTables(spark, sf_dir)
+    report = reports.run_report(src.job_runs, src.record_errors, src.reconciliations)
+    path = f"{new_run_dir(spark, 'run-report')}/report"
+    style = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}  # keeps microseconds
+    report.write.options(**style).csv(path)
+    return spark.read.schema(report.schema).options(**style).csv(path)

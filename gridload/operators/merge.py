@@ -16,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridload.functions.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from gridload.operators.current import latest_per_key
 
 AUDIT_COLUMNS = ("etl_run_id", "etl_load_ts", "created_at", "updated_at")
@@ -24,8 +23,7 @@ AUDIT_COLUMNS = ("etl_run_id", "etl_load_ts", "created_at", "updated_at")
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str],
            run_id: int, load_ts: datetime, audit: Sequence[str] = AUDIT_COLUMNS,
-           keep_prior: Sequence[str] = (), small_changes: int | None = DEFAULT_BROADCAST_ROWS,
-           insert_only: bool = False) -> DataFrame:
+           keep_prior: Sequence[str] = (), insert_only: bool = False) -> DataFrame:
     """Merge ``changes`` (business columns only) into ``target``.
 
     Matched keys take every business column from the latest change by
@@ -38,26 +36,15 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
     already exists. With ``insert_only`` existing keys keep their stored row
     and only new keys are added.
 
-    An incremental run changes few keys of a large target. When the latest
-    changes number at most ``small_changes`` rows, their keys are broadcast:
-    unchanged target rows pass through a map-side anti-join and only the
-    matched rows meet the changes, so the target is never shuffled. Larger
-    change sets use one full outer join on the key.
+    The target is joined once, on the key. A run over a large table passes
+    only the parts that its changes touch (see ``sources.standing``).
     """
     run_col, load_col, created_col, updated_col = (list(audit) + [None] * 4)[:4]
     business = [c for c in changes.columns if c not in keys]
     last = latest_per_key(changes, keys, order, business).withColumn("_changed", F.lit(True))
     old_cols = [c for c in target.columns if c not in keys]
-    if small_changes and has_at_most(last, small_changes):
-        key_side = F.broadcast(last.select(*keys))
-        untouched = target.join(key_side, list(keys), "left_anti")
-        matched = target.join(key_side, list(keys), "left_semi")
-        tgt = matched.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in old_cols], F.lit(True).alias("_stored"))
-        joined = last.join(tgt, list(keys), "left")
-    else:
-        untouched = None
-        tgt = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in old_cols], F.lit(True).alias("_stored"))
-        joined = tgt.join(last, list(keys), "full_outer")
+    tgt = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in old_cols], F.lit(True).alias("_stored"))
+    joined = tgt.join(last, list(keys), "full_outer")
     changed = F.coalesce(F.col("_changed"), F.lit(False))
     if insert_only:
         changed = changed & ~F.coalesce(F.col("_stored"), F.lit(False))
@@ -77,10 +64,7 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
         cols.append(F.coalesce(F.col(f"_old_{created_col}"), load).alias(created_col))
     if updated_col:
         cols.append(F.when(changed, load).otherwise(F.col(f"_old_{updated_col}")).alias(updated_col))
-    merged = joined.select(*cols)
-    if untouched is None:
-        return merged
-    return untouched.select(*merged.columns).unionByName(merged)
+    return joined.select(*cols)
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -131,30 +115,22 @@ def newer_wins_actions(prior: DataFrame, changes: DataFrame, keys: Sequence[str]
         .drop("_copies", "_first_tie", "_first_version", "_stored", "_lead_action", "_copy")
 
 
-def apply_soft_deletes(target: DataFrame, changes: DataFrame, keys: Sequence[str], now: datetime,
-                       flag: str = "deleted_flag", reason: str = "SOURCE_DELETED") -> DataFrame:
+def apply_soft_deletes(target: DataFrame, changes: DataFrame, keys: Sequence[str], active: F.Column,
+                       reason: str = "SOURCE_DELETED") -> DataFrame:
     """Apply source delete flags to a target without deleting rows.
 
-    ``changes`` holds ``keys`` and ``flag`` ('Y'/'N' in any case, or a
-    boolean). A deleted key becomes inactive with deletion time (kept if
-    already set) and reason; a key flagged 'N' again is reactivated and its
-    deletion fields cleared; other rows are unchanged. The target gains
-    ``deleted_at`` and ``deletion_reason`` if it lacks them.
+    ``changes`` holds ``keys``, ``deleted_flag``, ``deleted_at``, ``updated_at``
+    and ``change_id``; of each key only the latest change by (updated_at,
+    change_id) counts, so their order of arrival does not matter. A key flagged
+    Y (in any case) becomes inactive with deletion time (that of the change
+    when the source gives none) and reason. Any other row takes ``active``, its
+    state by its own columns, and has no deletion time or reason, so applying
+    the same changes again alters nothing and a reactivation restores the row.
     """
-    for name, dtype in (("deleted_at", "timestamp"), ("deletion_reason", "string")):
-        if name not in target.columns:
-            target = target.withColumn(name, F.lit(None).cast(dtype))
-    raw = F.upper(F.trim(F.col(flag).cast("string")))
-    marks = changes.select(*keys, F.when(raw.isin("Y", "TRUE"), F.lit(True))
-                           .when(raw.isin("N", "FALSE"), F.lit(False)).alias("_deleted")) \
-        .groupBy(*keys).agg(F.max("_deleted").alias("_deleted"))
-    joined = target.join(marks, list(keys), "left")
-    deleted = F.coalesce(F.col("_deleted"), F.lit(False))
-    revived = F.coalesce(~F.col("_deleted"), F.lit(False)) & F.col("deleted_at").isNotNull()
-    out = (joined
-           .withColumn("is_active", F.when(deleted, 0).when(revived, 1).otherwise(F.col("is_active")))
-           .withColumn("deletion_reason", F.when(deleted, F.lit(reason)).when(revived, F.lit(None))
-                       .otherwise(F.col("deletion_reason")))
-           .withColumn("deleted_at", F.when(deleted, F.coalesce(F.col("deleted_at"), F.lit(now).cast("timestamp")))
-                       .when(revived, F.lit(None).cast("timestamp")).otherwise(F.col("deleted_at"))))
-    return out.drop("_deleted")
+    last = latest_per_key(changes, keys, ["updated_at", "change_id"], ["deleted_flag", "deleted_at", "updated_at"])
+    gone = last.where(F.upper("deleted_flag") == "Y").select(
+        *keys, F.coalesce("deleted_at", "updated_at").alias("_deleted_at"), F.lit(True).alias("_deleted"))
+    kept = [c for c in target.columns if c not in ("is_active", "deleted_at", "deletion_reason")]
+    return target.join(gone, list(keys), "left").select(
+        *kept, F.when(F.col("_deleted"), 0).otherwise(active).cast("int").alias("is_active"),
+        F.col("_deleted_at").alias("deleted_at"), F.when(F.col("_deleted"), F.lit(reason)).alias("deletion_reason"))

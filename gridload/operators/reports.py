@@ -98,3 +98,21 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
               .select(F.lit(name.lower()).alias("table_name"), "row_count") for name, df in sorted(tables.items())]
     return union_all(frames).orderBy("table_name")
+
+
+def run_report(runs: DataFrame, errors: DataFrame, recon: DataFrame) -> DataFrame:
+    """Every run with its ledger figures, its rejected records and the verdict
+    of its reconciliation. A check written several times counts once, as last
+    written. Errors and checks are reduced to one row per run before they meet."""
+    record = F.when(F.col("source_record_id").isNotNull(), F.struct("source_entity", "source_record_id"))
+    rejects = errors.groupBy("run_id").agg(F.count(F.lit(1)).alias("error_rows"),
+                                           F.count_distinct(record).alias("failed_records"))
+    last = latest_per_key(recon, ["run_id", "entity_name", "recon_metric"], ["recon_id"], ["status"])
+    checks = last.groupBy("run_id").agg(F.count(F.lit(1)).alias("checks"),
+                                        F.count_if(F.col("status") == "FAIL").alias("failed_checks"))
+    zero = F.lit(0).cast("bigint")
+    ledger = runs.select("run_id", "job_type", "status", "start_time", "end_time", "records_read", "records_inserted",
+                         "records_updated", "records_skipped", "records_rejected")
+    return ledger.join(rejects, "run_id", "left").join(checks, "run_id", "left").select(
+        *ledger.columns, *[F.coalesce(c, zero).alias(c) for c in ("error_rows", "failed_records", "checks", "failed_checks")],
+        F.when(F.col("failed_checks") > 0, "FAIL").when(F.col("checks") > 0, "PASS").alias("recon_status"))

@@ -66,8 +66,9 @@ def advance_watermarks(marks: DataFrame, observed: DataFrame, run_id: int, now:
     """Apply observed marks (job_type, table_name, new_mark_ts, new_mark_id,
     records_written) to the mark table. Only marks whose run wrote rows move;
     each mark moves independently; the clock is never read (``now`` is an
-    argument). A needed mark that does not exist is added, active, with the
-    next watermark_id. Returns the whole table after the update."""
+    argument). A mark that moves becomes active, or later runs would not find
+    it. A needed mark that does not exist is added, active, with the next
+    watermark_id. Returns the whole table after the update."""
     moving = observed.where(F.col("records_written") > 0).select(
         "job_type", "table_name", "new_mark_ts", "new_mark_id", "records_written", F.lit(True).alias("_moves"))
     joined = marks.join(moving, ["job_type", "table_name"], "full_outer")
@@ -85,7 +86,8 @@ def advance_watermarks(marks: DataFrame, observed: DataFrame, run_id: int, now:
         F.when(moves, F.col("new_mark_id")).otherwise(F.col("last_max_source_id")).alias("last_max_source_id"),
         F.when(moves, F.lit(run_id)).otherwise(F.col("last_run_id")).cast("bigint").alias("last_run_id"),
         F.when(moves, F.col("records_written")).otherwise(F.col("record_count")).cast("bigint").alias("record_count"),
-        F.coalesce(F.col("is_active"), F.lit(1)).cast("int").alias("is_active"),
+        F.when(moves, 1).otherwise(F.col("is_active")).cast("int").alias("is_active"),
+        F.when(F.col("watermark_id").isNull(), now_lit).otherwise(F.col("created_at")).alias("created_at"),
         F.when(moves, now_lit).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     return out

@@ -101,6 +101,14 @@ ETL_WATERMARK = _schema(
     ("last_extracted_ts", TS), ("last_max_source_id", S), ("last_run_id", L),
     ("record_count", L), ("is_active", I), *AUDIT)
 
+SOURCE_DELETION = _schema(
+    ("change_id", L), ("source_entity", S), ("source_record_id", S),
+    ("deleted_flag", S), ("deleted_at", TS), ("updated_at", TS))
+
+METER_REGISTER = _schema(
+    ("meter_id", S), ("multiplier", DecimalType(10, 4)), ("kwh_dial_count", I),
+    ("updated_at", TS))
+
 SCHEMAS: dict[str, StructType] = {
     "code_value": CODE_VALUE,
     "customer_master": CUSTOMER_MASTER,
@@ -114,6 +122,8 @@ SCHEMAS: dict[str, StructType] = {
     "etl_record_error": ETL_RECORD_ERROR,
     "etl_reconciliation": ETL_RECONCILIATION,
     "etl_watermark": ETL_WATERMARK,
+    "source_deletion": SOURCE_DELETION,
+    "meter_register": METER_REGISTER,
 }
 
 # The eight business source tables, in the order the loads consume them.

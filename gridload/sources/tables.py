@@ -105,3 +105,11 @@ class SourceTables:
     @property
     def watermarks(self) -> DataFrame:
         return self.table("etl_watermark")
+
+    @property
+    def deletions(self) -> DataFrame:
+        return self.table("source_deletion")
+
+    @property
+    def registers(self) -> DataFrame:
+        return self.table("meter_register")

@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ("code_value", "customer_master", "customer_contact", "energy_account", "billing_account", "premise",
-          "meter", "monthly_usage", "etl_job_run", "etl_record_error", "etl_reconciliation", "etl_watermark")
+          "meter", "monthly_usage", "etl_job_run", "etl_record_error", "etl_reconciliation", "etl_watermark",
+          "source_deletion", "meter_register")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -77,16 +77,14 @@ def test_advance_moves_only_marks_that_wrote_rows(spark):
     assert (untouched.last_run_id, untouched.updated_at) == (7, naive(T0))
 
 
-@pytest.mark.parametrize("small_changes", [None, 100])
-def test_upsert_overwrites_with_nulls_keeps_created_and_never_deletes(spark, small_changes):
+def test_upsert_overwrites_with_nulls_keeps_created_and_never_deletes(spark):
     target = spark.createDataFrame(
         [("K1", "old", "x", 4000, T0, T0, T0), ("K2", "keep", "y", 4000, T0, T0, T0)],
         "k string, a string, b string, etl_run_id long, etl_load_ts timestamp, created_at timestamp, "
         "updated_at timestamp")
     changes = spark.createDataFrame([("K1", None, "first", T0), ("K1", "new", None, T1), ("K3", "ins", "z", T0)],
                                     "k string, a string, b string, v timestamp")
-    merged = upsert(target.withColumn("v", F.lit(None).cast("timestamp")), changes, ["k"], ["v"], 5002, LOAD,
-                    small_changes=small_changes)
+    merged = upsert(target.withColumn("v", F.lit(None).cast("timestamp")), changes, ["k"], ["v"], 5002, LOAD)
     got = {r.k: r for r in merged.collect()}
     assert set(got) == {"K1", "K2", "K3"}
     assert (got["K1"].a, got["K1"].b) == ("new", None)  # the last change wins, NULL included
@@ -160,16 +158,20 @@ def test_count_reconciliation_rounding_and_zero_tolerance(spark):
 
 def test_soft_deletes_set_and_clear(spark):
     from gridload.operators.merge import apply_soft_deletes
-    target = spark.createDataFrame([("C1", 1), ("C2", 1), ("C3", 1)], "customer_id string, is_active int")
-    first = apply_soft_deletes(target, spark.createDataFrame([("C1", "y"), ("C2", " N ")],
-                                                             "customer_id string, deleted_flag string"),
-                               ["customer_id"], LOAD)
-    rows = {r.customer_id: r for r in first.collect()}
-    assert (rows["C1"].is_active, rows["C1"].deletion_reason, rows["C1"].deleted_at) == (0, "SOURCE_DELETED", naive(LOAD))
-    assert (rows["C2"].is_active, rows["C2"].deleted_at) == (1, None)
-    assert (rows["C3"].is_active, rows["C3"].deleted_at) == (1, None)
-    revived = apply_soft_deletes(first, spark.createDataFrame([("C1", "N")], "customer_id string, deleted_flag string"),
-                                 ["customer_id"], LOAD)
+    target = spark.createDataFrame([("C1", "OK"), ("C2", "OK"), ("C3", "OFF"), ("C4", "OK")], "customer_id string, status string")
+    active = F.when(F.col("status") == "OFF", 0).otherwise(1)
+    schema = "customer_id string, deleted_flag string, deleted_at timestamp, updated_at timestamp, change_id long"
+    # C1 is deleted; C2 deleted and revived by a later change of the same time; C3 revived; C9 is unknown.
+    changes = [("C1", "y", None, T0, 1), ("C2", "N", None, T1, 3), ("C2", "Y", T0, T1, 2), ("C3", None, None, T0, 4),
+               ("C9", "Y", T0, T0, 5), ("C4", "N", None, T0, 6), ("C4", "Y", T0, T1, 7)]
+    expected = {"C1": (0, naive(T0), "SOURCE_DELETED"), "C2": (1, None, None), "C3": (0, None, None),
+                "C4": (0, naive(T0), "SOURCE_DELETED")}
+    for rows in (changes, changes[::-1]):
+        first = apply_soft_deletes(target, spark.createDataFrame(rows, schema), ["customer_id"], active)
+        again = apply_soft_deletes(first, spark.createDataFrame(rows, schema), ["customer_id"], active)
+        for out in (first, again):
+            assert {r.customer_id: (r.is_active, r.deleted_at, r.deletion_reason) for r in out.collect()} == expected
+    revived = apply_soft_deletes(first, spark.createDataFrame([("C1", "N", None, T1, 8)], schema), ["customer_id"], active)
     r = revived.where("customer_id = 'C1'").first()
     assert (r.is_active, r.deleted_at, r.deletion_reason) == (1, None, None)
 
@@ -211,11 +213,10 @@ def test_insert_only_keeps_stored_rows(spark):
                                    "k string, a string, etl_run_id long, etl_load_ts timestamp, created_at timestamp, "
                                    "updated_at timestamp")
     changes = spark.createDataFrame([("K1", "new", T1), ("K2", "ins", T1)], "k string, a string, v timestamp")
-    for small in (None, 100):
-        got = {r.k: r for r in upsert(target.withColumn("v", F.lit(None).cast("timestamp")), changes, ["k"], ["v"],
-                                      5002, LOAD, insert_only=True, small_changes=small).collect()}
-        assert (got["K1"].a, got["K1"].etl_run_id) == ("old", 4000)
-        assert (got["K2"].a, got["K2"].etl_run_id) == ("ins", 5002)
+    got = {r.k: r for r in upsert(target.withColumn("v", F.lit(None).cast("timestamp")), changes, ["k"], ["v"],
+                                  5002, LOAD, insert_only=True).collect()}
+    assert (got["K1"].a, got["K1"].etl_run_id) == ("old", 4000)
+    assert (got["K2"].a, got["K2"].etl_run_id) == ("ins", 5002)
 
 
 def test_meter_swap_retires_and_adds(spark):

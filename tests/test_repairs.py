@@ -13,7 +13,7 @@ from gridload.operators.codes import ACCOUNT_STATUS_CODES, translate_codes
 from gridload.operators.maintenance import padded
 
 MARKS = "watermark_id long, job_type string, table_name string, last_extracted_ts timestamp, last_max_source_id string, " \
-        "last_run_id long, record_count long, is_active int, updated_at timestamp"
+        "last_run_id long, record_count long, is_active int, created_at timestamp, updated_at timestamp"
 
 
 def test_long_numbers_are_not_cut(spark):
@@ -41,6 +41,13 @@ def test_first_marks_are_numbered_and_read_back(spark):
     assert marks.first().watermark_id == 1 and wm.read_mark(marks, "DAILY", "T") == wm.Mark(ts, "b")
 
 
+def test_a_mark_that_moves_becomes_active(spark):
+    old, new = (datetime(2024, m, 1, tzinfo=timezone.utc) for m in (1, 5))
+    marks = spark.createDataFrame([(4, "DAILY", "T", old, "a", 1, 1, 0, old, old)], MARKS)
+    seen = spark.createDataFrame([("DAILY", "T", new, "b", 3)], "job_type string, table_name string, new_mark_ts timestamp, new_mark_id string, records_written long")
+    assert wm.read_mark(wm.advance_watermarks(marks, seen, 2, new), "DAILY", "T") == wm.Mark(new, "b")
+
+
 def test_marks_do_not_depend_on_the_time_zone(data_dir):
     code = ("import sys; from gridload.session import build_session; from gridload.jobs.incremental import usage_changes_since_mark as f;"
             "print('rows', f(build_session('local[2]', shuffle_partitions=2), sys.argv[1]).count())")
