@@ -14,7 +14,9 @@ from gridload.jobs.loads import DAILY
 from gridload.operators import watermark as wm
 from gridload.operators.quality import union_all
 from gridload.plans import loads
+from gridload.plans.changes import only_accounts
 from gridload.sources import SourceTables
+from gridload.sources.sinks import materialize
 
 CHANGE_MARK = datetime(2024, 10, 1, tzinfo=timezone.utc)
 CODE_MARK = datetime(2023, 6, 1, tzinfo=timezone.utc)
@@ -39,13 +41,7 @@ def watermark_advance(spark: SparkSession, sf_dir: str) -> DataFrame:
     src = SourceTables(spark, sf_dir)
     cust, acct, cust_mark, acct_mark = loads.daily_changes(src, DAILY)
     summary = loads.daily_summary(cust, acct, cust_mark, acct_mark)
-    ent = F.col("entity")
-    observed = summary.select(
-        F.when(ent == loads.CUSTOMER, loads.MARK_TABLES[loads.CUSTOMER][0])
-        .otherwise(loads.MARK_TABLES[loads.ACCOUNT][0]).alias("job_type"),
-        F.when(ent == loads.CUSTOMER, loads.MARK_TABLES[loads.CUSTOMER][1])
-        .otherwise(loads.MARK_TABLES[loads.ACCOUNT][1]).alias("table_name"),
-        "new_mark_ts", "new_mark_id", "records_written")
+    observed = loads.observed_daily(summary)
     return wm.advance_watermarks(src.watermarks, observed, DAILY.run_id, DAILY.load_ts)
 
 
@@ -75,7 +71,9 @@ def changed_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select("energy_account_id", F.lit("METER").alias("source")),
     ]).where(F.col("energy_account_id").isNotNull()).distinct()
     sources = hits.groupBy("energy_account_id").agg(F.sort_array(F.collect_set("source")).alias("sources"))
-    return account_rows(src).select("energy_account_id", "record_effective_ts").join(sources, "energy_account_id")
+    sources = materialize(sources, "changed_accounts")
+    exported = account_rows(only_accounts(src, sources.select("energy_account_id")))
+    return exported.select("energy_account_id", "record_effective_ts").join(sources, "energy_account_id")
 
 
 def accounts_hit_by_code_change(spark: SparkSession, sf_dir: str) -> DataFrame:

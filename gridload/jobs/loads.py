@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.jobs.billing import validated_usage
+from gridload.functions.text import is_blank
+from gridload.operators import watermark as wm
 from gridload.operators.constraints import conform_usage_for_target, usage_constraint_tags
+from gridload.operators.quality import union_all
 from gridload.operators.quarantine import quarantine
-from gridload.plans import loads
+from gridload.plans import loads, targets
 from gridload.session import new_run_dir
 from gridload.sources import SourceTables
+from gridload.sources.sinks import materialize
+from gridload.sources.standing import StandingTables
 
 AS_OF = "2024-12-31"
 LOAD_TS = datetime(2025, 1, 10, tzinfo=timezone.utc)
@@ -38,7 +43,7 @@ def initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_count_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The count reconciliation rows an initial load writes."""
     result = run_initial(spark, sf_dir)
-    return spark.read.parquet(result.paths["etl_reconciliation"]).select(
+    return result.log("etl_reconciliation").select(
         "run_id", "job_type", "entity_name", "recon_metric", "source_value", "target_value", "variance",
         "variance_pct", "tolerance_pct", "status", "notes")
 
@@ -46,7 +51,7 @@ def load_count_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def initial_run_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The run-ledger row an initial load appends."""
     result = run_initial(spark, sf_dir)
-    return spark.read.parquet(result.paths["etl_job_run"]).select(
+    return result.log("etl_job_run").select(
         "run_id", "job_type", "job_name", "status", "records_read", "records_inserted", "records_updated",
         "records_skipped", "records_rejected")
 
@@ -67,7 +72,7 @@ def reconcile_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     from gridload.operators.reconcile import reconcile_measures as measures
     src = SourceTables(spark, sf_dir)
     result = run_initial(spark, sf_dir)
-    target = spark.read.parquet(result.paths["tgt_monthly_usage"])
+    target = result.tables.read("tgt_monthly_usage")
     source = validated_usage(src).where(F.col("accepted"))
     code = F.col("error_code")
     late = result.tagged[loads.USAGE].where((code == loads.FK_CODE) | code.startswith("TGT_")).select("billing_month")
@@ -93,3 +98,54 @@ def reject_rate_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the usage step's reject share exceeds the gate."""
     from gridload.operators.reconcile import reject_rate_gate as gate
     return gate(validated_usage(SourceTables(spark, sf_dir)), "monthlyUsageStep", REJECT_GATE_PCT)
+
+
+def reprocess_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every quarantined record judged again on the source as it is now; those
+    that pass are merged into their targets. One row per record: how many error
+    rows it has, what became of it, and the code that rejects it still."""
+    src = SourceTables(spark, sf_dir)
+    tables = StandingTables(spark, new_run_dir(spark, "reprocess"))
+    record_id = F.when(is_blank("source_record_id"), "UNKNOWN").otherwise(F.col("source_record_id"))
+    records = materialize(src.record_errors.groupBy("source_entity", record_id.alias("source_record_id")).agg(
+        F.count(F.lit(1)).alias("error_rows")), "rejects")
+    tagged = loads.check_source(src, AS_OF)
+
+    def listed(entity: str, rows: DataFrame) -> DataFrame:
+        key = loads.TARGETS[entity][1]
+        ids = records.where((F.col("source_entity") == entity) & (F.col("source_record_id") != "UNKNOWN"))
+        return rows.join(ids.select(F.col("source_record_id").alias(key)), key, "left_semi")
+
+    again = {entity: listed(entity, rows) for entity, rows in tagged.items()}
+    usage = targets.conform_usage(again[loads.USAGE].where(F.col("accepted")))
+    merged = (loads.merge_customers(tables, again[loads.CUSTOMER], INITIAL)
+              | loads.merge_accounts(tables, again[loads.ACCOUNT], INITIAL) | loads.merge_usage(tables, usage, INITIAL))
+    tables.publish(*merged.values())
+    found = union_all([rows.groupBy(F.col(loads.TARGETS[entity][1]).alias("source_record_id")).agg(
+        F.lit(entity).alias("source_entity"), F.max("accepted").alias("passes"), F.min("error_code").alias("code"))
+        for entity, rows in again.items()])
+    outcome = (F.when(F.col("source_record_id") == "UNKNOWN", "UNIDENTIFIED").when(F.col("passes").isNull(), "NOT_FOUND")
+               .when(F.col("passes"), "LOADED").otherwise("REJECTED"))
+    return records.join(found, ["source_entity", "source_record_id"], "left").select(
+        "source_entity", "source_record_id", "error_rows", outcome.alias("outcome"),
+        F.when(outcome == "REJECTED", F.col("code")).alias("error_code"))
+
+
+def run_in_turn(early: SourceTables, late: SourceTables) -> DataFrame:
+    """An initial load of an earlier state of the source, then a daily and a
+    monthly load of a later one, over the same tables and marks. One row per run
+    and entity: counts, and target size and mark after the run."""
+    root = new_run_dir(late.spark, "standing")
+    reports = []
+    for load, src, ctx in ((loads.initial_load, early, INITIAL), (loads.daily_load, late, DAILY),
+                           (loads.monthly_load, late, MONTHLY)):
+        result = load(src, root, ctx)
+        sizes = union_all([result.tables.read(loads.TARGETS[entity][0]).agg(F.count(F.lit(1)).alias("target_rows"))
+                           .withColumn("entity", F.lit(entity)) for entity in result.tagged])
+        marks = union_all([wm.mark_rows(result.tables.read(loads.MARKS), *loads.MARK_TABLES[entity]).select(
+            F.lit(entity).alias("entity"), F.col("last_extracted_ts").alias("mark_ts"),
+            F.col("last_max_source_id").alias("mark_id")) for entity in result.tagged])
+        reports.append(materialize(result.counts.drop("target_rows").join(sizes, "entity").join(marks, "entity", "left").select(
+            F.lit(ctx.job_type).alias("job_type"), "entity", "records_read", "records_rejected", "keys_inserted",
+            "keys_updated", "target_rows", "mark_ts", "mark_id"), "standing_report"))
+    return union_all(reports)

@@ -17,6 +17,8 @@ from gridload.operators.validation import validate_accounts, validate_customers
 from gridload.plans import loads, targets
 from gridload.session import new_run_dir
 from gridload.sources import SourceTables, write_table
+from gridload.sources.sinks import materialize
+from gridload.sources.standing import StandingTables
 
 CUT = datetime(2024, 7, 1, tzinfo=timezone.utc)
 LOAD_TS = datetime(2025, 1, 10, tzinfo=timezone.utc)
@@ -63,14 +65,13 @@ USAGE_TARGET_COLUMNS = ("usage_id", "energy_account_id", "billing_month", "kwh_u
 def usage_target_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert usage changed since the cut into a month-partitioned target,
     rewriting only the months the changes touch."""
-    out = new_run_dir(spark, "usage-merge")
-    accepted = validated_usage(SourceTables(spark, sf_dir)).where(F.col("accepted"))
+    tables = StandingTables(spark, new_run_dir(spark, "usage-merge"))
+    accepted = materialize(validated_usage(SourceTables(spark, sf_dir)).where(F.col("accepted")), "usage")
     prior_ctx = loads.RunContext(PRIOR_RUN, "2024-12-31", CUT, "monthlyUsageJob", "MONTHLY")
     ctx = loads.RunContext(5003, "2024-12-31", LOAD_TS, "monthlyUsageJob", "MONTHLY")
-    path = f"{out}/tgt_monthly_usage"
-    loads.merge_usage_months(spark, None, path, targets.conform_usage(accepted.where(_before_cut())), prior_ctx)
-    target = loads.merge_usage_months(spark, path, path, targets.conform_usage(accepted.where(~_before_cut())), ctx)
-    return target.select(*USAGE_TARGET_COLUMNS)
+    for rows, run in ((accepted.where(_before_cut()), prior_ctx), (accepted.where(~_before_cut()), ctx)):
+        tables.publish(*loads.merge_usage(tables, targets.conform_usage(rows), run).values())
+    return tables.read("tgt_monthly_usage").select(*USAGE_TARGET_COLUMNS)
 
 
 def newer_wins(src: SourceTables) -> DataFrame:

@@ -3,15 +3,18 @@
 Each pipeline is one lazy plan per entity (export -> incremental filter ->
 validate -> foreign keys -> constraints) whose tagged result is written
 once as Parquet to the shared working folder and read back, which both cuts
-lineage and lets a lost executor's work be re-read instead of recomputed. Writes then follow a fixed
-order: record errors, parent tables, child tables, reconciliation, run ledger
-and last the high-water marks, so a failed run never moves a mark and a rerun
-replays the same idempotent merges. Only marks and counts reach the Spark driver.
+lineage and lets a lost executor's work be re-read instead of recomputed.
+
+All runs merge into the same standing tables (``sources.standing``). Error,
+reconciliation and ledger rows are appended, keyed by run. The merged targets and
+the high-water marks become current together, in the last step, so a failed run
+leaves both as they were and a rerun replays the same merges. Only marks, counts
+and names of parts reach the Spark driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +27,19 @@ from gridload.operators.quarantine import quarantine
 from gridload.operators.quality import union_all
 from gridload.operators.rating import usage_export
 from gridload.operators.rows import side_by_side
-from gridload.functions.joins import bounded_broadcast
 from gridload.operators.validation import validate_accounts, validate_customers, validate_usage
 from gridload.functions.text import full_name
 from gridload.plans import exports, targets
+from gridload.plans.changes import accounts_since, customers_since
 from gridload.sources import SourceTables, write_table
 from gridload.sources.sinks import materialize
+from gridload.sources.standing import Snapshot, StandingTables
 
 CUSTOMER, ACCOUNT, USAGE = "CUSTOMER", "ENERGY_ACCOUNT", "MONTHLY_USAGE"
 MARK_TABLES = {CUSTOMER: ("DAILY", "CUSTOMER.CUSTOMER"), ACCOUNT: ("DAILY", "CUSTOMER.ENERGY_ACCOUNT"),
                USAGE: ("MONTHLY", "BILLING.MONTHLY_USAGE")}
 FK_CODE = "VAL-FK-001"
+MARKS = "etl_watermark"
 
 
 @dataclass
@@ -48,11 +53,15 @@ class RunContext:
 
 @dataclass
 class LoadResult:
-    """Where a run wrote its tables, plus the run summary as a DataFrame."""
-    out_dir: str
+    """A run's summary, its checked rows by entity, and the tables it merged into."""
+    tables: StandingTables
     summary: DataFrame
-    paths: dict[str, str] = field(default_factory=dict)
-    tagged: dict[str, DataFrame] = field(default_factory=dict)
+    tagged: dict[str, DataFrame]
+    counts: DataFrame
+
+    def log(self, name: str) -> DataFrame:
+        """Error, reconciliation or ledger rows of all runs so far."""
+        return self.tables.spark.read.parquet(f"{self.tables.root}/{name}")
 
 
 # ------------------------------------------------------------------ planning
@@ -114,16 +123,44 @@ def valid_account_ids(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return accepted_ids(validate_accounts(with_customer), "energy_account_id")
 
 
-def usage_tagged(usage: DataFrame, codes: DataFrame, account_ids: DataFrame) -> DataFrame:
-    """Rate, validate and foreign-key check usage, then the target
-    constraints. The checked rows are written once before the constraint
+def usage_tagged(usage: DataFrame, codes: DataFrame, account_ids: DataFrame,
+                 stored: DataFrame | None = None) -> DataFrame:
+    """Rate, validate and foreign-key check usage, then check it against the
+    rows ``stored`` in the target, if any, and the target constraints. The checked rows are written once before the constraint
     step, whose uniqueness rule reads them twice (aggregate and join back),
     so the exact-decimal rating runs a single time."""
     rated = validate_usage(usage_export(usage, codes, keep=("total_billed",)))
-    checked = materialize(reject_orphans(rated, account_ids, "energy_account_id"), "usage_checked")
+    checked = reject_orphans(rated, account_ids, "energy_account_id")
+    if stored is not None:
+        checked = reject_taken_months(checked, stored)
+    checked = materialize(checked, "usage_checked")
     return reject_constraint_breaks(checked)
 
 
+def check_source(src: SourceTables, as_of) -> dict[str, DataFrame]:
+    """Every exported customer, account and usage row, accepted or with its
+    error code; children of rejected parents are rejected too."""
+    cust = materialize(customers_tagged(src, as_of), "customers")
+    acct = materialize(reject_orphans(accounts_validated(src, as_of), accepted_ids(cust, "customer_id"), "customer_id"),
+                       "accounts")
+    usage = materialize(usage_tagged(src.usage, src.codes, accepted_ids(acct, "energy_account_id")), "usage")
+    return {CUSTOMER: cust, ACCOUNT: acct, USAGE: usage}
+
+
+def reject_taken_months(tagged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Reject accepted usage rows whose account and month the target already
+    holds under another usage id."""
+    taken = stored.groupBy("energy_account_id", "billing_month").agg(
+        F.min("usage_id").alias("_first"), F.max("usage_id").alias("_last"))
+    other = F.col("accepted") & F.coalesce((F.col("_first") != F.col("usage_id")) | (F.col("_last") != F.col("usage_id")),
+                                           F.lit(False))
+    return (tagged.join(taken, ["energy_account_id", "billing_month"], "left")
+            .withColumn("error_code", F.when(other, "TGT_UNIQUE").otherwise(F.col("error_code")))
+            .withColumn("error_message", F.when(other, "The target holds another bill of this account and month")
+                        .otherwise(F.col("error_message")))
+            .withColumn("accepted", F.col("accepted") & ~other).select(*tagged.columns))
+
+
 # ------------------------------------------------------------------ writing
 
 def errors_of(tagged: DataFrame, ctx: RunContext, step: str, entity: str, key: str,
@@ -144,14 +181,20 @@ def merge_into(prior: DataFrame | None, changes: DataFrame, keys: list[str], ord
     return upsert(base, changes, keys, order, ctx.run_id, ctx.load_ts, keep_prior=keep_prior)
 
 
-def entity_counts(entity: str, tagged: DataFrame, written: DataFrame, key: str, ctx: RunContext) -> DataFrame:
-    """One row: records read and rejected, and distinct keys this run wrote."""
+def entity_counts(entity: str, tagged: DataFrame, written: DataFrame, before: DataFrame | None, key: str,
+                  ctx: RunContext) -> DataFrame:
+    """One row: records read and rejected, and the distinct keys this run wrote,
+    split into those new to the target and those it held ``before``."""
     read = tagged.agg(F.count(F.lit(1)).alias("records_read"),
                       F.count_if(~F.col("accepted")).alias("records_rejected"))
-    wrote = written.where(F.col("etl_run_id") == ctx.run_id).agg(F.count_distinct(key).alias("target_rows"))
+    keys = written.where(F.col("etl_run_id") == ctx.run_id).select(key)
+    held = F.lit(False) if before is None else F.col("_held")
+    keys = keys if before is None else foreign_key_flag(keys, before, key, key, "_held")
+    wrote = keys.agg(F.count_distinct(key).alias("target_rows"), F.count_distinct(F.when(held, F.col(key))).alias("keys_updated"))
+    accepted = F.col("records_read") - F.col("records_rejected")
     return side_by_side(read, wrote).select(
-        F.lit(entity).alias("entity"), "records_read", "records_rejected",
-        (F.col("records_read") - F.col("records_rejected")).alias("records_accepted"), "target_rows")
+        F.lit(entity).alias("entity"), "records_read", "records_rejected", accepted.alias("records_accepted"),
+        "target_rows", (F.col("target_rows") - F.col("keys_updated")).alias("keys_inserted"), "keys_updated")
 
 
 def count_reconciliation(counts: DataFrame, ctx: RunContext, tolerance_pct: float = 0.0) -> DataFrame:
@@ -179,17 +222,18 @@ def count_reconciliation(counts: DataFrame, ctx: RunContext, tolerance_pct: floa
 
 
 def run_ledger(counts: DataFrame, ctx: RunContext, status: str) -> DataFrame:
-    """The run's ledger row: totals over all steps. inserted counts written
-    keys; skipped counts accepted rows collapsed into a key already written."""
+    """The run's ledger row: totals over all steps. inserted and updated count
+    written keys; skipped counts accepted rows collapsed into a key already written."""
     agg = counts.agg(F.sum("records_read").alias("records_read"),
                      F.sum("records_rejected").alias("records_rejected"),
-                     F.sum("target_rows").alias("records_inserted"),
+                     F.sum("keys_inserted").alias("records_inserted"),
+                     F.sum("keys_updated").alias("records_updated"),
                      (F.sum("records_accepted") - F.sum("target_rows")).alias("records_skipped"))
     return agg.select(
         F.lit(ctx.run_id).cast("bigint").alias("run_id"), F.lit(ctx.job_type).alias("job_type"),
         F.lit(ctx.job_name).alias("job_name"), F.lit(status).alias("status"),
         F.col("records_read").cast("bigint"), F.col("records_inserted").cast("bigint"),
-        F.lit(0).cast("bigint").alias("records_updated"), F.col("records_skipped").cast("bigint"),
+        F.col("records_updated").cast("bigint"), F.col("records_skipped").cast("bigint"),
         F.col("records_rejected").cast("bigint"),
         F.lit(ctx.load_ts).cast("timestamp").alias("start_time"),
         F.lit(None).cast("string").alias("error_summary"))
@@ -203,10 +247,6 @@ def observed_marks(entity: str, written: DataFrame, ts_col: str, id_col: str) ->
                        F.col("rows").alias("records_written"))
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 class StepGateFailed(RuntimeError):
     """A step's rejects exceeded its gate; nothing was written to its target."""
 
@@ -227,115 +267,128 @@ def failed_run(spark: SparkSession, ctx: RunContext, path: str, reason: str) ->
 
 def records_failure(load):
     """Wrap a load so that any failure appends a FAILED ledger row under the
-    run folder before the error propagates; marks are never written then."""
-    def run(src: SourceTables, out_dir: str, ctx: RunContext, *args, **kwargs) -> LoadResult:
+    tables' folder before the error propagates; nothing is published then."""
+    def run(src: SourceTables, root: str, ctx: RunContext, *args, **kwargs) -> LoadResult:
         try:
-            return load(src, out_dir, ctx, *args, **kwargs)
+            return load(src, root, ctx, *args, **kwargs)
         except StepGateFailed:
             raise
         except Exception as error:
-            failed_run(src.spark, ctx, f"{out_dir}/etl_job_run", f"{type(error).__name__}: {error}")
+            failed_run(src.spark, ctx, f"{root}/etl_job_run", f"{type(error).__name__}: {error}")
             raise
     run.__doc__ = load.__doc__
     run.__name__ = load.__name__
     return run
 
 
+# ------------------------------------------------------------------ merging
+
+def merge_customers(tables: StandingTables, tagged: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:
+    rows = targets.conform_customers(tagged.where(F.col("accepted")))
+    return {"tgt_customer": tables.merge(
+        "tgt_customer", rows, "customer_id",
+        lambda stored, new: merge_into(stored, new, ["customer_id"], ["source_updated_at"], ctx))}
+
+
+def merge_accounts(tables: StandingTables, tagged: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:
+    """Fan accepted accounts out into the account, billing, premise and meter targets."""
+    fan = targets.account_fan_out(tagged.where(F.col("accepted")), ctx.load_ts.astimezone(timezone.utc).date())
+    merged = {}
+    for name, key in targets.ACCOUNT_TARGET_KEYS.items():
+        keep = ("effective_date",) if "effective_date" in fan[name].columns else ()
+        merged[f"tgt_{name}"] = tables.merge(
+            f"tgt_{name}", fan[name], key,
+            lambda stored, new: merge_into(stored, new, [key], ["source_updated_at"], ctx, keep))
+    return merged
+
+
+def merge_usage(tables: StandingTables, conformed: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:
+    """Upsert conformed usage month by month; a bill that moved to another
+    month leaves its old one."""
+    return {"tgt_monthly_usage": tables.merge(
+        "tgt_monthly_usage", conformed, "usage_id",
+        lambda stored, new: merge_into(stored, new, ["usage_id"], ["source_updated_at", "source_created_at"], ctx),
+        month="billing_month")}
+
+
+TARGETS = {CUSTOMER: ("tgt_customer", "customer_id"), ACCOUNT: ("tgt_energy_account", "energy_account_id"),
+           USAGE: ("tgt_monthly_usage", "usage_id")}
+EXCERPTS = {CUSTOMER: ("customer_id",), ACCOUNT: ("energy_account_id", "customer_id"),
+            USAGE: ("usage_id", "energy_account_id", "billing_month")}
+
+
+def current_marks(src: SourceTables, tables: StandingTables) -> DataFrame:
+    """The marks left by the last run over these tables; before any, those of the source."""
+    marks = tables.read(MARKS)
+    return src.watermarks if marks is None else marks
+
+
+def record_errors(tables: StandingTables, tagged: dict[str, DataFrame], steps: dict[str, str], ctx: RunContext) -> None:
+    write_table(union_all([errors_of(rows, ctx, steps[entity], entity, TARGETS[entity][1], EXCERPTS[entity])
+                           for entity, rows in tagged.items()]), f"{tables.root}/etl_record_error", mode="append")
+
+
+def finish(src: SourceTables, tables: StandingTables, tagged: dict[str, DataFrame], merged: dict[str, Snapshot],
+           observed: DataFrame, ctx: RunContext) -> DataFrame:
+    """Reconcile and log a run, then publish its targets and marks together.
+    Returns the counts per entity."""
+    counts = materialize(union_all([
+        entity_counts(entity, rows, tables.rows(merged[TARGETS[entity][0]]), tables.read(TARGETS[entity][0]),
+                      TARGETS[entity][1], ctx) for entity, rows in tagged.items()]), "counts")
+    marks = wm.advance_watermarks(current_marks(src, tables), observed, ctx.run_id, ctx.load_ts)
+    marks = tables.replace(MARKS, marks, "watermark_id")
+    write_table(count_reconciliation(counts, ctx), f"{tables.root}/etl_reconciliation", mode="append")
+    tables.publish(*merged.values(), marks)
+    write_table(run_ledger(counts, ctx, "COMPLETED"), f"{tables.root}/etl_job_run", mode="append")
+    return counts
+
+
 # ------------------------------------------------------------------ initial
 
 @records_failure
-def initial_load(src: SourceTables, out_dir: str, ctx: RunContext,
-                 prior: dict[str, DataFrame] | None = None) -> LoadResult:
-    """Full load of customers, accounts, then usage into the target model.
-
-    ``prior`` holds existing targets (by table name) to merge into; without
-    it the targets start empty. Re-running with the previous run's targets
-    changes no business column.
-    """
-    spark = src.spark
-    prior = prior or {}
-    paths = {name: f"{out_dir}/{name}" for name in
-             ("etl_record_error", "tgt_customer", "tgt_energy_account", "tgt_billing_account", "tgt_premise",
-              "tgt_meter", "tgt_monthly_usage", "etl_reconciliation", "etl_job_run", "etl_watermark")}
-
-    cust = materialize(customers_tagged(src, ctx.as_of))
-    acct = materialize(reject_orphans(accounts_validated(src, ctx.as_of), accepted_ids(cust, "customer_id"),
-                                      "customer_id"))
-    usage = materialize(usage_tagged(src.usage, src.codes, accepted_ids(acct, "energy_account_id")))
-
-    errors = union_all([
-        errors_of(cust, ctx, "customerStep", CUSTOMER, "customer_id", ("customer_id",)),
-        errors_of(acct, ctx, "accountStep", ACCOUNT, "energy_account_id", ("energy_account_id", "customer_id")),
-        errors_of(usage, ctx, "usageStep", USAGE, "usage_id", ("usage_id", "energy_account_id", "billing_month")),
-    ])
-    write_table(errors, paths["etl_record_error"], mode="append")
-
-    written = write_targets(spark, cust, acct, usage, ctx, prior, paths)
-    counts = union_all([
-        entity_counts(CUSTOMER, cust, written["tgt_customer"], "customer_id", ctx),
-        entity_counts(ACCOUNT, acct, written["tgt_energy_account"], "energy_account_id", ctx),
-        entity_counts(USAGE, usage, written["tgt_monthly_usage"], "usage_id", ctx),
-    ])
-    counts = materialize(counts)
-    write_table(count_reconciliation(counts, ctx), paths["etl_reconciliation"])
-    write_table(run_ledger(counts, ctx, "COMPLETED"), paths["etl_job_run"], mode="append")
-
-    observed = union_all([
-        observed_marks(CUSTOMER, cust.where(F.col("accepted")), "record_effective_ts", "customer_id"),
-        observed_marks(ACCOUNT, acct.where(F.col("accepted")), "record_effective_ts", "energy_account_id"),
-        observed_marks(USAGE, usage.where(F.col("accepted")), "updated_at", "usage_id"),
-    ])
-    write_table(wm.advance_watermarks(src.watermarks, observed, ctx.run_id, ctx.load_ts), paths["etl_watermark"])
-
-    recon = _read(spark, paths["etl_reconciliation"])
-    summary = counts.join(recon.select(F.col("entity_name").alias("entity"),
-                                       F.col("status").alias("recon_status")), "entity") \
-        .select("entity", "records_read", "records_rejected", "records_accepted", "target_rows",
-                (F.col("records_accepted") - F.col("target_rows")).alias("variance"), "recon_status")
-    return LoadResult(out_dir, summary, paths, {CUSTOMER: cust, ACCOUNT: acct, USAGE: usage})
-
-
-def write_targets(spark: SparkSession, cust: DataFrame, acct: DataFrame, usage: DataFrame | None,
-                  ctx: RunContext, prior: dict[str, DataFrame], paths: dict[str, str]) -> dict[str, DataFrame]:
-    """Upsert the customer, account-side and usage targets; parents first."""
-    written = {}
-    if cust is not None:
-        customers = targets.conform_customers(cust.where(F.col("accepted")))
-        merged = merge_into(prior.get("tgt_customer"), customers, ["customer_id"], ["source_updated_at"], ctx)
-        write_table(merged, paths["tgt_customer"])
-        written["tgt_customer"] = _read(spark, paths["tgt_customer"])
-    if acct is not None:
-        fan = targets.account_fan_out(acct.where(F.col("accepted")), _load_date(ctx))
-        for name, key in targets.ACCOUNT_TARGET_KEYS.items():
-            keep = ("effective_date",) if "effective_date" in fan[name].columns else ()
-            merged = merge_into(prior.get(f"tgt_{name}"), fan[name], [key], ["source_updated_at"], ctx, keep)
-            write_table(merged, paths[f"tgt_{name}"])
-            written[f"tgt_{name}"] = _read(spark, paths[f"tgt_{name}"])
-    if usage is not None:
-        conformed = targets.conform_usage(usage.where(F.col("accepted")))
-        merged = merge_into(prior.get("tgt_monthly_usage"), conformed, ["usage_id"],
-                            ["source_updated_at", "source_created_at"], ctx)
-        write_table(merged, paths["tgt_monthly_usage"], partition_by=["billing_month"], spread_key="usage_id")
-        written["tgt_monthly_usage"] = _read(spark, paths["tgt_monthly_usage"])
-    return written
-
-
-def _load_date(ctx: RunContext) -> date:
-    return ctx.load_ts.astimezone(timezone.utc).date()
+def initial_load(src: SourceTables, root: str, ctx: RunContext) -> LoadResult:
+    """Full load of customers, accounts, then usage into the tables under ``root``.
+
+    Running it again over the same tables changes no business column."""
+    tables = StandingTables(src.spark, root)
+    tagged = check_source(src, ctx.as_of)
+    record_errors(tables, tagged, {CUSTOMER: "customerStep", ACCOUNT: "accountStep", USAGE: "usageStep"}, ctx)
+    merged = (merge_customers(tables, tagged[CUSTOMER], ctx) | merge_accounts(tables, tagged[ACCOUNT], ctx)
+              | merge_usage(tables, targets.conform_usage(tagged[USAGE].where(F.col("accepted"))), ctx))
+    observed = union_all([observed_marks(entity, rows.where(F.col("accepted")),
+                                         "updated_at" if entity == USAGE else "record_effective_ts", TARGETS[entity][1])
+                          for entity, rows in tagged.items()])
+    counts = finish(src, tables, tagged, merged, observed, ctx)
+    checked = count_reconciliation(counts, ctx).select(F.col("entity_name").alias("entity"),
+                                                       F.col("status").alias("recon_status"))
+    summary = counts.join(checked, "entity").select(
+        "entity", "records_read", "records_rejected", "records_accepted", "target_rows",
+        (F.col("records_accepted") - F.col("target_rows")).alias("variance"), "recon_status")
+    return LoadResult(tables, summary, tagged, counts)
 
 
 # ------------------------------------------------------------------ daily
 
+def changed_customers(src: SourceTables, mark: wm.Mark, as_of) -> DataFrame:
+    """Customers changed after the mark (by composite change time, then id), validated."""
+    return wm.read_incremental(customers_tagged(customers_since(src, mark), as_of), "record_effective_ts",
+                               "customer_id", mark)
+
+
+def changed_accounts(src: SourceTables, mark: wm.Mark, as_of, customer_ids: DataFrame) -> DataFrame:
+    """Accounts changed after the mark, validated; those of no listed customer are rejected."""
+    accounts = wm.read_incremental(accounts_validated(accounts_since(src, mark), as_of), "record_effective_ts",
+                                   "energy_account_id", mark)
+    return reject_orphans(accounts, customer_ids, "customer_id")
+
+
 def daily_changes(src: SourceTables, ctx: RunContext) -> tuple[DataFrame, DataFrame, wm.Mark, wm.Mark]:
-    """Customers and accounts changed after their marks (by composite change
-    time, then id), validated; accounts of no valid customer are rejected."""
+    """What a daily run over new targets reads: changed customers and accounts,
+    and the marks they come after."""
     cust_mark = wm.read_mark(src.watermarks, *MARK_TABLES[CUSTOMER])
     acct_mark = wm.read_mark(src.watermarks, *MARK_TABLES[ACCOUNT])
-    cust = wm.read_incremental(customers_tagged(src, ctx.as_of), "record_effective_ts", "customer_id", cust_mark)
-    accounts = wm.read_incremental(accounts_validated(src, ctx.as_of), "record_effective_ts",
-                                   "energy_account_id", acct_mark)
-    acct = reject_orphans(accounts, valid_customer_ids(src.customers), "customer_id")
-    return cust, acct, cust_mark, acct_mark
+    return (changed_customers(src, cust_mark, ctx.as_of),
+            changed_accounts(src, acct_mark, ctx.as_of, valid_customer_ids(src.customers)), cust_mark, acct_mark)
 
 
 def daily_summary(cust: DataFrame, acct: DataFrame, cust_mark: wm.Mark, acct_mark: wm.Mark) -> DataFrame:
@@ -355,46 +408,38 @@ def daily_summary(cust: DataFrame, acct: DataFrame, cust_mark: wm.Mark, acct_mar
         one(ACCOUNT, acct, "energy_account_id", acct_mark))
 
 
-@records_failure
-def daily_load(src: SourceTables, out_dir: str, ctx: RunContext,
-               prior: dict[str, DataFrame] | None = None) -> LoadResult:
-    """Incremental load of changed customers and accounts; both marks
-    advance (independently) only after the run completed and wrote rows."""
-    spark = src.spark
-    paths = {name: f"{out_dir}/{name}" for name in
-             ("etl_record_error", "tgt_customer", "tgt_energy_account", "tgt_billing_account", "tgt_premise",
-              "tgt_meter", "etl_job_run", "etl_watermark")}
-    cust, acct, cust_mark, acct_mark = daily_changes(src, ctx)
-    cust, acct = materialize(cust), materialize(acct)
-    errors = union_all([
-        errors_of(cust, ctx, "dailyCustomerStep", CUSTOMER, "customer_id", ("customer_id",)),
-        errors_of(acct, ctx, "dailyAccountStep", ACCOUNT, "energy_account_id", ("energy_account_id", "customer_id")),
-    ])
-    write_table(errors, paths["etl_record_error"], mode="append")
-    written = write_targets(spark, cust, acct, None, ctx, prior or {}, paths)
-    summary = materialize(daily_summary(cust, acct, cust_mark, acct_mark))
-    counts = union_all([
-        entity_counts(CUSTOMER, cust, written["tgt_customer"], "customer_id", ctx),
-        entity_counts(ACCOUNT, acct, written["tgt_energy_account"], "energy_account_id", ctx)])
-    write_table(run_ledger(counts, ctx, "COMPLETED"), paths["etl_job_run"], mode="append")
-    observed = summary.select(
-        F.when(F.col("entity") == CUSTOMER, MARK_TABLES[CUSTOMER][0]).otherwise(MARK_TABLES[ACCOUNT][0]).alias("job_type"),
-        F.when(F.col("entity") == CUSTOMER, MARK_TABLES[CUSTOMER][1]).otherwise(MARK_TABLES[ACCOUNT][1]).alias("table_name"),
-        "new_mark_ts", "new_mark_id", "records_written")
-    write_table(wm.advance_watermarks(src.watermarks, observed, ctx.run_id, ctx.load_ts), paths["etl_watermark"])
-    return LoadResult(out_dir, summary, paths)
+def observed_daily(summary: DataFrame) -> DataFrame:
+    """The marks a daily run observed, from its summary."""
+    customers = F.col("entity") == CUSTOMER
+    return summary.select(*[F.when(customers, MARK_TABLES[CUSTOMER][i]).otherwise(MARK_TABLES[ACCOUNT][i]).alias(name)
+                            for i, name in enumerate(("job_type", "table_name"))],
+                          "new_mark_ts", "new_mark_id", "records_written")
 
 
-# ------------------------------------------------------------------ monthly
+@records_failure
+def daily_load(src: SourceTables, root: str, ctx: RunContext) -> LoadResult:
+    """Incremental load of changed customers and accounts into the tables under
+    ``root``; each mark advances only if its entity wrote rows.
+
+    An account's customer must be in the customer target. Where no load has
+    filled that target yet, every valid customer of the source counts."""
+    tables = StandingTables(src.spark, root)
+    marks = current_marks(src, tables)
+    cust_mark, acct_mark = (wm.read_mark(marks, *MARK_TABLES[entity]) for entity in (CUSTOMER, ACCOUNT))
+    cust = materialize(changed_customers(src, cust_mark, ctx.as_of), "customers")
+    merged = merge_customers(tables, cust, ctx)
+    standing = tables.current("tgt_customer") is not None
+    parents = tables.rows(merged["tgt_customer"]).select("customer_id") if standing else valid_customer_ids(src.customers)
+    acct = materialize(changed_accounts(src, acct_mark, ctx.as_of, parents), "accounts")
+    tagged = {CUSTOMER: cust, ACCOUNT: acct}
+    record_errors(tables, tagged, {CUSTOMER: "dailyCustomerStep", ACCOUNT: "dailyAccountStep"}, ctx)
+    merged |= merge_accounts(tables, acct, ctx)
+    summary = materialize(daily_summary(cust, acct, cust_mark, acct_mark), "summary")
+    counts = finish(src, tables, tagged, merged, observed_daily(summary), ctx)
+    return LoadResult(tables, summary, tagged, counts)
 
-def monthly_changes(src: SourceTables, ctx: RunContext) -> tuple[DataFrame, wm.Mark]:
-    """Usage rows after the MONTHLY mark by (updated_at, usage_id), rated,
-    validated, checked against accounts passing account validation, then
-    against the target constraints."""
-    mark = wm.read_mark(src.watermarks, *MARK_TABLES[USAGE])
-    changed = wm.read_incremental(src.usage, "updated_at", "usage_id", mark)
-    return usage_tagged(changed, src.codes, valid_account_ids(src.accounts, src.customers)), mark
 
+# ------------------------------------------------------------------ monthly
 
 def monthly_summary(usage: DataFrame, mark: wm.Mark) -> DataFrame:
     agg = usage.agg(
@@ -410,73 +455,38 @@ def monthly_summary(usage: DataFrame, mark: wm.Mark) -> DataFrame:
         F.when(F.col("m").isNull(), F.lit(mark.id)).otherwise(F.col("m.id")).alias("new_mark_id"))
 
 
-def merge_usage_months(spark: SparkSession, target_path: str | None, out_path: str, changes: DataFrame,
-                       ctx: RunContext) -> DataFrame:
-    """Upsert conformed usage into a month-partitioned target, rewriting only
-    the touched months: the months of the changes plus the stored months of
-    changed keys (a key that moved month leaves its old month). The touched
-    month list is small (calendar months), so it is collected. The merged
-    rows are written to the shared folder before the target write, so the
-    write never reads the partitions it replaces. In the rare case where a
-    touched month ends up empty (all its rows moved), dynamic overwrite
-    could not clear it, so the whole table is rebuilt from the materialised
-    rows instead."""
-    if target_path is None:
-        merged = merge_into(None, changes, ["usage_id"], ["source_updated_at", "source_created_at"], ctx)
-        write_table(merged, out_path, partition_by=["billing_month"], spread_key="usage_id")
-        return spark.read.schema(merged.schema).parquet(out_path)  # a run without new rows leaves no file to tell the schema
-    prior = _read(spark, target_path)
-    change_keys = bounded_broadcast(changes.select("usage_id").distinct())
-    moved_from = prior.select("usage_id", "billing_month").join(change_keys, "usage_id", "left_semi") \
-        .select("billing_month")
-    months = [r[0] for r in changes.select("billing_month").union(moved_from).distinct().collect()]
-    prior_touched = prior.where(F.col("billing_month").isin(months))
-    merged = materialize(merge_into(prior_touched, changes, ["usage_id"],
-                                    ["source_updated_at", "source_created_at"], ctx))
-    kept = {r[0] for r in merged.select("billing_month").distinct().collect()}  # calendar months
-    if set(months) - kept:
-        whole = materialize(prior.where(~F.col("billing_month").isin(months)).unionByName(merged), "usage_all")
-        write_table(whole, target_path, partition_by=["billing_month"], spread_key="usage_id",
-                    replace_all=True)
-    else:
-        write_table(merged, target_path, partition_by=["billing_month"], spread_key="usage_id")
-    return _read(spark, target_path)
-
-
 @records_failure
-def monthly_load(src: SourceTables, out_dir: str, ctx: RunContext, usage_target: str | None = None,
-                 reject_gate_pct: float | None = None) -> LoadResult:
+def monthly_load(src: SourceTables, root: str, ctx: RunContext, reject_gate_pct: float | None = None) -> LoadResult:
     """New and corrected usage after the MONTHLY mark: rate, validate,
     quarantine, upsert by usage id month by month, reconcile, then advance the
     mark, only on success.
 
+    A bill's account must be in the account target, which may hold no other bill
+    of the same account and month. Where no load has filled that target yet,
+    every valid account of the source counts.
+
     With ``reject_gate_pct`` the step fails, after its rejects are
     quarantined and before anything reaches the target, when the share of
     rejected rows read exceeds the gate; the ledger records the failure and
     the mark stays where it was."""
     from gridload.operators.reconcile import reject_rate_gate
-    spark = src.spark
-    paths = {name: f"{out_dir}/{name}" for name in
-             ("etl_record_error", "etl_reconciliation", "etl_job_run", "etl_watermark")}
-    paths["tgt_monthly_usage"] = usage_target or f"{out_dir}/tgt_monthly_usage"
-    usage, mark = monthly_changes(src, ctx)
-    usage = materialize(usage)
-    write_table(errors_of(usage, ctx, "monthlyUsageStep", USAGE, "usage_id",
-                          ("usage_id", "energy_account_id", "billing_month")), paths["etl_record_error"], mode="append")
+    tables = StandingTables(src.spark, root)
+    mark = wm.read_mark(current_marks(src, tables), *MARK_TABLES[USAGE])
+    changed = wm.read_incremental(src.usage, "updated_at", "usage_id", mark)
+    accounts = tables.read("tgt_energy_account")
+    accounts = valid_account_ids(src.accounts, src.customers) if accounts is None else accounts.select("energy_account_id")
+    usage = materialize(usage_tagged(changed, src.codes, accounts, tables.read("tgt_monthly_usage")), "usage")
+    record_errors(tables, {USAGE: usage}, {USAGE: "monthlyUsageStep"}, ctx)
     if reject_gate_pct is not None:
         gate = reject_rate_gate(usage, "monthlyUsageStep", reject_gate_pct).first()  # one row
         if gate.gate_status == "FAIL":
             reason = f"Reject gate: {gate.reject_pct}% of {gate.records_read} rows rejected (limit {reject_gate_pct}%)"
-            failed_run(spark, ctx, paths["etl_job_run"], reason)
+            failed_run(src.spark, ctx, f"{root}/etl_job_run", reason)
             raise StepGateFailed(reason)
-    written = merge_usage_months(spark, usage_target, paths["tgt_monthly_usage"],
-                                 targets.conform_usage(usage.where(F.col("accepted"))), ctx)
-    summary = materialize(monthly_summary(usage, mark))
-    counts = entity_counts(USAGE, usage, written, "usage_id", ctx)
-    write_table(count_reconciliation(counts, ctx), paths["etl_reconciliation"])
-    write_table(run_ledger(counts, ctx, "COMPLETED"), paths["etl_job_run"], mode="append")
+    merged = merge_usage(tables, targets.conform_usage(usage.where(F.col("accepted"))), ctx)
+    summary = materialize(monthly_summary(usage, mark), "summary")
     observed = summary.select(F.lit(MARK_TABLES[USAGE][0]).alias("job_type"),
                               F.lit(MARK_TABLES[USAGE][1]).alias("table_name"), "new_mark_ts", "new_mark_id",
                               F.col("records_accepted").alias("records_written"))
-    write_table(wm.advance_watermarks(src.watermarks, observed, ctx.run_id, ctx.load_ts), paths["etl_watermark"])
-    return LoadResult(out_dir, summary, paths)
+    counts = finish(src, tables, {USAGE: usage}, merged, observed, ctx)
+    return LoadResult(tables, summary, {USAGE: usage}, counts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from gridload.session import apply_job_conf
 from gridload.sources.schemas import SCHEMAS
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``; one that does not exist yet has no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give heavy row-level work at least one partition per core.
 
@@ -44,14 +55,20 @@ def spread(df: DataFrame) -> DataFrame:
 @dataclass
 class SourceTables:
     """Lazily read tables of one source folder; each table is read at most once
-    per instance, and each read is a lazy DataFrame (no data is loaded here)."""
+    per instance, and each read is a lazy DataFrame (no data is loaded here).
+    Rows given in ``given``, by table name, take the place of those in the folder."""
 
     spark: SparkSession
     base_dir: str
-    _cache: dict = field(default_factory=dict, repr=False)
+    given: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         apply_job_conf(self.spark)
+        self._cache = dict(self.given)
+
+    def with_tables(self, **tables: DataFrame) -> SourceTables:
+        """The same source with the rows of some tables replaced."""
+        return SourceTables(self.spark, self.base_dir, self.given | tables)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -104,7 +121,11 @@ class SourceTables:
 
     @property
     def watermarks(self) -> DataFrame:
-        return self.table("etl_watermark")
+        """The high-water marks; a source never loaded from may have no such table."""
+        if "etl_watermark" not in self._cache:
+            self._cache["etl_watermark"] = read_if_present(self.spark, table_path(self.base_dir, "etl_watermark"),
+                                                           SCHEMAS["etl_watermark"])
+        return self._cache["etl_watermark"]
 
     @property
     def deletions(self) -> DataFrame:

@@ -20,7 +20,8 @@ from gridload.operators.validation import validate_customers, validate_usage
 from gridload.plans.exports import customer_export
 from gridload.sources.schemas import CUSTOMER_MASTER, MONTHLY_USAGE
 from gridload.sources.sinks import write_table
-from gridload.streaming.upserts import read_target, upsert_buckets, upsert_partitions
+from gridload.sources.standing import ROWS_PER_BUCKET, StandingTables
+from gridload.streaming.upserts import upsert
 
 ERROR_TS = "2025-01-10T00:00:00Z"
 
@@ -59,7 +60,8 @@ def usage_stream_load(spark: SparkSession, folder: str, codes: DataFrame, out_di
                                    "usage_id", ("usage_id", "energy_account_id", "billing_month"), ERROR_TS),
                         f"{errors}/batch={batch_id}")
             accepted = tagged.where(F.col("accepted")).drop("error_code", "error_message", "accepted")
-            upsert_partitions(spark, target, accepted, "usage_id", ["updated_at", "created_at"], "billing_month")
+            upsert(StandingTables(spark, target), "usage", accepted, "usage_id", ["updated_at", "created_at"],
+                   month="billing_month")
         finally:
             tagged.unpersist()
 
@@ -69,7 +71,7 @@ def usage_stream_load(spark: SparkSession, folder: str, codes: DataFrame, out_di
 
 def customer_stream_load(spark: SparkSession, folder: str, contacts: DataFrame, codes: DataFrame,
                          out_dir: str, as_of: str = "2024-12-31", file_glob: str = "*.parquet",
-                         run_id: int = 5002, buckets: int = 64, max_files_per_trigger: int | None = None,
+                         run_id: int = 5002, rows_per_bucket: int = ROWS_PER_BUCKET, max_files_per_trigger: int | None = None,
                          available_now: bool = True):
     """Export, validate, quarantine and upsert each batch of customer files
     into a target keyed by customer_id, where the later updated_at wins (NULL
@@ -77,7 +79,8 @@ def customer_stream_load(spark: SparkSession, folder: str, contacts: DataFrame,
     target, errors = f"{out_dir}/target", f"{out_dir}/errors"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = validate_customers(customer_export(batch, contacts, codes, as_of)).persist()
+        own = contacts.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+        tagged = validate_customers(customer_export(batch, own, codes, as_of)).persist()
         try:
             rejected = tagged.where(~F.col("accepted"))
             write_table(quarantine(rejected, run_id, "customerStreamJob", "customerStreamStep", "CUSTOMER",
@@ -86,7 +89,7 @@ def customer_stream_load(spark: SparkSession, folder: str, contacts: DataFrame,
                 "customer_id", "full_name_normalized", "customer_status",
                 F.when(F.col("customer_status") == "INACTIVE", 0).otherwise(1).alias("is_active"),
                 "email_address", "phone_number", F.col("updated_at").alias("source_updated_at"))
-            upsert_buckets(spark, target, rows, "customer_id", ["source_updated_at"], buckets)
+            upsert(StandingTables(spark, target, rows_per_bucket), "customer", rows, "customer_id", ["source_updated_at"])
         finally:
             tagged.unpersist()
 
@@ -95,12 +98,12 @@ def customer_stream_load(spark: SparkSession, folder: str, contacts: DataFrame,
 
 
 def usage_stream_result(spark: SparkSession, target: str) -> DataFrame:
-    return read_target(spark, target).select(
+    return StandingTables(spark, target).read("usage").select(
         "usage_id", "energy_account_id", "billing_month", "kwh_usage", "kwh_effective", "calc_total_billed",
         "usage_quality_status")
 
 
 def customer_stream_result(spark: SparkSession, target: str) -> DataFrame:
-    return read_target(spark, target).select(
+    return StandingTables(spark, target).read("customer").select(
         "customer_id", "full_name_normalized", "customer_status", "is_active", "email_address", "phone_number",
         "source_updated_at")

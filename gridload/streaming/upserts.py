@@ -1,82 +1,27 @@
-"""Per-micro-batch upserts into Parquet targets, idempotent per batch.
+"""Per-micro-batch upserts into standing tables, idempotent per batch.
 
 State lives in the target table and the stream checkpoint, not in a state
-store. A target is partitioned either by a natural column (usage by billing
-month, so a batch of new bills touches a few recent months) or by hash
-buckets of its key. Each micro-batch rewrites only the partitions it
-touches, merging with "the greater version wins", which is commutative and
-idempotent: replaying a batch after a failure (foreachBatch is
-at-least-once) or receiving files out of order gives the same final table.
+store. "The greater version wins" is commutative and idempotent: replaying a
+batch after a failure (foreachBatch is at-least-once) or receiving files out of
+order gives the same final table. A batch that fails before it is published
+leaves the table as it was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame
 
-from gridload.functions.joins import bounded_broadcast
 from gridload.operators.current import latest_per_key
-from gridload.sources.sinks import materialize, write_table
+from gridload.sources.standing import StandingTables
 
-BUCKET = "key_bucket"
 
+def upsert(tables: StandingTables, name: str, rows: DataFrame, key: str, order: Sequence[str],
+           month: str | None = None) -> None:
+    """Merge ``rows`` into a table: per key the row greatest by ``order`` wins,
+    stored or new."""
+    def greatest(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return latest_per_key(new if stored is None else stored.unionByName(new), [key], order).select(*new.columns)
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def upsert_partitions(spark: SparkSession, target_path: str, rows: DataFrame, key: str,
-                      order: Sequence[str], partition_col: str) -> None:
-    """Merge ``rows`` into a target partitioned by ``partition_col``: per key
-    the row greatest by ``order`` wins, stored or new.
-
-    Touched partitions are the batch's own plus, for a natural partition
-    column, those already holding one of the batch's keys (a key whose row
-    moves partition leaves its old one); that lookup reads only the key and
-    partition columns of the target. The touched list is bounded by the
-    number of partitions, so it is collected. Merged partitions are written
-    once to the shared folder first, so the write never reads the files it
-    replaces."""
-    prior = _existing(spark, target_path, rows.schema)
-    if prior is None:
-        merged = latest_per_key(rows, [key], order)
-    else:
-        touched_df = rows.select(partition_col)
-        if partition_col != BUCKET:
-            batch_keys = bounded_broadcast(rows.select(key).distinct())
-            holders = prior.select(key, partition_col).join(batch_keys, key, "left_semi")
-            touched_df = touched_df.unionByName(holders.select(partition_col))
-        touched = [r[0] for r in touched_df.distinct().collect()]
-        merged = latest_per_key(prior.where(F.col(partition_col).isin(touched)).unionByName(rows), [key], order)
-        merged = materialize(merged.select(*rows.columns), "stream_merge")
-        kept = {r[0] for r in merged.select(partition_col).distinct().collect()}
-        if set(touched) - kept:
-            # A touched partition lost all its rows: rebuild the whole table.
-            whole = prior.where(~F.col(partition_col).isin(touched)).unionByName(merged)
-            write_table(materialize(whole, "stream_all"), target_path, partition_by=[partition_col],
-                        replace_all=True)
-            return
-    write_table(merged.select(*rows.columns), target_path, partition_by=[partition_col])
-
-
-def upsert_buckets(spark: SparkSession, target_path: str, rows: DataFrame, key: str,
-                   order: Sequence[str], buckets: int) -> None:
-    """``upsert_partitions`` over ``buckets`` hash buckets of the key (a key
-    never changes bucket)."""
-    upsert_partitions(spark, target_path, with_bucket(rows, key, buckets), key, order, BUCKET)
-
-
-def read_target(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).drop(BUCKET)
+    tables.publish(tables.merge(name, rows, key, greatest, month))

@@ -17,6 +17,7 @@ from gridload.operators.rating import usage_export
 from gridload.operators.validation import validate_usage
 from gridload.plans import loads
 from gridload.sources import SourceTables
+from gridload.sources.standing import StandingTables
 from gridload.streaming import loads as streams
 
 LOAD = dt.datetime(2025, 1, 10, tzinfo=dt.timezone.utc)
@@ -39,22 +40,23 @@ def test_every_read_row_is_accepted_or_rejected(spark, first_load):
     summary = {r.entity: r for r in result.summary.collect()}
     assert summary["CUSTOMER"].records_read == src.customers.count()
     assert summary["MONTHLY_USAGE"].records_read == src.usage.count()
-    errors = spark.read.parquet(result.paths["etl_record_error"])
+    errors = result.log("etl_record_error")
     for entity, row in summary.items():
         assert row.records_accepted + row.records_rejected == row.records_read
         assert errors.where(F.col("source_entity") == entity).count() == row.records_rejected
     assert errors.where(F.length("error_message") > 1000).count() == 0
-    ledger = spark.read.parquet(result.paths["etl_job_run"]).first()
+    ledger = result.log("etl_job_run").first()
     assert ledger.records_read == ledger.records_inserted + ledger.records_skipped + ledger.records_rejected
 
 
 def test_rerun_over_own_targets_changes_no_business_column(spark, first_load):
     src, result = first_load
-    prior = {name: spark.read.parquet(result.paths[name]) for name in BUSINESS}
-    again = loads.initial_load(src, tempfile.mkdtemp(prefix="initial-b-"), CTX, prior=prior)
+    held = {name: result.tables.current(name) for name in BUSINESS}
+    again = loads.initial_load(src, result.tables.root, CTX)
+    assert again.log("etl_job_run").count() == 2, "the ledger keeps earlier runs"
     for name, key in BUSINESS.items():
-        before = spark.read.parquet(result.paths[name])
-        after = spark.read.parquet(again.paths[name])
+        before = result.tables.rows(held[name])
+        after = again.tables.read(name)
         cols = sorted(c for c in before.columns if c not in AUDIT)
         assert before.count() == after.count(), name
         assert before.select(cols).exceptAll(after.select(cols)).count() == 0, name
@@ -163,7 +165,7 @@ def test_customer_stream_equals_batch_across_batches(spark, data_dir):
         for f in os.listdir(path):
             if f.endswith(".parquet"):
                 os.link(os.path.join(path, f), os.path.join(inbox, f"{p}-{f}"))
-        _, target = streams.customer_stream_load(spark, inbox, src.contacts, src.codes, out, buckets=4)
+        _, target = streams.customer_stream_load(spark, inbox, src.contacts, src.codes, out, rows_per_bucket=20)
     assert _rows(streams.customer_stream_result(spark, target)) == expected
 
 
@@ -174,14 +176,45 @@ def test_usage_month_left_empty_is_cleared(spark, data_dir):
     from gridload.plans import targets as tg
     conformed = tg.conform_usage(accepted)
     one_month = conformed.select("billing_month").orderBy("billing_month").first()[0]
-    out = tempfile.mkdtemp(prefix="usage-moves-")
-    path = os.path.join(out, "tgt")
+    tables = StandingTables(spark, tempfile.mkdtemp(prefix="usage-moves-"))
     ctx0 = loads.RunContext(4000, "2024-12-31", dt.datetime(2024, 7, 1, tzinfo=tz.utc), "j", "MONTHLY")
-    loads.merge_usage_months(spark, None, path, conformed, ctx0)
+    tables.publish(*loads.merge_usage(tables, conformed, ctx0).values())
+    before = tables.current("tgt_monthly_usage")
     # The same keys arrive again under another month (made-up corrections for the test).
     moved = conformed.where(F.col("billing_month") == one_month).withColumn("billing_month", F.lit("2099-01"))
     ctx1 = loads.RunContext(5003, "2024-12-31", LOAD, "j", "MONTHLY")
-    after = loads.merge_usage_months(spark, path, path, moved, ctx1)
+    tables.publish(*loads.merge_usage(tables, moved, ctx1).values())
+    after = tables.read("tgt_monthly_usage")
     assert after.where(F.col("billing_month") == one_month).count() == 0
     assert after.count() == conformed.select("usage_id").distinct().count()
     assert after.select("usage_id").distinct().count() == after.count()
+    # Every other month stays in the files it was in.
+    now = tables.current("tgt_monthly_usage").parts
+    assert {m: v for m, v in before.parts.items() if m != one_month} == {m: v for m, v in now.items() if m != "2099-01"}
+
+
+def test_failed_and_empty_runs_leave_targets_and_marks(spark, data_dir, monkeypatch):
+    src = SourceTables(spark, os.path.join(data_dir, "sf0.001"))
+    src = src.with_tables(etl_watermark=src.watermarks.limit(0))
+    root = tempfile.mkdtemp(prefix="standing-")
+    tables = loads.initial_load(src, root, CTX).tables
+    names = [*BUSINESS, loads.MARKS]
+    before = {name: tables.current(name) for name in names}
+    daily = loads.RunContext(5002, "2024-12-31", LOAD, "dailyIncrementalJob", "DAILY")
+    monthly = loads.RunContext(5003, "2024-12-31", LOAD, "monthlyUsageJob", "MONTHLY")
+
+    with monkeypatch.context() as broken:
+        def fail(*args):
+            raise RuntimeError("stopped on purpose for the test")
+        broken.setattr(StandingTables, "publish", fail)
+        with pytest.raises(RuntimeError):
+            loads.initial_load(src, root, daily)
+    assert {name: tables.current(name) for name in names} == before
+
+    # Everything accepted was read, so what comes after the marks is rejected, if anything.
+    for load, ctx in ((loads.daily_load, daily), (loads.monthly_load, monthly)):
+        counts = load(src, root, ctx).counts.collect()
+        assert all(r.records_read == r.records_rejected for r in counts)
+    assert {name: tables.current(name) for name in BUSINESS} == {name: before[name] for name in BUSINESS}
+    statuses = [r.status for r in spark.read.parquet(f"{root}/etl_job_run").orderBy("status").collect()]
+    assert statuses == ["COMPLETED"] * 3 + ["FAILED"]
