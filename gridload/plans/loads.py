@@ -14,6 +14,7 @@ and names of parts reach the Spark driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -293,13 +294,15 @@ def merge_customers(tables: StandingTables, tagged: DataFrame, ctx: RunContext)
 def merge_accounts(tables: StandingTables, tagged: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:
     """Fan accepted accounts out into the account, billing, premise and meter targets."""
     fan = targets.account_fan_out(tagged.where(F.col("accepted")), ctx.load_ts.astimezone(timezone.utc).date())
-    merged = {}
-    for name, key in targets.ACCOUNT_TARGET_KEYS.items():
+
+    def merge(name: str) -> Snapshot:
+        key = targets.ACCOUNT_TARGET_KEYS[name]
         keep = ("effective_date",) if "effective_date" in fan[name].columns else ()
-        merged[f"tgt_{name}"] = tables.merge(
-            f"tgt_{name}", fan[name], key,
-            lambda stored, new: merge_into(stored, new, [key], ["source_updated_at"], ctx, keep))
-    return merged
+        return tables.merge(f"tgt_{name}", fan[name], key,
+                            lambda stored, new: merge_into(stored, new, [key], ["source_updated_at"], ctx, keep))
+
+    with ThreadPoolExecutor(len(fan)) as pool:  # the four targets do not depend on each other
+        return {f"tgt_{name}": merged for name, merged in zip(fan, pool.map(merge, fan))}
 
 
 def merge_usage(tables: StandingTables, conformed: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:

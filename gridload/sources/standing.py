@@ -47,6 +47,8 @@ class StandingTables:
     def current(self, name: str) -> Snapshot | None:
         """The last published state of a table, None before the first."""
         log = read_if_present(self.spark, f"{self.root}/published", PUBLISHED)
+        if log is None:
+            return None
         last = log.where(F.col("name") == name).agg(F.max_by(F.struct("*"), "commit").alias("last")).first()["last"]
         return last and Snapshot(name, StructType.fromJson(json.loads(last.schema)), last.part_column, last.buckets,
                                  last.parts)
@@ -121,7 +123,8 @@ class StandingTables:
     def publish(self, *tables: Snapshot) -> None:
         """Make new states of tables current, all at once."""
         path = f"{self.root}/published"
-        commit = (read_if_present(self.spark, path, PUBLISHED).agg(F.max("commit")).first()[0] or 0) + 1
+        log = read_if_present(self.spark, path, PUBLISHED)
+        commit = 1 if log is None else log.agg(F.max("commit")).first()[0] + 1
         rows = [(commit, t.name, t.schema.json(), t.part_column, t.buckets, t.parts) for t in tables]
         self.spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").parquet(path)
 

@@ -25,14 +25,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``; one that does not exist yet has no rows."""
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, None when it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -123,8 +123,9 @@ class SourceTables:
     def watermarks(self) -> DataFrame:
         """The high-water marks; a source never loaded from may have no such table."""
         if "etl_watermark" not in self._cache:
-            self._cache["etl_watermark"] = read_if_present(self.spark, table_path(self.base_dir, "etl_watermark"),
-                                                           SCHEMAS["etl_watermark"])
+            schema = SCHEMAS["etl_watermark"]
+            found = read_if_present(self.spark, table_path(self.base_dir, "etl_watermark"), schema)
+            self._cache["etl_watermark"] = self.spark.createDataFrame([], schema) if found is None else found
         return self._cache["etl_watermark"]
 
     @property
