@@ -4,6 +4,11 @@ Each byte is coded as eight binary decisions. A decision has a Krichevsky-Trofim
 estimate after every context of the last 0 to DEPTH bytes, and context-tree
 weighting mixes them: each context weighs its own estimate against what its longer
 contexts predict, by how well either would have coded the training texts.
+
+No context is left out. Contexts of SPLIT and more bytes are worked out in groups
+that share their last SPLIT bytes; what these groups say of shorter contexts is small
+enough for every task. So each distinct byte run gets its probability in a table,
+from which texts take it: the most common runs from memory, all others by a join.
 """
 
 from __future__ import annotations
@@ -20,9 +25,12 @@ from gridload.llm.words import chunks, in_small_batches, word_hashes
 from gridload.sources.sinks import materialize
 
 DEPTH = 5
-SHARE = 1 << 18  # a context is used if it makes up this part of all bytes, so there are at most as many
-COMMON = 1 << 20  # likewise for the words whose counts every task gets
-END = np.uint64(0x5BF03635F0A31D91)  # stands for the end of a text among word hashes
+SPLIT = 3
+COMMON = 1 << 20  # so many words and so many byte runs at most are held by every task
+TOGETHER = 1 << 16  # byte runs worked out at once, or one group if that has more
+WORD = np.uint64(1 << 63)  # marks the codes of words, so that they differ from those of byte runs
+HELD_OUT = np.uint64(1 << 62)  # marks byte runs outside the training texts while they are counted
+END = np.uint64(0xDBF03635F0A31D91)  # stands for the end of a text among words
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -45,83 +53,124 @@ def byte_runs(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     return runs
 
 
-class ContextTree:
-    """Mixed estimates of every binary decision after every context.
+def _nodes(runs: np.ndarray, depth: int) -> np.ndarray:
+    """The eight decisions of every run's last byte after ``depth`` bytes, first those of all highest bits."""
+    symbol, context = runs & np.uint64(255), runs & np.uint64((1 << 8 * (depth + 1)) - 256)
+    return np.concatenate([context | np.uint64(1 << j) | symbol >> np.uint64(8 - j) for j in range(8)])
+
+
+def _bits(runs: np.ndarray) -> np.ndarray:
+    """How the decisions named by ``_nodes`` went."""
+    return np.concatenate([runs >> np.uint64(7 - j) & np.uint64(1) for j in range(8)]).astype(np.float64)
+
+
+def _weigh(ones: np.ndarray, total: np.ndarray, longer: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Estimate of a one, its weight against longer contexts, and log-probability of all decisions seen.
+
+    ``longer`` is the log-probability that the longer contexts give these decisions.
+    """
+    own = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1) - math.log(math.pi)
+    estimate = (ones + 0.5) / (total + 1)
+    if longer is None:
+        return estimate, np.ones(len(own)), own
+    return estimate, 1 / (1 + np.exp(np.clip(longer - own, -50, 50))), np.logaddexp(own, longer) - math.log(2)
+
+
+def _blend(chance: np.ndarray, seen: np.ndarray, estimate: np.ndarray, weight: np.ndarray, here: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mix a context's estimate with what longer ones say; a context without training bytes says nothing."""
+    mixed = np.where(seen, weight * estimate + (1 - weight) * chance, estimate)
+    return np.where(here, mixed, chance), seen | here
 
-    ``runs`` and ``counts`` hold, for each depth from 0, contexts with the byte that
-    followed (one number each) and how often it did. A rare context may be missing:
-    its parent's estimate then stands.
+
+class LongContexts:
+    """Contexts of SPLIT to DEPTH bytes, from all runs that share their last SPLIT bytes of context.
+
+    ``chance`` is that of a one in each decision, where ``seen``.
     """
 
-    def __init__(self, runs: list[np.ndarray], counts: list[np.ndarray]):
-        self.depths = []
-        below = None
-        for run, count in reversed(list(zip(runs, counts))):
-            symbol, context = run & np.uint64(255), run & ~np.uint64(255)
-            nodes = np.concatenate([context | np.uint64(1 << j) | symbol >> np.uint64(8 - j) for j in range(8)])
-            bits = np.concatenate([symbol >> np.uint64(7 - j) & np.uint64(1) for j in range(8)])
-            nodes, at = np.unique(nodes, return_inverse=True)
-            total = np.bincount(at, np.tile(count, 8), len(nodes))
-            ones = np.bincount(at, np.tile(count, 8) * bits, len(nodes))
-            own = (_log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1) - math.log(math.pi))
-            weight, mixed = np.ones(len(nodes)), own
-            if below is not None:
-                child, child_total, child_mixed, mask = below
-                up = np.searchsorted(nodes, child & mask)
-                covered = np.bincount(up, child_total, len(nodes))
-                # What no longer context covers is coded here either way.
-                longer = np.bincount(up, child_mixed, len(nodes)) + own * (1 - covered / np.maximum(total, 1))
-                weight = np.where(covered > 0, 1 / (1 + np.exp(np.clip(longer - own, -50, 50))), 1.0)
-                mixed = np.logaddexp(own, longer) - math.log(2)
-            depth = len(runs) - 1 - len(self.depths)
-            below = nodes, total, mixed, np.uint64((1 << 8 * depth) - 1 if depth else 255)
-            self.depths.append((depth, nodes, ((ones + 0.5) / (total + 1)).astype(np.float32), weight.astype(np.float32)))
-        contexts = [np.unique(run & ~np.uint64(255)) for run in runs]
-        self.contexts = [Lookup(c, c) for c in contexts]
-        self.known = Lookup(np.concatenate([self._named(run, d) for d, run in enumerate(runs)]),
-                            np.concatenate([self._mixed(run, d) for d, run in enumerate(runs)]).astype(np.float32))
-
-    @staticmethod
-    def _named(runs: np.ndarray, depth: int) -> np.ndarray:
-        """Runs cut to their last ``depth`` bytes of context, with the depth in the highest byte."""
-        return runs & np.uint64((1 << 8 * (depth + 1)) - 1) | np.uint64(depth + 1 << 56)
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
+    def __init__(self, runs: np.ndarray, counts: np.ndarray):
+        self.runs, self.bits, self.counts = runs, _bits(runs), np.tile(counts, 8)
+        self.chance, self.seen = np.full(len(self.bits), 0.5), np.zeros(len(self.bits), dtype=bool)
+        self.below = None  # a place of each decision one byte deeper, and its log-probability
+        for depth in range(DEPTH, SPLIT - 1, -1):
+            _, ones, total, longer, first, at = self._level(depth)
+            estimate, weight, mixed = _weigh(ones, total, longer)
+            self.chance, self.seen = _blend(self.chance, self.seen, estimate[at], weight[at], total[at] > 0)
+            self.below = first, mixed
+
+    def _level(self, depth: int) -> tuple[np.ndarray, ...]:
+        nodes, first, at = np.unique(_nodes(self.runs, depth), return_index=True, return_inverse=True)
+        ones, total = (np.bincount(at, x, len(nodes)) for x in (self.counts * self.bits, self.counts))
+        longer = np.bincount(at[self.below[0]], self.below[1], len(nodes)) if self.below else None
+        return nodes, ones, total, longer, first, at
+
+    def shorter(self) -> tuple[np.ndarray, ...]:
+        """What these runs add to the contexts of SPLIT - 1 bytes: decision, ones, total, log-probability."""
+        return self._level(SPLIT - 1)[:4]
+
+
+class ShortContexts:
+    """Contexts of less than SPLIT bytes, from the sums of what ``LongContexts.shorter`` gives."""
+
+    def __init__(self, nodes: np.ndarray, ones: np.ndarray, total: np.ndarray, longer: np.ndarray):
+        self.levels = []
+        nodes, up = np.unique(nodes.astype(np.uint64), return_inverse=True)
+        for depth in range(SPLIT - 1, -1, -1):
+            ones, total, longer = (np.bincount(up, x, len(nodes)) for x in (ones, total, longer))
+            estimate, weight, longer = _weigh(ones, total, longer)
+            self.levels.append((depth, nodes, estimate, weight, total > 0))
+            nodes, up = np.unique(nodes & np.uint64((1 << 8 * max(depth, 1)) - 1), return_inverse=True)
+
+    def log10(self, found: LongContexts) -> np.ndarray:
         """log10 of the probability of each run's last byte after the bytes before it."""
-        names, left = np.empty(len(runs), dtype=np.uint64), np.arange(len(runs))
-        for depth in range(DEPTH, -1, -1):  # the longest context that the tree holds decides
-            rest = runs[left]
-            held = self.contexts[depth].find(rest & np.uint64((1 << 8 * (depth + 1)) - 256)) >= 0 if depth else np.ones(len(left), bool)
-            names[left[held]] = self._named(rest[held], depth)
-            left = left[~held]
-        at = self.known.find(names)
-        result = np.append(self.known.values, np.float32(0))[at]
-        new = np.flatnonzero(at < 0)  # a byte never seen after this context
-        some, where = np.unique(names[new], return_inverse=True)
-        depths = (some >> np.uint64(56)).astype(np.int64) - 1
-        values = np.zeros(len(some))
-        for depth in np.unique(depths):
-            values[depths == depth] = self._mixed(some[depths == depth] & np.uint64((1 << 56) - 1), depth)
-        result[new] = values[where]
-        return result
-
-    def _mixed(self, runs: np.ndarray, longest: int) -> np.ndarray:
-        """log10 probabilities from the contexts of up to ``longest`` bytes."""
-        result = np.zeros(len(runs))
-        for j in range(8):
-            part = np.uint64(1 << j) | (runs & np.uint64(255)) >> np.uint64(8 - j)
-            one, seen = np.full(len(runs), 0.5), np.zeros(len(runs), dtype=bool)
-            for depth, nodes, estimate, weight in self.depths:
-                if depth > longest or not len(nodes):
-                    continue
-                node = (runs & np.uint64((1 << 8 * (depth + 1)) - 256)) | part
-                at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
-                here = nodes[at] == node
-                mixed = np.where(seen, weight[at] * estimate[at] + (1 - weight[at]) * one, estimate[at])
-                one, seen = np.where(here, mixed, one), seen | here
-            bit = runs >> np.uint64(7 - j) & np.uint64(1)
-            result += np.log10(np.where(bit == 1, one, 1 - one))
-        return result
+        chance, seen = found.chance, found.seen
+        for depth, nodes, estimate, weight, here in self.levels:
+            at = np.searchsorted(nodes, _nodes(found.runs, depth))
+            chance, seen = _blend(chance, seen, estimate[at], weight[at], here[at])
+        return np.log10(np.where(found.bits == 1, chance, 1 - chance)).reshape(8, -1).sum(axis=0)
+
+
+def _groups(batches):
+    """Columns of runs sorted by their last SPLIT bytes of context, cut only where these change."""
+    held, size, enough = [], 0, TOGETHER
+    for batch in batches:
+        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        size += batch.num_rows
+        if size >= enough:
+            columns = [np.concatenate(c) for c in zip(*held)]
+            group = columns[0] >> 8 & (1 << 8 * SPLIT) - 1
+            cut = int(np.append(0, np.flatnonzero(group != group[-1]) + 1)[-1])
+            if cut:
+                yield [c[:cut] for c in columns]
+            held, size = [[c[cut:] for c in columns]], size - cut
+            enough = max(TOGETHER, 2 * size)
+    if size:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
+def score_runs(runs: DataFrame) -> DataFrame:
+    """Add ``score`` to distinct byte runs (code, n): log10 of the last byte's probability after those before it.
+
+    ``n`` is how often a run occurs in training, which may be never. Other columns are dropped, but for ``every``.
+    """
+    group = F.shiftright("code", 8).bitwiseAND((1 << 8 * SPLIT) - 1)
+    runs = runs.select("code", "n", "every").repartition(group).sortWithinPartitions(group)
+
+    def shorter(batches):
+        for code, n, _ in _groups(batches):
+            node, *sums = LongContexts(code.view(np.uint64), n).shorter()
+            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *map(pa.array, sums)], names=["node", "ones", "total", "longer"])
+
+    sums = (runs.mapInArrow(shorter, "node long, ones double, total double, longer double")
+            .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("ones", "total", "longer")]))
+    short = ShortContexts(*_arrays(sums, "node", "ones", "total", "longer"))
+
+    def score(batches):
+        for code, n, every in _groups(batches):
+            scores = short.log10(LongContexts(code.view(np.uint64), n))
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(every), pa.array(scores)], names=["code", "every", "score"])
+
+    return runs.mapInArrow(score, "code long, every long, score double")
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,31 +179,33 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _counts(batches):
-    """How often each word (kind 0) and byte run (kind 1) occurs, merged within a task."""
-    held = ([], [])
-
-    def rows(kind):
-        keys, counts = _merged(held[kind])
-        held[kind].clear()
+    """How often each training word and each byte run occurs in training (n) and at all, merged within a task."""
+    held = []
+
+    def rows():
+        keys, counts = _merged(held)
+        held.clear()
+        outside = (keys & WORD == 0) & (keys & HELD_OUT != 0)
+        codes = np.where(outside, keys ^ HELD_OUT, keys).view(np.int64)
+        trained = np.where(outside, 0, counts)
         for a in range(0, len(keys), 100_000):
-            n = len(keys[a:a + 100_000])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, kind, np.int32)), pa.array(keys[a:a + n].view(np.int64)),
-                                              pa.array(counts[a:a + n])], names=["kind", "code", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[a:a + 100_000]) for x in (codes, trained, counts)], names=["code", "n", "every"])
 
     for batch, offsets, data in chunks(batches):
-        words, _ = word_hashes(offsets, data)
-        for kind, codes in enumerate((words, byte_runs(offsets, data))):
-            held[kind].append(np.unique(codes, return_counts=True))
-        held[0].append((np.array([END]), np.array([batch.num_rows])))
-        for kind in (0, 1):
-            if sum(len(k) for k, _ in held[kind]) > 1_500_000:
-                merged = _merged(held[kind])
-                held[kind][:] = [merged]
-                if len(merged[0]) > 750_000:
-                    yield from rows(kind)
-    for kind in (0, 1):
-        if held[kind]:
-            yield from rows(kind)
+        training = batch.column("_training").to_numpy(zero_copy_only=False)
+        words, first = word_hashes(offsets, data)
+        words = words[np.repeat(training, np.diff(first))] | WORD
+        runs = byte_runs(offsets, data) | np.repeat(np.where(training, np.uint64(0), HELD_OUT), np.diff(offsets))
+        held += [np.unique(codes, return_counts=True) for codes in (words, runs)]
+        if training.any():
+            held.append((np.array([END]), np.array([training.sum()])))
+        if sum(len(k) for k, _ in held) > 2_000_000:
+            merged = _merged(held)
+            held[:] = [merged]
+            if len(merged[0]) > 1_000_000:
+                yield from rows()
+    if held:
+        yield from rows()
 
 
 def _arrays(df: DataFrame, *columns: str) -> list[np.ndarray]:
@@ -162,16 +213,17 @@ def _arrays(df: DataFrame, *columns: str) -> list[np.ndarray]:
     return [table[c].to_numpy() for c in columns]
 
 
-def fit_tree(runs: DataFrame, total: int) -> ContextTree:
-    """The context tree of a DataFrame of byte runs (code, n)."""
-    prefixes = F.array(*[F.struct(F.lit(d).alias("depth"), F.col("code").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("code"))
-                         for d in range(DEPTH + 1)])
-    every = (runs.select(F.explode(prefixes).alias("r"), "n").groupBy("r.depth", "r.code").agg(F.sum("n").alias("n"))
-             .withColumn("context", F.shiftright("code", 8)))
-    used = every.groupBy("depth", "context").agg(F.sum("n").alias("all")).filter(F.col("all") * SHARE >= total).drop("all")
-    depth, code, n = _arrays(every.join(used, ["depth", "context"]), "depth", "code", "n")
-    code = code.astype(np.uint64)
-    return ContextTree([code[depth == d] for d in range(DEPTH + 1)], [n[depth == d] for d in range(DEPTH + 1)])
+def _most_common(runs: DataFrame) -> Lookup:
+    """Scores of the most common byte runs, COMMON at most; about equally common ones are taken together or not at all."""
+    level = F.floor(F.log2("every") * 8)
+    lowest, size = math.inf, 0
+    for row in sorted(runs.groupBy(level.alias("level")).count().collect(), reverse=True):
+        size += row["count"]
+        if size > COMMON:
+            break
+        lowest = row["level"]
+    code, score = _arrays(runs.filter(level >= F.lit(float(lowest))), "code", "score")
+    return Lookup(code.view(np.uint64), score.astype(np.float32))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -183,13 +235,12 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     score 0. Repeated rows are scored each, and count each in training.
     """
     documents = in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text", F.coalesce(training, F.lit(False)).alias("_training"))
-    counts = materialize(documents.filter("_training").select("text").mapInArrow(_counts, "kind int, code long, n long")
-                         .groupBy("kind", "code").agg(F.sum("n").alias("n")), "corpus-counts")
-    totals = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
-    tokens, distinct = (totals[0]["n"], totals[0]["distinct"]) if 0 in totals else (0, 0)
-    run_total = totals[1]["n"] if 1 in totals else 0
-    words, runs = counts.filter("kind = 0").select("code", "n"), counts.filter("kind = 1").select("code", "n")
-    tree = fit_tree(runs, run_total)
+    counts = materialize(documents.select("text", "_training").mapInArrow(_counts, "code long, n long, every long")
+                         .groupBy("code").agg(F.sum("n").alias("n"), F.sum("every").alias("every")), "corpus-counts")
+    words = counts.filter("code < 0").select("code", "n")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    runs = materialize(score_runs(counts.filter("code >= 0")), "run-scores")
+    common_runs = _most_common(runs)
     # At most COMMON words can each make up one in COMMON of all, so every task may hold these.
     code, n = _arrays(words.filter(F.col("n") * COMMON >= tokens), "code", "n")
     common_words = Lookup(code.view(np.uint64), n)
@@ -197,29 +248,37 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
 
     def score(batches):
         for batch, offsets, data in chunks(batches):
-            sums = np.append(0.0, np.cumsum(tree.log10(byte_runs(offsets, data)), dtype=np.float64))
+            codes = byte_runs(offsets, data)
+            at = common_runs.find(codes)
+            rare = np.flatnonzero(at < 0)
+            sums = np.append(0.0, np.cumsum(np.append(common_runs.values, np.float32(0))[at], dtype=np.float64))
             hashes, first = word_hashes(offsets, data)
+            hashes |= WORD
             at = common_words.find(hashes)
             unseen = np.flatnonzero(at < 0)
             seen = np.append(common_words.values, 0)[at]
             known = np.append(0, np.cumsum(seen > 0))
             logs = np.append(0.0, np.cumsum(np.log10(seen + 1.0)))
-            per_row = np.searchsorted(unseen, first)
             n_tokens = np.diff(first) + 1
+            lists = [pa.ListArray.from_arrays(np.searchsorted(places, starts).astype(np.int32), pa.array(x[places].view(np.int64)))
+                     for places, starts, x in ((unseen, first, hashes), (rare, offsets, codes))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_tokens.astype(np.int64)), pa.array(np.diff(known[first]).astype(np.int64)),
-                 pa.array(np.diff(logs[first]) - n_tokens * base), pa.array(np.diff(sums[offsets])),
-                 pa.ListArray.from_arrays(per_row.astype(np.int32), pa.array(hashes[unseen].view(np.int64)))],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                 pa.array(np.diff(logs[first]) - n_tokens * base), pa.array(np.diff(sums[offsets])), *lists],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare_words", "rare_runs"])
 
     rows = materialize(documents.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare_words array<long>, rare_runs array<long>")
         .withColumn("_row", F.monotonically_increasing_id()), "scored-texts")
-    # Rare words are looked up by a join; they are spread over many keys by nature.
-    rest = (rows.select("_row", F.explode("rare").alias("code")).join(words, "code")
-            .groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("_logs")))
-    ends = words.filter(F.col("code") == int(END)).agg(F.max("n")).first()[0] or 0
-    return (rows.drop("rare").join(rest, "_row", "left")
+    # Rare words and runs are looked up by a join; they are spread over many keys by nature.
+    values = words.select("code", F.log10(F.col("n") + 1.0).alias("value")).union(runs.select("code", "score"))
+    word = F.col("code") < 0
+    rest = (rows.select("_row", F.explode(F.concat("rare_words", "rare_runs")).alias("code")).join(values, "code")
+            .groupBy("_row").agg(F.count_if(word).alias("_known"), F.sum(F.when(word, F.col("value"))).alias("_logs"),
+                                 F.sum(F.when(~word, F.col("value"))).alias("_score")))
+    ends = words.filter(F.col("code") == int(END.view(np.int64))).agg(F.max("n")).first()[0] or 0
+    return (rows.drop("rare_words", "rare_runs").join(rest, "_row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
                     F.lit(tokens).cast("bigint").alias("train_tokens"),
-                    (F.col("base_score") + F.coalesce("_logs", F.lit(0.0)) + math.log10(ends + 1)).alias("base_score"), "score"))
+                    (F.col("base_score") + F.coalesce("_logs", F.lit(0.0)) + math.log10(ends + 1)).alias("base_score"),
+                    (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score")))
