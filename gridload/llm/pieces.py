@@ -285,22 +285,19 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
 
 
-def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """doc_id, ids, score, next_score (of the second-best segmentation) and the text decoded from the ids.
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1) -> DataFrame:
+    """doc_id, segmentations as ``encode_texts`` gives them, the text decoded from the best one, and its ids.
 
-    Both steps run in one pass, so the pieces are not sent to and fro. A null text
-    gives nulls; next_score is null if there is one segmentation only.
+    Both steps run in one pass, so the pieces are not sent to and fro. A null text gives nulls.
     """
-    encode, spell = _encoder(vocabulary, 2), _speller(vocabulary)
+    encode, spell = _encoder(vocabulary, n_best), _speller(vocabulary)
 
     def both(batches):
         for batch in encode(batches):
             found = batch.column("segmentations")
-            count, first = found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), found.offsets.to_numpy()[:-1]
-            best, second = (pa.array(first + k, mask=count <= k) for k in (0, 1))
-            ids, scores = found.values.field("ids").take(best), found.values.field("score")
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, scores.take(best), scores.take(second), spell(ids)],
-                                             names=["doc_id", "ids", "score", "next_score", "text"])
+            best = pa.array(found.offsets.to_numpy()[:-1], mask=found.is_null().to_numpy(zero_copy_only=False))
+            yield batch.append_column("text", spell(found.values.field("ids").take(best)))
 
-    return in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        both, "doc_id long, ids array<int>, score double, next_score double, text string")
+    return (in_small_batches(documents).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        both, "doc_id long, segmentations array<struct<score double, ids array<int>>>, text string")
+        .withColumn("ids", F.get("segmentations", F.lit(0))["ids"]))
