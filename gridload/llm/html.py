@@ -105,11 +105,26 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str,
     return max(scores, key=lambda p: (scores[p], len(p), p), default=None)
 
 
+def widened(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost container around ``path`` that can be reached without taking in text that is mostly links.
+
+    So headings and sibling parts beside the largest part stay. An article or main element is whole already.
+    """
+    if any(step.split(".")[0] in ("article", "main") for step in path):
+        return path
+    for depth in range(len(path) - 1, -1, -1):
+        added = [(len(text), linked) for own, text, linked in blocks if own[:depth] == path[:depth] and own[:depth + 1] != path[:depth + 1]]
+        if 2 * sum(linked for _, linked in added) > sum(size for size, _ in added):
+            return path[:depth + 1]
+    return ()
+
+
 def main_text(blocks: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> str:
-    """The blocks under ``path``, or under the page's own best container if it has no such path."""
+    """The blocks in and around ``path``, or the page's own best container if it has no such path."""
     for chosen in (path, best_container(blocks)):
-        if chosen is not None and (found := [text for own, text, _ in blocks if own[:len(chosen)] == chosen]):
-            return "\n".join(found)
+        if chosen is not None and any(own[:len(chosen)] == chosen for own, _, _ in blocks):
+            chosen = widened(blocks, chosen)
+            return "\n".join(text for own, text, _ in blocks if own[:len(chosen)] == chosen)
     return ""
 
 
