@@ -52,3 +52,17 @@ def full_address(line1, line2, city, state, zip_code) -> Column:
     line2_part = F.when(col_(line2).isNotNull(), F.concat(F.lit(", "), col_(line2))).otherwise(F.lit(""))
     return F.trim(F.concat(col_(line1), line2_part, F.lit(", "), col_(city), F.lit(", "),
                            col_(state), F.lit(" "), col_(zip_code)))
+
+
+def title_case(c: str | Column) -> Column:
+    """A name in title case, without outer white space; NULL when blank.
+
+    Letters are upper-case at the start, after white space or a hyphen, and after an
+    apostrophe behind a word's first letter (O'Neil, but Mary's). Inner white space
+    and other characters stay."""
+    start, raised = r"(?:^|[\s\-])", "\u0001"
+    name = F.lower(F.regexp_replace(col_(c), r"^\s+|\s+$", ""))
+    marked = F.regexp_replace(name, rf"(?<={start})(?=\p{{L}})|(?<={start}\p{{L}}['\u2019])(?=\p{{L}})", raised)
+    parts = F.transform(F.split(marked, raised), lambda part, i: F.when(i == 0, part).otherwise(
+        F.concat(F.upper(F.substring(part, 1, 1)), part.substr(F.lit(2), F.length(part)))))
+    return F.nullif(F.array_join(parts, ""), F.lit(""))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridload.functions.text import title_case
 from gridload.operators import codes, current
 from gridload.operators.constraints import foreign_key_flag
 from gridload.operators.validation import validate_accounts, validate_customers
@@ -128,3 +129,12 @@ def apply_soft_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return one("CUSTOMER", src.customers, "customer_id", F.when(status == "INACTIVE", 0).otherwise(1)).unionByName(
         one("ENERGY_ACCOUNT", src.accounts, "energy_account_id", F.when(status == "ACTIVE", 1).otherwise(0)))
+
+
+def standardize_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Names of all customers and cities of all premises in title case."""
+    src = SourceTables(spark, sf_dir)
+    names = codes.standardize_names(src.customers.select("customer_id", "first_name", "last_name")).select(
+        F.lit("CUSTOMER").alias("entity"), F.col("customer_id").alias("record_id"), "first_name", "last_name", "full_name")
+    cities = src.premises.select(F.lit("PREMISE").alias("entity"), F.col("premise_id").alias("record_id"), title_case("city").alias("city"))
+    return names.unionByName(cities, allowMissingColumns=True)

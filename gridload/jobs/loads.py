@@ -6,6 +6,7 @@ folder (``spark.checkpoint.dir``) and returns a DataFrame over what it wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,16 +68,13 @@ def monthly_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reconcile_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per month, count and seven sums of accepted usage against the usage
-    target an initial load writes, with per-measure tolerances."""
-    from gridload.operators.reconcile import reconcile_measures as measures
-    src = SourceTables(spark, sf_dir)
-    result = run_initial(spark, sf_dir)
-    target = result.tables.read("tgt_monthly_usage")
-    source = validated_usage(src).where(F.col("accepted"))
-    code = F.col("error_code")
-    late = result.tagged[loads.USAGE].where((code == loads.FK_CODE) | code.startswith("TGT_")).select("billing_month")
-    return measures(source, target, late)
+    """Per month, count and seven sums of accepted usage against the usage target an
+    initial load writes, with per-measure tolerances. A load with a measure that
+    fails publishes nothing; its measures are returned all the same."""
+    try:
+        return loads.initial_load(SourceTables(spark, sf_dir), new_run_dir(spark, "measured-load"), INITIAL, measured=True).measures
+    except loads.MeasuresFailed as failed:
+        return failed.measures
 
 
 def usage_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,6 +129,30 @@ def reprocess_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.when(outcome == "REJECTED", F.col("code")).alias("error_code"))
 
 
+STEP_REPORT = ("run_id long, job_type string, entity string, records_read long, records_rejected long, "
+               "reject_pct decimal(10,6), step_status string, run_status string, target_rows long")
+
+
+def run_with_limits(early: SourceTables, late: SourceTables, root: str, first_limit_pct: float, limit_pct: float) -> DataFrame:
+    """An initial load with a limit on rejected rows, then the same load again, a daily
+    and a monthly one with another limit, over the same tables. One row per run and
+    entity: rows read and rejected, how the step and the run ended, and the target's size."""
+    report = []
+    for load, src, job, limit in ((loads.initial_load, early, INITIAL, first_limit_pct), (loads.initial_load, early, INITIAL, limit_pct),
+                                  (loads.daily_load, late, DAILY, limit_pct), (loads.monthly_load, late, MONTHLY, limit_pct)):
+        ctx = replace(job, run_id=loads.next_run_id(late, root))
+        try:
+            steps, status = load(src, root, ctx, reject_limit_pct=limit).steps, "COMPLETED"
+        except loads.StepGateFailed as failed:
+            steps, status = failed.steps, "FAILED"
+        tables = StandingTables(late.spark, root)
+        for step in steps:
+            target = tables.read(loads.TARGETS[step.entity][0])
+            report.append((ctx.run_id, ctx.job_type, step.entity, step.read, step.rejected, step.reject_pct, step.status, status,
+                           0 if target is None else target.count()))
+    return late.spark.createDataFrame(report, STEP_REPORT)
+
+
 def run_in_turn(early: SourceTables, late: SourceTables) -> DataFrame:
     """An initial load of an earlier state of the source, then a daily and a
     monthly load of a later one, over the same tables and marks. One row per run

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.operators import maintenance
-from gridload.sources import SourceTables
+from gridload.session import new_run_dir
+from gridload.sources import SourceTables, write_table
 
 WORKLIST_MONTHS = ("2024-11", "2024-12", "2025-01")
+ROLLOUT_DATE = "2025-01-10"
 COHORT_MONTH = "2024-11"
 # Rate plans offered per rate class; a class with several plans is split by hash.
 PLANS_BY_CLASS = {
@@ -35,6 +37,17 @@ def meter_pair_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     return maintenance.replace_meters(audit, src.meters, src.premises)
 
 
+def smart_meter_rollout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Smart meters in place of the analog ones of all open premises. Writes the whole
+    meter table anew and returns the meters retired and added."""
+    src = SourceTables(spark, sf_dir)
+    swapped = maintenance.swap_meters(src.meters, maintenance.analog_premises(src.meters, src.premises), ROLLOUT_DATE,
+                                      "MTR-D1R-", "M-D1R-", digits=(5, 6))
+    write_table(swapped.drop("action"), f"{new_run_dir(spark, 'meter-rollout')}/meter")
+    return swapped.where(F.col("action").isNotNull()).select(
+        "action", "meter_id", "premise_id", "meter_number", "meter_type", "install_date", "removal_date", "is_active")
+
+
 def billing_worklist(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Billable combinations per month still to be billed."""
     src = SourceTables(spark, sf_dir)

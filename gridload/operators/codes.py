@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridload.functions.text import full_match
+from gridload.functions.text import full_match, title_case
 
 # Raw account status codes (after trimming and upper-casing) and the canonical
 # status each maps to.
@@ -84,13 +84,8 @@ def yn_flag(c: str) -> F.Column:
     return F.when(v == "Y", 1).otherwise(0)
 
 
-def standardize_names(df: DataFrame, first: str = "first_name", last: str = "last_name",
-                      city: str | None = None) -> DataFrame:
-    """Title-cased first and last name (and city), trimmed, plus a
-    ``display_name`` of the form 'Last, First'. NULL parts stay NULL."""
-    def title(c: str) -> F.Column:
-        return F.initcap(F.lower(F.trim(F.col(c))))
-    out = df.withColumn(f"{first}_std", title(first)).withColumn(f"{last}_std", title(last))
-    if city:
-        out = out.withColumn(f"{city}_std", title(city))
-    return out.withColumn("display_name", F.concat(F.col(f"{last}_std"), F.lit(", "), F.col(f"{first}_std")))
+def standardize_names(df: DataFrame, first: str = "first_name", last: str = "last_name") -> DataFrame:
+    """First and last name in title case, and ``full_name`` of the form 'Last, First'
+    (NULL when either is missing)."""
+    named = df.withColumns({first: title_case(first), last: title_case(last)})
+    return named.withColumn("full_name", F.concat(F.col(last), F.lit(", "), F.col(first)))

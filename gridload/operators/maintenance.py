@@ -3,6 +3,8 @@ hash samples, monthly cohort audits and arrival profiles."""
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -176,22 +178,40 @@ def hash_lowest(df: DataFrame, key: str, salt: str, n: int, hex_digits: int = 15
     return df.select(key, h.alias("h")).orderBy("h", key).limit(n)
 
 
+def analog_premises(meters: DataFrame, premises: DataFrame) -> DataFrame:
+    """Open premises with an active meter that is analog or of unknown type."""
+    old = _active(meters).where(F.coalesce(F.col("meter_type") == "ANALOG", F.lit(True))).select("premise_id")
+    return premises.where(F.col("end_date").isNull()).join(old, "premise_id", "left_semi").select("premise_id").distinct()
+
+
+def last_number(ids: DataFrame, key: str, prefix: str) -> int:
+    """The greatest number in stored ids made of ``prefix`` and digits, 0 without any."""
+    digits = F.regexp_extract(key, f"^{re.escape(prefix)}([0-9]+)$", 1)
+    return int(ids.agg(F.max(digits.try_cast("decimal(38,0)"))).first()[0] or 0)
+
+
 def swap_meters(meters: DataFrame, premise_ids: DataFrame, as_of: str, id_prefix: str = "MTR-S-",
-                number_prefix: str = "M-S-", meter_type: str = "AMI") -> DataFrame:
-    """Meter swaps for the given premises: every active meter of those
-    premises is retired (inactive, removed on ``as_of``) in one conditional
-    update, and each premise gets one new numbered active meter installed on
-    ``as_of``. Returns the whole meter table after the swap."""
-    targets = premise_ids.select("premise_id").distinct().withColumn("_swap", F.lit(True))
-    flagged = meters.join(targets, "premise_id", "left")
-    swapping = F.col("_swap").isNotNull() & (F.col("is_active") == _true())
+                number_prefix: str = "M-S-", meter_type: str = "AMI", digits: tuple[int, int] = (6, 8)) -> DataFrame:
+    """Meter swaps for the given premises: every active meter of those premises is
+    retired (inactive, removed on ``as_of``) in one conditional update, and each
+    premise gets one new active meter installed on ``as_of``.
+
+    New meters are numbered by premise id, on from the greatest number stored under
+    ``id_prefix``, so swaps in a row never repeat an id; ``digits`` holds the least
+    widths of numbers in meter ids and meter numbers. Returns the whole meter table
+    after the swap, with ``action``: RETIRED, ADDED or NULL."""
+    targets = premise_ids.select("premise_id").distinct()
+    flagged = meters.join(targets.withColumn("_swap", F.lit(True)), "premise_id", "left")
+    swapping = F.coalesce(F.col("_swap") & F.col("is_active"), F.lit(False))
     day = F.lit(as_of).cast("date")
-    retired = update_where(flagged, swapping, {"is_active": F.lit(False), "removal_date": day}).drop("_swap")
-    numbered = sequence_number(targets.drop("_swap"), ["premise_id"])
+    retired = update_where(flagged.withColumn("action", F.when(swapping, "RETIRED")), F.col("action") == "RETIRED",
+                           {"is_active": F.lit(False), "removal_date": day})
+    number = F.col("seq") + F.lit(last_number(meters, "meter_id", id_prefix)).cast("decimal(38,0)")
+    numbered = sequence_number(targets, ["premise_id"]).withColumn("seq", number.cast("string"))
     added = numbered.select(
-        F.concat(F.lit(id_prefix), padded("seq", 6)).alias("meter_id"),
+        F.concat(F.lit(id_prefix), padded("seq", digits[0])).alias("meter_id"),
         "premise_id",
-        F.concat(F.lit(number_prefix), padded("seq", 8)).alias("meter_number"),
+        F.concat(F.lit(number_prefix), padded("seq", digits[1])).alias("meter_number"),
         F.lit(meter_type).alias("meter_type"), day.alias("install_date"),
-        F.lit(None).cast("date").alias("removal_date"), F.lit(True).alias("is_active"))
-    return retired.select(*meters.columns).unionByName(added, allowMissingColumns=True)
+        F.lit(None).cast("date").alias("removal_date"), F.lit(True).alias("is_active"), F.lit("ADDED").alias("action"))
+    return retired.select(*meters.columns, "action").unionByName(added, allowMissingColumns=True)

@@ -23,7 +23,7 @@ AUDIT_COLUMNS = ("etl_run_id", "etl_load_ts", "created_at", "updated_at")
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str],
            run_id: int, load_ts: datetime, audit: Sequence[str] = AUDIT_COLUMNS,
-           keep_prior: Sequence[str] = (), insert_only: bool = False) -> DataFrame:
+           keep_prior: Sequence[str] = (), insert_only: bool = False, action: str | None = None) -> DataFrame:
     """Merge ``changes`` (business columns only) into ``target``.
 
     Matched keys take every business column from the latest change by
@@ -34,7 +34,8 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
     be absent (pass fewer names). Columns in ``keep_prior`` (such as an
     effective date set on insert only) keep the target's value when the key
     already exists. With ``insert_only`` existing keys keep their stored row
-    and only new keys are added.
+    and only new keys are added. ``action`` names a further column that tells
+    INSERT and UPDATE from rows left as they were (NULL).
 
     The target is joined once, on the key. A run over a large table passes
     only the parts that its changes touch (see ``sources.standing``).
@@ -64,6 +65,8 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
         cols.append(F.coalesce(F.col(f"_old_{created_col}"), load).alias(created_col))
     if updated_col:
         cols.append(F.when(changed, load).otherwise(F.col(f"_old_{updated_col}")).alias(updated_col))
+    if action:
+        cols.append(F.when(changed, F.when(F.col("_stored"), "UPDATE").otherwise("INSERT")).alias(action))
     return joined.select(*cols)
 
 

@@ -10,13 +10,19 @@ reconciliation and ledger rows are appended, keyed by run. The merged targets an
 the high-water marks become current together, in the last step, so a failed run
 leaves both as they were and a rerun replays the same merges. Only marks, counts
 and names of parts reach the Spark driver.
+
+Every run needs an id of its own (``next_run_id``); one that the ledger holds already
+is refused. What a run wrote is counted while it is written, so no target is read to
+reconcile it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +31,17 @@ from gridload.operators import watermark as wm
 from gridload.operators.constraints import conform_usage_for_target, foreign_key_flag, usage_constraint_tags
 from gridload.operators.merge import upsert
 from gridload.operators.quarantine import quarantine
+from gridload.operators.reconcile import reconcile_measures, reject_rate_gate
 from gridload.operators.quality import union_all
 from gridload.operators.rating import usage_export
-from gridload.operators.rows import side_by_side
 from gridload.operators.validation import validate_accounts, validate_customers, validate_usage
 from gridload.functions.text import full_name
 from gridload.plans import exports, targets
 from gridload.plans.changes import accounts_since, customers_since
 from gridload.sources import SourceTables, write_table
 from gridload.sources.sinks import materialize
-from gridload.sources.standing import Snapshot, StandingTables
+from gridload.sources.standing import ACTION, Snapshot, StandingTables
+from gridload.sources.tables import read_if_present
 
 CUSTOMER, ACCOUNT, USAGE = "CUSTOMER", "ENERGY_ACCOUNT", "MONTHLY_USAGE"
 MARK_TABLES = {CUSTOMER: ("DAILY", "CUSTOMER.CUSTOMER"), ACCOUNT: ("DAILY", "CUSTOMER.ENERGY_ACCOUNT"),
@@ -52,6 +59,18 @@ class RunContext:
     job_type: str
 
 
+@dataclass
+class Step:
+    """What one entity's step of a run read and wrote; nothing is known of a step that a stopped run didn't reach."""
+    entity: str
+    read: int | None = None
+    rejected: int | None = None
+    reject_pct: Decimal | None = None
+    status: str = "COMPLETED"
+    inserted: int = 0
+    updated: int = 0
+
+
 @dataclass
 class LoadResult:
     """A run's summary, its checked rows by entity, and the tables it merged into."""
@@ -59,6 +78,8 @@ class LoadResult:
     summary: DataFrame
     tagged: dict[str, DataFrame]
     counts: DataFrame
+    steps: list[Step] = field(default_factory=list)
+    measures: DataFrame | None = None
 
     def log(self, name: str) -> DataFrame:
         """Error, reconciliation or ledger rows of all runs so far."""
@@ -127,25 +148,37 @@ def valid_account_ids(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 def usage_tagged(usage: DataFrame, codes: DataFrame, account_ids: DataFrame,
                  stored: DataFrame | None = None) -> DataFrame:
     """Rate, validate and foreign-key check usage, then check it against the
-    rows ``stored`` in the target, if any, and the target constraints. The checked rows are written once before the constraint
+    bills ``stored`` in the target (usage_id, account and month), if any, and the
+    target constraints. The checked rows are written once before the constraint
     step, whose uniqueness rule reads them twice (aggregate and join back),
     so the exact-decimal rating runs a single time."""
     rated = validate_usage(usage_export(usage, codes, keep=("total_billed",)))
     checked = reject_orphans(rated, account_ids, "energy_account_id")
     if stored is not None:
-        checked = reject_taken_months(checked, stored)
+        near = stored.join(usage.select("energy_account_id", "billing_month").distinct(), ["energy_account_id", "billing_month"], "left_semi")
+        checked = reject_taken_months(checked, near)
     checked = materialize(checked, "usage_checked")
     return reject_constraint_breaks(checked)
 
 
+def checked_customers(src: SourceTables, as_of) -> DataFrame:
+    return materialize(customers_tagged(src, as_of), "customers")
+
+
+def checked_accounts(src: SourceTables, as_of, customers: DataFrame) -> DataFrame:
+    return materialize(reject_orphans(accounts_validated(src, as_of), accepted_ids(customers, "customer_id"), "customer_id"), "accounts")
+
+
+def checked_usage(src: SourceTables, accounts: DataFrame) -> DataFrame:
+    return materialize(usage_tagged(src.usage, src.codes, accepted_ids(accounts, "energy_account_id")), "usage")
+
+
 def check_source(src: SourceTables, as_of) -> dict[str, DataFrame]:
     """Every exported customer, account and usage row, accepted or with its
     error code; children of rejected parents are rejected too."""
-    cust = materialize(customers_tagged(src, as_of), "customers")
-    acct = materialize(reject_orphans(accounts_validated(src, as_of), accepted_ids(cust, "customer_id"), "customer_id"),
-                       "accounts")
-    usage = materialize(usage_tagged(src.usage, src.codes, accepted_ids(acct, "energy_account_id")), "usage")
-    return {CUSTOMER: cust, ACCOUNT: acct, USAGE: usage}
+    cust = checked_customers(src, as_of)
+    acct = checked_accounts(src, as_of, cust)
+    return {CUSTOMER: cust, ACCOUNT: acct, USAGE: checked_usage(src, acct)}
 
 
 def reject_taken_months(tagged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -177,25 +210,19 @@ def empty_target(business: DataFrame) -> DataFrame:
 
 
 def merge_into(prior: DataFrame | None, changes: DataFrame, keys: list[str], order: list[str],
-               ctx: RunContext, keep_prior: tuple[str, ...] = ()) -> DataFrame:
+               ctx: RunContext, keep_prior: tuple[str, ...] = (), action: str | None = None) -> DataFrame:
     base = prior if prior is not None else empty_target(changes)
-    return upsert(base, changes, keys, order, ctx.run_id, ctx.load_ts, keep_prior=keep_prior)
-
-
-def entity_counts(entity: str, tagged: DataFrame, written: DataFrame, before: DataFrame | None, key: str,
-                  ctx: RunContext) -> DataFrame:
-    """One row: records read and rejected, and the distinct keys this run wrote,
-    split into those new to the target and those it held ``before``."""
-    read = tagged.agg(F.count(F.lit(1)).alias("records_read"),
-                      F.count_if(~F.col("accepted")).alias("records_rejected"))
-    keys = written.where(F.col("etl_run_id") == ctx.run_id).select(key)
-    held = F.lit(False) if before is None else F.col("_held")
-    keys = keys if before is None else foreign_key_flag(keys, before, key, key, "_held")
-    wrote = keys.agg(F.count_distinct(key).alias("target_rows"), F.count_distinct(F.when(held, F.col(key))).alias("keys_updated"))
-    accepted = F.col("records_read") - F.col("records_rejected")
-    return side_by_side(read, wrote).select(
-        F.lit(entity).alias("entity"), "records_read", "records_rejected", accepted.alias("records_accepted"),
-        "target_rows", (F.col("target_rows") - F.col("keys_updated")).alias("keys_inserted"), "keys_updated")
+    return upsert(base, changes, keys, order, ctx.run_id, ctx.load_ts, keep_prior=keep_prior, action=action)
+
+
+COUNTS = ("entity string, records_read long, records_rejected long, records_accepted long, target_rows long, "
+          "keys_inserted long, keys_updated long")
+
+
+def step_counts(spark: SparkSession, steps: list[Step]) -> DataFrame:
+    """One row per step: records read and rejected, and the keys written, new or known before."""
+    return spark.createDataFrame([(s.entity, s.read, s.rejected, s.read - s.rejected, s.inserted + s.updated, s.inserted, s.updated)
+                                  for s in steps], COUNTS)
 
 
 def count_reconciliation(counts: DataFrame, ctx: RunContext, tolerance_pct: float = 0.0) -> DataFrame:
@@ -248,8 +275,39 @@ def observed_marks(entity: str, written: DataFrame, ts_col: str, id_col: str) ->
                        F.col("rows").alias("records_written"))
 
 
-class StepGateFailed(RuntimeError):
-    """A step's rejects exceeded its gate; nothing was written to its target."""
+class RunStopped(RuntimeError):
+    """A run failed one of its own checks. Its ledger row is written, and its marks have not moved."""
+
+
+class StepGateFailed(RunStopped):
+    """A step's rejects exceeded its limit; nothing was written to its target."""
+
+    def __init__(self, reason: str, steps: list[Step]):
+        super().__init__(reason)
+        self.steps = steps
+
+
+class MeasuresFailed(RunStopped):
+    """The usage about to be published doesn't add up to what was accepted; nothing was published."""
+
+    def __init__(self, reason: str, measures: DataFrame):
+        super().__init__(reason)
+        self.measures = measures
+
+
+class UsedRunId(ValueError):
+    """The ledger already holds this run id."""
+
+
+def ledger_ids(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_if_present(spark, f"{root}/etl_job_run", "run_id long")
+
+
+def next_run_id(src: SourceTables, root: str) -> int:
+    """One above every run id in the source's ledger and in that of the tables under ``root``."""
+    own = ledger_ids(src.spark, root)
+    runs = src.job_runs.select("run_id")
+    return (runs if own is None else runs.union(own)).agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
 
 
 def failed_run(spark: SparkSession, ctx: RunContext, path: str, reason: str) -> None:
@@ -268,11 +326,15 @@ def failed_run(spark: SparkSession, ctx: RunContext, path: str, reason: str) ->
 
 def records_failure(load):
     """Wrap a load so that any failure appends a FAILED ledger row under the
-    tables' folder before the error propagates; nothing is published then."""
+    tables' folder before the error propagates; nothing is published then. A run
+    whose id the ledger holds already doesn't start."""
     def run(src: SourceTables, root: str, ctx: RunContext, *args, **kwargs) -> LoadResult:
+        used = ledger_ids(src.spark, root)
+        if used is not None and not used.where(F.col("run_id") == ctx.run_id).isEmpty():
+            raise UsedRunId(f"Run {ctx.run_id} is in the ledger already")
         try:
             return load(src, root, ctx, *args, **kwargs)
-        except StepGateFailed:
+        except RunStopped:
             raise
         except Exception as error:
             failed_run(src.spark, ctx, f"{root}/etl_job_run", f"{type(error).__name__}: {error}")
@@ -288,7 +350,7 @@ def merge_customers(tables: StandingTables, tagged: DataFrame, ctx: RunContext)
     rows = targets.conform_customers(tagged.where(F.col("accepted")))
     return {"tgt_customer": tables.merge(
         "tgt_customer", rows, "customer_id",
-        lambda stored, new: merge_into(stored, new, ["customer_id"], ["source_updated_at"], ctx))}
+        lambda stored, new: merge_into(stored, new, ["customer_id"], ["source_updated_at"], ctx, action=ACTION))}
 
 
 def merge_accounts(tables: StandingTables, tagged: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:
@@ -299,7 +361,7 @@ def merge_accounts(tables: StandingTables, tagged: DataFrame, ctx: RunContext) -
         key = targets.ACCOUNT_TARGET_KEYS[name]
         keep = ("effective_date",) if "effective_date" in fan[name].columns else ()
         return tables.merge(f"tgt_{name}", fan[name], key,
-                            lambda stored, new: merge_into(stored, new, [key], ["source_updated_at"], ctx, keep))
+                            lambda stored, new: merge_into(stored, new, [key], ["source_updated_at"], ctx, keep, ACTION))
 
     with ThreadPoolExecutor(len(fan)) as pool:  # the four targets do not depend on each other
         return {f"tgt_{name}": merged for name, merged in zip(fan, pool.map(merge, fan))}
@@ -310,8 +372,8 @@ def merge_usage(tables: StandingTables, conformed: DataFrame, ctx: RunContext) -
     month leaves its old one."""
     return {"tgt_monthly_usage": tables.merge(
         "tgt_monthly_usage", conformed, "usage_id",
-        lambda stored, new: merge_into(stored, new, ["usage_id"], ["source_updated_at", "source_created_at"], ctx),
-        month="billing_month")}
+        lambda stored, new: merge_into(stored, new, ["usage_id"], ["source_updated_at", "source_created_at"], ctx, action=ACTION),
+        month="billing_month", placed_by=("energy_account_id",))}
 
 
 TARGETS = {CUSTOMER: ("tgt_customer", "customer_id"), ACCOUNT: ("tgt_energy_account", "energy_account_id"),
@@ -326,48 +388,105 @@ def current_marks(src: SourceTables, tables: StandingTables) -> DataFrame:
     return src.watermarks if marks is None else marks
 
 
-def record_errors(tables: StandingTables, tagged: dict[str, DataFrame], steps: dict[str, str], ctx: RunContext) -> None:
-    write_table(union_all([errors_of(rows, ctx, steps[entity], entity, TARGETS[entity][1], EXCERPTS[entity])
-                           for entity, rows in tagged.items()]), f"{tables.root}/etl_record_error", mode="append")
-
-
-def finish(src: SourceTables, tables: StandingTables, tagged: dict[str, DataFrame], merged: dict[str, Snapshot],
-           observed: DataFrame, ctx: RunContext) -> DataFrame:
-    """Reconcile and log a run, then publish its targets and marks together.
-    Returns the counts per entity."""
-    counts = materialize(union_all([
-        entity_counts(entity, rows, tables.rows(merged[TARGETS[entity][0]]), tables.read(TARGETS[entity][0]),
-                      TARGETS[entity][1], ctx) for entity, rows in tagged.items()]), "counts")
-    marks = wm.advance_watermarks(current_marks(src, tables), observed, ctx.run_id, ctx.load_ts)
-    marks = tables.replace(MARKS, marks, "watermark_id")
-    write_table(count_reconciliation(counts, ctx), f"{tables.root}/etl_reconciliation", mode="append")
-    tables.publish(*merged.values(), marks)
-    write_table(run_ledger(counts, ctx, "COMPLETED"), f"{tables.root}/etl_job_run", mode="append")
-    return counts
+STEPS = {("INITIAL", CUSTOMER): "customerStep", ("INITIAL", ACCOUNT): "accountStep", ("INITIAL", USAGE): "usageStep",
+         ("DAILY", CUSTOMER): "dailyCustomerStep", ("DAILY", ACCOUNT): "dailyAccountStep", ("MONTHLY", USAGE): "monthlyUsageStep"}
+
+
+class Run:
+    """The steps of one run over standing tables: quarantine, limit on rejects, merge, and publication at the end."""
+
+    def __init__(self, tables: StandingTables, ctx: RunContext, entities: tuple[str, ...], reject_limit_pct: float | None):
+        self.tables, self.ctx, self.entities, self.limit = tables, ctx, entities, reject_limit_pct
+        self.steps: list[Step] = []
+        self.tagged: dict[str, DataFrame] = {}
+        self.merged: dict[str, Snapshot] = {}
+
+    def step(self, entity: str, tagged: DataFrame, merge: Callable[[StandingTables, DataFrame, RunContext], dict[str, Snapshot]]) -> None:
+        """Quarantine an entity's rejects and merge its accepted rows.
+
+        When more than the limit are rejected the run ends here: what its earlier
+        steps merged is published, but no mark moves."""
+        name = STEPS[self.ctx.job_type, entity]
+        self.tagged[entity] = tagged
+        write_table(errors_of(tagged, self.ctx, name, entity, TARGETS[entity][1], EXCERPTS[entity]),
+                    f"{self.tables.root}/etl_record_error", mode="append")
+        seen = reject_rate_gate(tagged, name, 100 if self.limit is None else self.limit).first()  # one row
+        step = Step(entity, seen.records_read, seen.records_rejected, seen.reject_pct)
+        self.steps.append(step)
+        if seen.gate_status == "FAIL":
+            step.status = "FAILED"
+            self.steps += [Step(later, status="NOT_RUN") for later in self.entities[len(self.steps):]]
+            if self.merged:
+                self.tables.publish(*self.merged.values())
+            reason = f"{name}: {seen.reject_pct}% of {seen.records_read} rows rejected (limit {self.limit}%)"
+            failed_run(self.tables.spark, self.ctx, f"{self.tables.root}/etl_job_run", reason)
+            raise StepGateFailed(reason, self.steps)
+        merged = merge(self.tables, tagged, self.ctx)
+        target = merged[TARGETS[entity][0]]
+        step.inserted, step.updated = target.inserted, target.updated
+        self.merged |= merged
+
+    def check_measures(self) -> DataFrame:
+        """Compare what validation accepted with the usage parts written but not published yet.
+
+        Any difference beyond its tolerance ends the run: nothing is published."""
+        usage, code = self.tagged[USAGE], F.col("error_code")
+        late = (code == FK_CODE) | code.startswith("TGT_")
+        written = self.tables.rows(self.merged[TARGETS[USAGE][0]]).where(F.col("etl_run_id") == self.ctx.run_id)
+        measures = materialize(reconcile_measures(usage.where(F.col("accepted") | late), written, usage.where(late).select("billing_month")),
+                               "measures")
+        write_table(measures.withColumn("run_id", F.lit(self.ctx.run_id).cast("long")), f"{self.tables.root}/etl_measures", mode="append")
+        failed = measures.where("status = 'FAIL'").count()
+        if failed:
+            reason = f"{failed} measures of usage differ between source and target"
+            failed_run(self.tables.spark, self.ctx, f"{self.tables.root}/etl_job_run", reason)
+            raise MeasuresFailed(reason, measures)
+        return measures
+
+    def finish(self, marks: DataFrame, observed: DataFrame, reconciled: bool = True) -> DataFrame:
+        """Reconcile and log the run, and publish its targets and marks together.
+        Returns the counts per entity."""
+        counts = step_counts(self.tables.spark, self.steps)
+        advanced = self.tables.replace(MARKS, wm.advance_watermarks(marks, observed, self.ctx.run_id, self.ctx.load_ts), "watermark_id")
+        if reconciled:
+            write_table(count_reconciliation(counts, self.ctx), f"{self.tables.root}/etl_reconciliation", mode="append")
+        self.tables.publish(*self.merged.values(), advanced)
+        write_table(run_ledger(counts, self.ctx, "COMPLETED"), f"{self.tables.root}/etl_job_run", mode="append")
+        return counts
+
+
+def merge_accepted_usage(tables: StandingTables, tagged: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:
+    return merge_usage(tables, targets.conform_usage(tagged.where(F.col("accepted"))), ctx)
 
 
 # ------------------------------------------------------------------ initial
 
 @records_failure
-def initial_load(src: SourceTables, root: str, ctx: RunContext) -> LoadResult:
+def initial_load(src: SourceTables, root: str, ctx: RunContext, reject_limit_pct: float | None = None,
+                 measured: bool = False) -> LoadResult:
     """Full load of customers, accounts, then usage into the tables under ``root``.
 
-    Running it again over the same tables changes no business column."""
+    Running it again over the same tables changes no business column. With
+    ``reject_limit_pct`` a step with a greater share of rejects ends the run
+    (``StepGateFailed``). With ``measured`` the run publishes nothing unless counts and
+    sums of each month agree between source and target (``MeasuresFailed``)."""
     tables = StandingTables(src.spark, root)
-    tagged = check_source(src, ctx.as_of)
-    record_errors(tables, tagged, {CUSTOMER: "customerStep", ACCOUNT: "accountStep", USAGE: "usageStep"}, ctx)
-    merged = (merge_customers(tables, tagged[CUSTOMER], ctx) | merge_accounts(tables, tagged[ACCOUNT], ctx)
-              | merge_usage(tables, targets.conform_usage(tagged[USAGE].where(F.col("accepted"))), ctx))
+    marks, run = current_marks(src, tables), Run(tables, ctx, (CUSTOMER, ACCOUNT, USAGE), reject_limit_pct)
+    run.step(CUSTOMER, checked_customers(src, ctx.as_of), merge_customers)
+    run.step(ACCOUNT, checked_accounts(src, ctx.as_of, run.tagged[CUSTOMER]), merge_accounts)
+    run.step(USAGE, checked_usage(src, run.tagged[ACCOUNT]), merge_accepted_usage)
+    measures = run.check_measures() if measured else None
+    tagged = run.tagged
     observed = union_all([observed_marks(entity, rows.where(F.col("accepted")),
                                          "updated_at" if entity == USAGE else "record_effective_ts", TARGETS[entity][1])
                           for entity, rows in tagged.items()])
-    counts = finish(src, tables, tagged, merged, observed, ctx)
+    counts = run.finish(marks, observed)
     checked = count_reconciliation(counts, ctx).select(F.col("entity_name").alias("entity"),
                                                        F.col("status").alias("recon_status"))
     summary = counts.join(checked, "entity").select(
         "entity", "records_read", "records_rejected", "records_accepted", "target_rows",
         (F.col("records_accepted") - F.col("target_rows")).alias("variance"), "recon_status")
-    return LoadResult(tables, summary, tagged, counts)
+    return LoadResult(tables, summary, tagged, counts, run.steps, measures)
 
 
 # ------------------------------------------------------------------ daily
@@ -420,26 +539,24 @@ def observed_daily(summary: DataFrame) -> DataFrame:
 
 
 @records_failure
-def daily_load(src: SourceTables, root: str, ctx: RunContext) -> LoadResult:
+def daily_load(src: SourceTables, root: str, ctx: RunContext, reject_limit_pct: float | None = None) -> LoadResult:
     """Incremental load of changed customers and accounts into the tables under
     ``root``; each mark advances only if its entity wrote rows.
 
     An account's customer must be in the customer target. Where no load has
-    filled that target yet, every valid customer of the source counts."""
+    filled that target yet, every valid customer of the source counts. For
+    ``reject_limit_pct`` see ``initial_load``."""
     tables = StandingTables(src.spark, root)
     marks = current_marks(src, tables)
     cust_mark, acct_mark = (wm.read_mark(marks, *MARK_TABLES[entity]) for entity in (CUSTOMER, ACCOUNT))
-    cust = materialize(changed_customers(src, cust_mark, ctx.as_of), "customers")
-    merged = merge_customers(tables, cust, ctx)
+    run = Run(tables, ctx, (CUSTOMER, ACCOUNT), reject_limit_pct)
+    run.step(CUSTOMER, materialize(changed_customers(src, cust_mark, ctx.as_of), "customers"), merge_customers)
     standing = tables.current("tgt_customer") is not None
-    parents = tables.rows(merged["tgt_customer"]).select("customer_id") if standing else valid_customer_ids(src.customers)
-    acct = materialize(changed_accounts(src, acct_mark, ctx.as_of, parents), "accounts")
-    tagged = {CUSTOMER: cust, ACCOUNT: acct}
-    record_errors(tables, tagged, {CUSTOMER: "dailyCustomerStep", ACCOUNT: "dailyAccountStep"}, ctx)
-    merged |= merge_accounts(tables, acct, ctx)
-    summary = materialize(daily_summary(cust, acct, cust_mark, acct_mark), "summary")
-    counts = finish(src, tables, tagged, merged, observed_daily(summary), ctx)
-    return LoadResult(tables, summary, tagged, counts)
+    parents = tables.rows(run.merged["tgt_customer"]).select("customer_id") if standing else valid_customer_ids(src.customers)
+    run.step(ACCOUNT, materialize(changed_accounts(src, acct_mark, ctx.as_of, parents), "accounts"), merge_accounts)
+    summary = materialize(daily_summary(run.tagged[CUSTOMER], run.tagged[ACCOUNT], cust_mark, acct_mark), "summary")
+    counts = run.finish(marks, observed_daily(summary), reconciled=False)
+    return LoadResult(tables, summary, run.tagged, counts, run.steps)
 
 
 # ------------------------------------------------------------------ monthly
@@ -459,7 +576,7 @@ def monthly_summary(usage: DataFrame, mark: wm.Mark) -> DataFrame:
 
 
 @records_failure
-def monthly_load(src: SourceTables, root: str, ctx: RunContext, reject_gate_pct: float | None = None) -> LoadResult:
+def monthly_load(src: SourceTables, root: str, ctx: RunContext, reject_limit_pct: float | None = None) -> LoadResult:
     """New and corrected usage after the MONTHLY mark: rate, validate,
     quarantine, upsert by usage id month by month, reconcile, then advance the
     mark, only on success.
@@ -468,28 +585,22 @@ def monthly_load(src: SourceTables, root: str, ctx: RunContext, reject_gate_pct:
     of the same account and month. Where no load has filled that target yet,
     every valid account of the source counts.
 
-    With ``reject_gate_pct`` the step fails, after its rejects are
+    With ``reject_limit_pct`` the step fails, after its rejects are
     quarantined and before anything reaches the target, when the share of
-    rejected rows read exceeds the gate; the ledger records the failure and
+    rejected rows read exceeds the limit; the ledger records the failure and
     the mark stays where it was."""
-    from gridload.operators.reconcile import reject_rate_gate
     tables = StandingTables(src.spark, root)
-    mark = wm.read_mark(current_marks(src, tables), *MARK_TABLES[USAGE])
+    marks = current_marks(src, tables)
+    mark = wm.read_mark(marks, *MARK_TABLES[USAGE])
     changed = wm.read_incremental(src.usage, "updated_at", "usage_id", mark)
     accounts = tables.read("tgt_energy_account")
     accounts = valid_account_ids(src.accounts, src.customers) if accounts is None else accounts.select("energy_account_id")
-    usage = materialize(usage_tagged(changed, src.codes, accounts, tables.read("tgt_monthly_usage")), "usage")
-    record_errors(tables, {USAGE: usage}, {USAGE: "monthlyUsageStep"}, ctx)
-    if reject_gate_pct is not None:
-        gate = reject_rate_gate(usage, "monthlyUsageStep", reject_gate_pct).first()  # one row
-        if gate.gate_status == "FAIL":
-            reason = f"Reject gate: {gate.reject_pct}% of {gate.records_read} rows rejected (limit {reject_gate_pct}%)"
-            failed_run(src.spark, ctx, f"{root}/etl_job_run", reason)
-            raise StepGateFailed(reason)
-    merged = merge_usage(tables, targets.conform_usage(usage.where(F.col("accepted"))), ctx)
+    run = Run(tables, ctx, (USAGE,), reject_limit_pct)
+    usage = materialize(usage_tagged(changed, src.codes, accounts, tables.places("tgt_monthly_usage")), "usage")
+    run.step(USAGE, usage, merge_accepted_usage)
     summary = materialize(monthly_summary(usage, mark), "summary")
     observed = summary.select(F.lit(MARK_TABLES[USAGE][0]).alias("job_type"),
                               F.lit(MARK_TABLES[USAGE][1]).alias("table_name"), "new_mark_ts", "new_mark_id",
                               F.col("records_accepted").alias("records_written"))
-    counts = finish(src, tables, {USAGE: usage}, merged, observed, ctx)
-    return LoadResult(tables, summary, {USAGE: usage}, counts)
+    counts = run.finish(marks, observed)
+    return LoadResult(tables, summary, run.tagged, counts, run.steps)

@@ -106,12 +106,13 @@ def account_target_rows(tables: dict[str, DataFrame], run_id: int) -> DataFrame:
 
 def conform_usage(accepted: DataFrame) -> DataFrame:
     """Usage target business columns: calculated charges (NULL as 0),
-    read type ACTUAL when NULL, correction flag as 0/1."""
+    read type ACTUAL when NULL, correction flag as 0/1.
+
+    Of rows tied on their change and creation times a merge takes the greatest by
+    the columns in this order: account, month, quantities and charges first."""
     zero = F.lit(0).cast("decimal(12,2)")
     return accepted.select(
-        "usage_id", "energy_account_id", "premise_id", "meter_id", "billing_month", "bill_start_date",
-        "bill_end_date", "billing_days", "kwh_usage", "kwh_effective", "peak_demand_kw",
-        "prev_meter_reading", "curr_meter_reading",
+        "usage_id", "energy_account_id", "billing_month", "kwh_usage", "kwh_effective",
         F.coalesce(F.col("read_type"), F.lit("ACTUAL")).alias("read_type"), "rate_plan",
         F.coalesce("calc_fixed_charge", zero).alias("fixed_charge"),
         F.coalesce("calc_energy_charge", zero).alias("energy_charge"),
@@ -119,7 +120,9 @@ def conform_usage(accepted: DataFrame) -> DataFrame:
         F.coalesce("calc_subtotal", zero).alias("subtotal_charge"),
         F.coalesce("calc_tax_amount", zero).alias("tax_amount"),
         F.coalesce("calc_total_billed", zero).alias("total_billed"),
-        "usage_quality_status", flag("is_correction").alias("is_correction"), "correction_reason",
+        "usage_quality_status", flag("is_correction").alias("is_correction"), "premise_id", "meter_id",
+        "bill_start_date", "bill_end_date", "billing_days", "peak_demand_kw", "prev_meter_reading",
+        "curr_meter_reading", "correction_reason",
         F.col("updated_at").alias("source_updated_at"),
         F.col("created_at").alias("source_created_at"))
 

@@ -9,7 +9,7 @@ overwrite so only the partitions a run touched are replaced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite", spread_key: str | None = None,
-                files_per_partition: int | None = None, replace_all: bool = False) -> None:
+                files_per_partition: int | None = None, replace_all: bool = False,
+                last: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Persist a target or control table as Parquet.
 
     With ``partition_by`` and mode ``overwrite`` only the partitions present in
@@ -27,7 +28,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     shuffle partitions). Each partition is then written by that many tasks:
     a large month is not funnelled into one task, and the table does not get
     one file per task per month. ``replace_all`` replaces every partition
-    (static overwrite) instead of only those present in ``df``.
+    (static overwrite) instead of only those present in ``df``. ``last`` is
+    applied to the rows after they have been dealt to the writing tasks.
     """
     if partition_by and spread_key:
         if not files_per_partition:
@@ -35,7 +37,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
             files_per_partition = max(1, shuffle // 16)
         spread = F.pmod(F.xxhash64(F.col(spread_key)), F.lit(files_per_partition))
         df = df.repartition(*[F.col(c) for c in partition_by], spread)
-    writer = df.write.mode(mode)
+    writer = (last(df) if last else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option(
             "partitionOverwriteMode", "static" if replace_all else "dynamic")

@@ -5,6 +5,10 @@ writes only the parts that its changes touch, always to a new folder, and then
 publishes them: one small file records, for every table of the run, which folder
 now holds each part. Until that file exists readers see the tables as they were, so
 a run that fails at any point leaves them whole. One run at a time may publish.
+
+A table split into months has a second one beside it that keeps the month of every
+key, in buckets of the key. It tells where a changed row was so far, so the table
+itself is read only in the months that a run touches.
 """
 
 from __future__ import annotations
@@ -12,17 +16,18 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gridload.sources.sinks import write_table
+from gridload.sources.sinks import materialize, write_table
 from gridload.sources.tables import read_if_present
 
 BUCKET, VERSION = "key_bucket", "table_version"
+ACTION, INSERT, UPDATE = "merge_action", "INSERT", "UPDATE"
 ROWS_PER_BUCKET = 1_000_000
 PUBLISHED = "commit long, name string, schema string, part_column string, buckets int, parts map<string,string>"
 
@@ -31,13 +36,19 @@ Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its columns, and the version that holds each part."""
+    """One state of a table: its columns, and the version that holds each part.
+
+    A state that a merge made also tells how many rows it added and changed, and
+    the state of the table that keeps the months of its keys."""
 
     name: str
     schema: StructType
     part_column: str
     buckets: int
     parts: dict[str, str]
+    inserted: int = field(default=0, compare=False)
+    updated: int = field(default=0, compare=False)
+    places: Snapshot | None = field(default=None, compare=False)
 
 
 class StandingTables:
@@ -76,20 +87,27 @@ class StandingTables:
                                              for version, names in held.items()])
         return found.where(wanted).select(*table.schema.names)
 
-    def merge(self, name: str, changes: DataFrame, key: str, combine: Combine, month: str | None = None) -> Snapshot:
+    def places(self, name: str) -> DataFrame | None:
+        """Key, month and further kept columns of every row of a table split into months."""
+        return self.read(f"{name}_places")
+
+    def merge(self, name: str, changes: DataFrame, key: str, combine: Combine, month: str | None = None,
+              placed_by: tuple[str, ...] = ()) -> Snapshot:
         """Merge ``changes`` into a table, without publishing the result yet.
 
         ``combine(stored, changes)`` returns the new rows of the touched parts;
-        ``stored`` is None for a new table. With ``month`` (a text column) the parts
-        are months: those of the changes, and those that held a changed key so
-        far. Otherwise they are buckets of the key, split anew when the table has
+        ``stored`` is None for a new table. Where it marks them in the column
+        ``ACTION``, the rows inserted and updated are counted while they are written.
+        With ``month`` (a text column) the parts are months: those of the changes, and
+        those that held a changed key so far; columns in ``placed_by`` are kept with the
+        months. Otherwise they are buckets of the key, split anew when the table has
         outgrown them. ``changes`` is read several times, so pass written rows.
         """
         old = self.current(name)
         buckets, touched = 0, None
         if month:
             if old:
-                held = self.rows(old).select(key, month).join(changes.select(key).distinct(), key, "left_semi")
+                held = self.places(name).select(key, month).join(changes.select(key).distinct(), key, "left_semi")
                 touched = _values(changes.select(month).union(held.select(month)))
         else:
             total = changes.count() + (self.rows(old).count() if old else 0)
@@ -101,27 +119,43 @@ class StandingTables:
             return old
         merged = combine(old and self.rows(old, touched), changes)
         new = self._write(name, merged, key, month or BUCKET, buckets)
-        if touched is None:
-            return new
-        kept = {part: version for part, version in old.parts.items() if part not in touched}
-        return Snapshot(name, new.schema, new.part_column, buckets, kept | new.parts)
+        places = self._place(name, new, old and changes, [key, month, *placed_by]) if month else None
+        kept = {part: version for part, version in old.parts.items() if part not in touched} if touched is not None else {}
+        return replace(new, parts=kept | new.parts, places=places)
+
+    def _place(self, name: str, written: Snapshot, changes: DataFrame | None, columns: list[str]) -> Snapshot:
+        """Keep where the rows just written are: all of them, or those among ``changes``."""
+        key, rows = columns[0], self.rows(written).select(*columns)
+        if changes is not None:
+            rows = materialize(rows.join(changes.select(key).distinct(), key, "left_semi"), "places")
+        return self.merge(f"{name}_places", rows, key, lambda stored, new: new if stored is None else
+                          stored.join(new.select(key), key, "left_anti").unionByName(new))
 
     def replace(self, name: str, rows: DataFrame, key: str) -> Snapshot:
         """A new state of a small table, holding just ``rows``; not published yet."""
         return self._write(name, rows, key, BUCKET, 1)
 
     def _write(self, name: str, rows: DataFrame, key: str, part_column: str, buckets: int) -> Snapshot:
-        version = uuid.uuid4().hex
+        version, seen = uuid.uuid4().hex, Observation()
+
+        def count(dealt: DataFrame) -> DataFrame:
+            # Counted in the writing tasks, so that work redone after a loss counts once.
+            return dealt.observe(seen, *[F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERT, UPDATE)]).drop(ACTION)
+
         placed = rows.withColumn(BUCKET, _bucket(key, buckets)) if part_column == BUCKET else rows
         path = f"{self.root}/{name}/{VERSION}={version}"
-        write_table(placed, path, partition_by=[part_column], spread_key=key)
-        schema = StructType([StructField(f.name, f.dataType) for f in rows.schema.fields])
-        folders = self.spark.read.schema(StructType([*placed.drop(part_column).schema.fields,
+        counted = ACTION in rows.columns
+        write_table(placed, path, partition_by=[part_column], spread_key=key, last=count if counted else None)
+        found = seen.get if counted else {}
+        schema = StructType([StructField(f.name, f.dataType) for f in rows.drop(ACTION).schema.fields])
+        folders = self.spark.read.schema(StructType([*placed.drop(part_column, ACTION).schema.fields,
                                                      StructField(part_column, StringType())])).parquet(path)
-        return Snapshot(name, schema, part_column, buckets, {part: version for part in _values(folders.select(part_column))})
+        return Snapshot(name, schema, part_column, buckets, {part: version for part in _values(folders.select(part_column))},
+                        found.get(INSERT, 0), found.get(UPDATE, 0))
 
     def publish(self, *tables: Snapshot) -> None:
         """Make new states of tables current, all at once."""
+        tables = [*tables, *[t.places for t in tables if t.places]]
         path = f"{self.root}/published"
         log = read_if_present(self.spark, path, PUBLISHED)
         commit = 1 if log is None else log.agg(F.max("commit")).first()[0] + 1

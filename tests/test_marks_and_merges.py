@@ -188,7 +188,34 @@ def test_lowest_hash_sample_and_name_standardisation(spark):
     names = spark.createDataFrame([(" mARY ", "o'brien", "Y"), (None, "SMITH", "n"), ("ann", "lee", None)],
                                   "first_name string, last_name string, flag string")
     out = standardize_names(names).withColumn("flag01", yn_flag("flag")).collect()
-    assert [(r.display_name, r.flag01) for r in out] == [("O'brien, Mary", 1), (None, 0), ("Lee, Ann", 0)]
+    assert [(r.full_name, r.flag01) for r in out] == [("O'Brien, Mary", 1), (None, 0), ("Lee, Ann", 0)]
+
+
+def test_title_case(spark):
+    from gridload.functions.text import title_case
+    # Made-up names in all the forms that the rule tells apart.
+    cases = {"o'VARRA": "O'Varra", "MARY's": "Mary's", " \tde la  CRUZ-díaz\n": "De La  Cruz-Díaz", "d\u2019ARC": "D\u2019Arc", "élan": "Élan",
+             "st. JOHN-o'neil": "St. John-O'Neil", "(bob)": "(bob)", "  ": None, None: None, "x": "X", "ии-ан": "Ии-Ан"}
+    once = spark.createDataFrame([(k,) for k in cases], "name string").select("name", title_case("name").alias("first"))
+    rows = once.withColumn("again", title_case("first")).collect()
+    assert {r.name: r["first"] for r in rows} == cases
+    assert all(r["first"] == r.again for r in rows)
+
+
+def test_second_meter_rollout_changes_nothing_and_numbers_go_on(spark):
+    from gridload.operators.maintenance import analog_premises, swap_meters
+    from gridload.sources.schemas import METER
+    d = dt.date
+    # Made-up meters: one premise with an analog and a digital meter, one without analog ones, one that is closed.
+    meters = spark.createDataFrame(
+        [(i, p, "N" + i, kind, None, None, d(2020, 1, 1), None, True, T0, T0) for i, p, kind in
+         [("MTR-X-41", "P1", "ANALOG"), ("M2", "P1", "AMI"), ("M3", "P2", "AMI"), ("M4", "P3", None), ("M5", "P4", None)]], METER)
+    premises = spark.createDataFrame([("P1", None), ("P2", None), ("P3", d(2024, 1, 1)), ("P4", None)], "premise_id string, end_date date")
+    swap = lambda meters: swap_meters(meters, analog_premises(meters, premises), "2025-01-10", "MTR-X-", "N-X-", digits=(5, 6))
+    first = swap(meters)
+    assert {(r.action, r.meter_id, r.premise_id) for r in first.where("action is not null").collect()} == {
+        ("RETIRED", "MTR-X-41", "P1"), ("RETIRED", "M2", "P1"), ("RETIRED", "M5", "P4"), ("ADDED", "MTR-X-00042", "P1"), ("ADDED", "MTR-X-00043", "P4")}
+    assert swap(first.drop("action")).where("action is not null").count() == 0
 
 
 def test_paging_is_a_bounded_top_k(spark):

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -52,7 +53,7 @@ def test_every_read_row_is_accepted_or_rejected(spark, first_load):
 def test_rerun_over_own_targets_changes_no_business_column(spark, first_load):
     src, result = first_load
     held = {name: result.tables.current(name) for name in BUSINESS}
-    again = loads.initial_load(src, result.tables.root, CTX)
+    again = loads.initial_load(src, result.tables.root, replace(CTX, run_id=5010))
     assert again.log("etl_job_run").count() == 2, "the ledger keeps earlier runs"
     for name, key in BUSINESS.items():
         before = result.tables.rows(held[name])
@@ -125,7 +126,7 @@ def test_reject_gate_blocks_the_target_and_keeps_the_mark(spark, data_dir):
     out = tempfile.mkdtemp(prefix="monthly-gated-")
     ctx = loads.RunContext(5003, "2024-12-31", LOAD, "monthlyUsageJob", "MONTHLY")
     with pytest.raises(loads.StepGateFailed):
-        loads.monthly_load(src, out, ctx, reject_gate_pct=0.0)
+        loads.monthly_load(src, out, ctx, reject_limit_pct=0.0)
     assert not os.path.exists(os.path.join(out, "tgt_monthly_usage"))
     assert not os.path.exists(os.path.join(out, "etl_watermark"))
     assert spark.read.parquet(os.path.join(out, "etl_record_error")).count() > 0
@@ -208,7 +209,7 @@ def test_failed_and_empty_runs_leave_targets_and_marks(spark, data_dir, monkeypa
             raise RuntimeError("stopped on purpose for the test")
         broken.setattr(StandingTables, "publish", fail)
         with pytest.raises(RuntimeError):
-            loads.initial_load(src, root, daily)
+            loads.initial_load(src, root, replace(CTX, run_id=5009))
     assert {name: tables.current(name) for name in names} == before
 
     # Everything accepted was read, so what comes after the marks is rejected, if anything.
