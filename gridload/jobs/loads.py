@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.jobs.billing import validated_usage
+from gridload.jobs.customers import account_rows, customer_rows
 from gridload.functions.text import is_blank
 from gridload.operators import watermark as wm
-from gridload.operators.constraints import conform_usage_for_target, usage_constraint_tags
+from gridload.operators.constraints import conform_usage_for_target, constraint_tags, text_spec, usage_constraint_tags
 from gridload.operators.quality import union_all
 from gridload.operators.quarantine import quarantine
+from gridload.operators.validation import validate_accounts, validate_customers
 from gridload.plans import loads, targets
 from gridload.session import new_run_dir
 from gridload.sources import SourceTables
@@ -92,18 +94,37 @@ def usage_constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
         "usage_id", "energy_account_id", "billing_month", "constraint", "error_code")
 
 
+def target_constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows bound for the targets other than usage that hold too long a text, or an
+    account or meter number that another row holds already."""
+    src = SourceTables(spark, sf_dir)
+    accounts = materialize(validate_accounts(account_rows(src)).where(F.col("accepted")), "accounts")
+    fan = targets.account_fan_out(accounts, LOAD_TS.date())
+    rows = {"customer": targets.conform_customers(validate_customers(customer_rows(src)).where(F.col("accepted"))),
+            "customer_contact": targets.conform_contacts(src.contacts), **fan}
+    keys = {"customer": "customer_id", "customer_contact": "contact_id", **targets.ACCOUNT_TARGET_KEYS}
+    unique = {"energy_account": ("account_number",), "meter": ("meter_number",)}
+    found = []
+    for name, key in keys.items():
+        tagged = constraint_tags(rows[name], text_spec(rows[name], key, unique.get(name, ())))
+        found.append(tagged.where(F.col("constraint").isNotNull()).select(
+            F.lit(name.upper()).alias("target_table"), F.col(key).alias("record_id"), "constraint", "error_code"))
+    return union_all(found)
+
+
 def reject_rate_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the usage step's reject share exceeds the gate."""
     from gridload.operators.reconcile import reject_rate_gate as gate
     return gate(validated_usage(SourceTables(spark, sf_dir)), "monthlyUsageStep", REJECT_GATE_PCT)
 
 
-def reprocess_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reprocess_rejects(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Every quarantined record judged again on the source as it is now; those
-    that pass are merged into their targets. One row per record: how many error
-    rows it has, what became of it, and the code that rejects it still."""
+    that pass are merged into their targets under ``root``, by default new ones. One
+    row per record: how many error rows it has, what became of it, and the code that
+    rejects it still."""
     src = SourceTables(spark, sf_dir)
-    tables = StandingTables(spark, new_run_dir(spark, "reprocess"))
+    tables = StandingTables(spark, root or new_run_dir(spark, "reprocess"))
     record_id = F.when(is_blank("source_record_id"), "UNKNOWN").otherwise(F.col("source_record_id"))
     records = materialize(src.record_errors.groupBy("source_entity", record_id.alias("source_record_id")).agg(
         F.count(F.lit(1)).alias("error_rows")), "rejects")
@@ -153,6 +174,23 @@ def run_with_limits(early: SourceTables, late: SourceTables, root: str, first_li
     return late.spark.createDataFrame(report, STEP_REPORT)
 
 
+def run_with_deletions(early: SourceTables, late: SourceTables, root: str) -> DataFrame:
+    """An initial load and a daily one, both with the deletions known to their source.
+    One row per customer and account of the targets: whether it was active after the
+    first run and is after the second, with the time and reason of a deletion."""
+    tables, entities = StandingTables(late.spark, root), (loads.CUSTOMER, loads.ACCOUNT)
+    loads.initial_load(early, root, INITIAL, soft_deletes=True)
+    before = {entity: tables.read(loads.TARGETS[entity][0]) for entity in entities}
+    loads.daily_load(late, root, DAILY)
+    reports = []
+    for entity in entities:
+        name, key = loads.TARGETS[entity]
+        earlier = before[entity].select(key, F.col("is_active").alias("is_active_before"))
+        reports.append(tables.read(name).join(earlier, key, "left").select(
+            F.lit(entity).alias("entity"), F.col(key).alias("record_id"), "is_active_before", "is_active", "deleted_at", "deletion_reason"))
+    return union_all(reports)
+
+
 def run_in_turn(early: SourceTables, late: SourceTables) -> DataFrame:
     """An initial load of an earlier state of the source, then a daily and a
     monthly load of a later one, over the same tables and marks. One row per run

@@ -57,12 +57,15 @@ def table_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.table_inventory({name: src.table(name) for name in SOURCE_TABLES})
 
 
+# Keeps microseconds and outer spaces; read it back with the same options and multiLine.
+CSV_STYLE = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+
+
 def run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every load run with its ledger figures, rejected records and
     reconciliation verdict, also written as CSV for download."""
     src = SourceTables(spark, sf_dir)
     report = reports.run_report(src.job_runs, src.record_errors, src.reconciliations)
-    path = f"{new_run_dir(spark, 'run-report')}/report"
-    style = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}  # keeps microseconds
-    report.write.options(**style).csv(path)
-    return spark.read.schema(report.schema).options(**style).csv(path)
+    report.write.options(**CSV_STYLE).csv(f"{new_run_dir(spark, 'run-report')}/report")
+    return report

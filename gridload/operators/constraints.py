@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def foreign_key_flag(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str,
                      flag: str) -> DataFrame:
     """Add boolean ``flag``: TRUE when some parent row has exactly the child's
@@ -72,6 +71,25 @@ USAGE_TARGET = TableSpec(
     unique=("energy_account_id", "billing_month"), row_id="usage_id", first_seen="updated_at")
 
 
+# Longest texts of the other targets, in characters: by column, else by the end of its name, else TEXT_LIMIT.
+TEXT_LIMITS = {
+    "name_suffix": 20, "state_code": 2, "preferred_language": 10, "billing_cycle": 10, "zip_code": 10, "city": 100, "county": 100,
+    "address_line1": 200, "address_line2": 200, "full_name_normalized": 300, "contact_value": 500, "full_address": 600,
+    "_id": 20, "_name": 100, "_label": 100,
+}
+TEXT_LIMIT = 30
+
+
+def text_spec(rows: DataFrame, row_id: str, unique: tuple[str, ...] = ()) -> TableSpec:
+    """The length limits of all text columns of target rows, and the columns no two rows may share."""
+    def limit(column: str) -> int:
+        ends = [n for end, n in TEXT_LIMITS.items() if end.startswith("_") and column.endswith(end)]
+        return TEXT_LIMITS.get(column, ends[0] if ends else TEXT_LIMIT)
+
+    texts = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
+    return TableSpec(max_length=tuple((c, limit(c)) for c in texts), unique=unique, row_id=row_id, first_seen="source_updated_at")
+
+
 def conform_usage_for_target(accepted: DataFrame) -> DataFrame:
     """Target defaults: NULL read type is ACTUAL and NULL charges are 0."""
     out = accepted.withColumn("read_type", F.coalesce(F.col("read_type"), F.lit("ACTUAL")))

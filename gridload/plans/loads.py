@@ -23,13 +23,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.operators import watermark as wm
 from gridload.operators.constraints import conform_usage_for_target, foreign_key_flag, usage_constraint_tags
-from gridload.operators.merge import upsert
+from gridload.operators.merge import apply_soft_deletes, upsert
 from gridload.operators.quarantine import quarantine
 from gridload.operators.reconcile import reconcile_measures, reject_rate_gate
 from gridload.operators.quality import union_all
@@ -346,22 +347,52 @@ def records_failure(load):
 
 # ------------------------------------------------------------------ merging
 
-def merge_customers(tables: StandingTables, tagged: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:
+# Whether a target row counts as active by its own columns, deletions aside.
+OWN_STATE = {CUSTOMER: "if(account_status = 'INACTIVE', 0, 1)", ACCOUNT: "if(account_status = 'ACTIVE', 1, 0)"}
+
+
+class Deletions:
+    """The source's deletion flags for one target: its deleted rows are inactive, and none is removed.
+
+    Nothing is applied unless the run asks for it or the target has seen deletions before."""
+
+    def __init__(self, src: SourceTables, tables: StandingTables, entity: str, wanted: bool):
+        name, self.key = TARGETS[entity]
+        stored = tables.read(name)
+        self.active = wanted or (stored is not None and "deleted_at" in stored.columns)
+        self.state, self.touched = F.expr(OWN_STATE[entity]), None
+        if self.active:
+            self.flags = src.deletions.where(F.col("source_entity") == entity).withColumnRenamed("source_record_id", self.key)
+        if self.active and stored is not None:
+            held = [F.col(c) if c in stored.columns else F.lit(None).alias(c) for c in ("is_active", "deleted_at")]
+            before = stored.select(self.key, "account_status", F.struct(*held).alias("before"))
+            self.touched = self(before).where(~F.col("before").eqNullSafe(F.struct("is_active", "deleted_at")))
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return apply_soft_deletes(rows, self.flags, [self.key], self.state) if self.active else rows
+
+
+def merge_customers(tables: StandingTables, tagged: DataFrame, ctx: RunContext, deletions: Deletions | None = None) -> dict[str, Snapshot]:
     rows = targets.conform_customers(tagged.where(F.col("accepted")))
     return {"tgt_customer": tables.merge(
         "tgt_customer", rows, "customer_id",
-        lambda stored, new: merge_into(stored, new, ["customer_id"], ["source_updated_at"], ctx, action=ACTION))}
+        lambda stored, new: _after(deletions, merge_into(stored, new, ["customer_id"], ["source_updated_at"], ctx, action=ACTION)),
+        touch=deletions and deletions.touched)}
+
+
+def _after(deletions: Deletions | None, rows: DataFrame) -> DataFrame:
+    return deletions(rows) if deletions else rows
 
 
-def merge_accounts(tables: StandingTables, tagged: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:
+def merge_accounts(tables: StandingTables, tagged: DataFrame, ctx: RunContext, deletions: Deletions | None = None) -> dict[str, Snapshot]:
     """Fan accepted accounts out into the account, billing, premise and meter targets."""
     fan = targets.account_fan_out(tagged.where(F.col("accepted")), ctx.load_ts.astimezone(timezone.utc).date())
 
     def merge(name: str) -> Snapshot:
-        key = targets.ACCOUNT_TARGET_KEYS[name]
+        key, own = targets.ACCOUNT_TARGET_KEYS[name], deletions if name == "energy_account" else None
         keep = ("effective_date",) if "effective_date" in fan[name].columns else ()
-        return tables.merge(f"tgt_{name}", fan[name], key,
-                            lambda stored, new: merge_into(stored, new, [key], ["source_updated_at"], ctx, keep, ACTION))
+        return tables.merge(f"tgt_{name}", fan[name], key, lambda stored, new: _after(
+            own, merge_into(stored, new, [key], ["source_updated_at"], ctx, keep, ACTION)), touch=own and own.touched)
 
     with ThreadPoolExecutor(len(fan)) as pool:  # the four targets do not depend on each other
         return {f"tgt_{name}": merged for name, merged in zip(fan, pool.map(merge, fan))}
@@ -463,17 +494,20 @@ def merge_accepted_usage(tables: StandingTables, tagged: DataFrame, ctx: RunCont
 
 @records_failure
 def initial_load(src: SourceTables, root: str, ctx: RunContext, reject_limit_pct: float | None = None,
-                 measured: bool = False) -> LoadResult:
+                 measured: bool = False, soft_deletes: bool = False) -> LoadResult:
     """Full load of customers, accounts, then usage into the tables under ``root``.
 
     Running it again over the same tables changes no business column. With
     ``reject_limit_pct`` a step with a greater share of rejects ends the run
     (``StepGateFailed``). With ``measured`` the run publishes nothing unless counts and
-    sums of each month agree between source and target (``MeasuresFailed``)."""
+    sums of each month agree between source and target (``MeasuresFailed``). With
+    ``soft_deletes`` this run and all later ones mark customers and accounts that the
+    source deleted as inactive, changed or not, and revive restored ones."""
     tables = StandingTables(src.spark, root)
     marks, run = current_marks(src, tables), Run(tables, ctx, (CUSTOMER, ACCOUNT, USAGE), reject_limit_pct)
-    run.step(CUSTOMER, checked_customers(src, ctx.as_of), merge_customers)
-    run.step(ACCOUNT, checked_accounts(src, ctx.as_of, run.tagged[CUSTOMER]), merge_accounts)
+    gone = {entity: Deletions(src, tables, entity, soft_deletes) for entity in (CUSTOMER, ACCOUNT)}
+    run.step(CUSTOMER, checked_customers(src, ctx.as_of), partial(merge_customers, deletions=gone[CUSTOMER]))
+    run.step(ACCOUNT, checked_accounts(src, ctx.as_of, run.tagged[CUSTOMER]), partial(merge_accounts, deletions=gone[ACCOUNT]))
     run.step(USAGE, checked_usage(src, run.tagged[ACCOUNT]), merge_accepted_usage)
     measures = run.check_measures() if measured else None
     tagged = run.tagged
@@ -539,21 +573,25 @@ def observed_daily(summary: DataFrame) -> DataFrame:
 
 
 @records_failure
-def daily_load(src: SourceTables, root: str, ctx: RunContext, reject_limit_pct: float | None = None) -> LoadResult:
+def daily_load(src: SourceTables, root: str, ctx: RunContext, reject_limit_pct: float | None = None,
+               soft_deletes: bool = False) -> LoadResult:
     """Incremental load of changed customers and accounts into the tables under
     ``root``; each mark advances only if its entity wrote rows.
 
     An account's customer must be in the customer target. Where no load has
     filled that target yet, every valid customer of the source counts. For
-    ``reject_limit_pct`` see ``initial_load``."""
+    ``reject_limit_pct`` and ``soft_deletes`` see ``initial_load``."""
     tables = StandingTables(src.spark, root)
     marks = current_marks(src, tables)
     cust_mark, acct_mark = (wm.read_mark(marks, *MARK_TABLES[entity]) for entity in (CUSTOMER, ACCOUNT))
     run = Run(tables, ctx, (CUSTOMER, ACCOUNT), reject_limit_pct)
-    run.step(CUSTOMER, materialize(changed_customers(src, cust_mark, ctx.as_of), "customers"), merge_customers)
+    gone = {entity: Deletions(src, tables, entity, soft_deletes) for entity in (CUSTOMER, ACCOUNT)}
+    run.step(CUSTOMER, materialize(changed_customers(src, cust_mark, ctx.as_of), "customers"),
+             partial(merge_customers, deletions=gone[CUSTOMER]))
     standing = tables.current("tgt_customer") is not None
     parents = tables.rows(run.merged["tgt_customer"]).select("customer_id") if standing else valid_customer_ids(src.customers)
-    run.step(ACCOUNT, materialize(changed_accounts(src, acct_mark, ctx.as_of, parents), "accounts"), merge_accounts)
+    run.step(ACCOUNT, materialize(changed_accounts(src, acct_mark, ctx.as_of, parents), "accounts"),
+             partial(merge_accounts, deletions=gone[ACCOUNT]))
     summary = materialize(daily_summary(run.tagged[CUSTOMER], run.tagged[ACCOUNT], cust_mark, acct_mark), "summary")
     counts = run.finish(marks, observed_daily(summary), reconciled=False)
     return LoadResult(tables, summary, run.tagged, counts, run.steps)

@@ -92,7 +92,7 @@ class StandingTables:
         return self.read(f"{name}_places")
 
     def merge(self, name: str, changes: DataFrame, key: str, combine: Combine, month: str | None = None,
-              placed_by: tuple[str, ...] = ()) -> Snapshot:
+              placed_by: tuple[str, ...] = (), touch: DataFrame | None = None) -> Snapshot:
         """Merge ``changes`` into a table, without publishing the result yet.
 
         ``combine(stored, changes)`` returns the new rows of the touched parts;
@@ -101,7 +101,8 @@ class StandingTables:
         With ``month`` (a text column) the parts are months: those of the changes, and
         those that held a changed key so far; columns in ``placed_by`` are kept with the
         months. Otherwise they are buckets of the key, split anew when the table has
-        outgrown them. ``changes`` is read several times, so pass written rows.
+        outgrown them; buckets of the keys in ``touch`` are worked on too. ``changes``
+        is read several times, so pass written rows.
         """
         old = self.current(name)
         buckets, touched = 0, None
@@ -114,7 +115,8 @@ class StandingTables:
             buckets = max(1, -(-total // self.rows_per_bucket))
             if old and buckets <= 2 * old.buckets:
                 buckets = old.buckets
-                touched = _values(changes.select(_bucket(key, buckets)))
+                keys = changes.select(key) if touch is None else changes.select(key).union(touch.select(key))
+                touched = _values(keys.select(_bucket(key, buckets)))
         if old and touched == []:
             return old
         merged = combine(old and self.rows(old, touched), changes)

@@ -94,3 +94,28 @@ def test_a_moved_bill_is_found_without_reading_other_months(spark, loaded, monke
     assert (count.keys_inserted, count.keys_updated) == (0, 1)
     held = after.tables.read("tgt_monthly_usage").where(F.col("usage_id") == bill.usage_id).collect()
     assert [r.billing_month for r in held] == ["2025-01"]
+
+
+def test_deleted_customers_become_inactive_and_restored_ones_active_again(spark, loaded):
+    src, result = loaded
+    root, none = result.tables.root, src.deletions.limit(0)
+    customer = result.tables.read("tgt_customer").where("is_active = 1").agg(F.max("customer_id")).first()[0]
+    # Deletion flags made up for the test; the customer itself doesn't change.
+    flags = [(1, "CUSTOMER", customer, "Y", None, dt.datetime(2025, 3, 1)), (2, "CUSTOMER", customer, "N", None, dt.datetime(2025, 3, 2))]
+    size = result.tables.read("tgt_customer").count()
+    for known, run, expected in ((flags[:1], 6001, (0, dt.datetime(2025, 3, 1), "SOURCE_DELETED")), (flags, 6002, (1, None, None))):
+        state = src.with_tables(source_deletion=spark.createDataFrame(known, none.schema))
+        tables = loads.daily_load(state, root, replace(DAILY, run_id=run), soft_deletes=run == 6001).tables
+        rows = tables.read("tgt_customer")
+        found = rows.where(F.col("customer_id") == customer).select("is_active", "deleted_at", "deletion_reason").collect()
+        assert [tuple(r) for r in found] == [expected] and rows.count() == size
+
+
+def test_text_limits_and_shared_numbers(spark):
+    from gridload.operators.constraints import constraint_tags, text_spec
+    # Made-up accounts: one with a long id, two sharing a number.
+    rows = spark.createDataFrame([("A" * 21, "N1", dt.datetime(2024, 1, 1)), ("B", "N1", dt.datetime(2024, 1, 3)), ("C", "N1", dt.datetime(2024, 1, 2)),
+                                  ("D", "é" * 30, None), ("E", "x" * 31, None)], "energy_account_id string, account_number string, source_updated_at timestamp")
+    spec = text_spec(rows, "energy_account_id", ("account_number",))
+    found = {r.energy_account_id[0]: r.constraint for r in constraint_tags(rows, spec).collect()}
+    assert found == {"A": "LENGTH", "B": "UNIQUE", "C": None, "D": None, "E": "LENGTH"}
