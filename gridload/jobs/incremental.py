@@ -15,10 +15,13 @@ from gridload.operators import watermark as wm
 from gridload.operators.quality import union_all
 from gridload.plans import loads
 from gridload.plans.changes import only_accounts
-from gridload.sources import SourceTables
+from gridload.plans.outcomes import change_outcomes, outcome_counts
+from gridload.session import new_run_dir
+from gridload.sources import SourceTables, write_table
 from gridload.sources.sinks import materialize
 
 CHANGE_MARK = datetime(2024, 10, 1, tzinfo=timezone.utc)
+OUTCOME_MARK = datetime(2024, 7, 1, tzinfo=timezone.utc)
 CODE_MARK = datetime(2023, 6, 1, tzinfo=timezone.utc)
 
 
@@ -49,6 +52,14 @@ def _changed(df: DataFrame, mark: datetime) -> DataFrame:
     return df.where(F.col("updated_at") > F.lit(mark).cast("timestamp"))
 
 
+def daily_change_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of every source row changed since mid-2024, and why it did not
+    arrive. Also writes the counts per entity."""
+    outcomes = materialize(change_outcomes(SourceTables(spark, sf_dir), OUTCOME_MARK, DAILY.as_of), "outcomes")
+    write_table(outcome_counts(outcomes), f"{new_run_dir(spark, 'outcomes')}/etl_delta_reconciliation")
+    return outcomes
+
+
 def changed_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accounts touched by a change in any of six tables after the mark,
     with the tables that triggered them, and their export change time."""

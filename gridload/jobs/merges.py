@@ -11,6 +11,7 @@ from gridload.functions.text import is_blank
 from gridload.jobs.billing import validated_usage
 from gridload.jobs.customers import account_rows, customer_rows
 from gridload.operators.merge import newer_wins_actions
+from gridload.operators.quality import union_all
 from gridload.operators.reconcile import reconcile_delta as delta
 from gridload.operators.sequence import sequence_number
 from gridload.operators.validation import validate_accounts, validate_customers
@@ -56,6 +57,32 @@ def account_target_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return targets.account_target_rows(written, ctx.run_id)
 
 
+def children_as_of(src: SourceTables, tables: StandingTables, as_of: str, run_id: int) -> None:
+    """Merge all accounts as they were on a date, and switch off children that had ended by then."""
+    ctx = loads.RunContext(run_id, as_of, LOAD_TS, "initialLoadJob", "INITIAL")
+    accounts = materialize(loads.accounts_validated(src, as_of), "accounts")
+    tables.publish(*loads.merge_accounts(tables, accounts, ctx).values())
+    current = targets.account_fan_out(accounts.where(F.col("accepted")), LOAD_TS.date())
+    tables.publish(*loads.close_ended(tables, current, ctx).values())
+
+
+def close_ended_children(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Billing accounts, premises and meters merged as of mid-year and again as of its
+    end: whether each is still current, and when it ended in the source."""
+    src = SourceTables(spark, sf_dir)
+    tables = StandingTables(spark, new_run_dir(spark, "ended-children"))
+    for run_id, as_of in ((5001, "2024-06-30"), (5002, "2024-12-31")):
+        children_as_of(src, tables, as_of, run_id)
+    found = []
+    for name, rows, end, parent in (("billing_account", src.billing, "end_date", "energy_account_id"),
+                                    ("premise", src.premises, "end_date", "energy_account_id"), ("meter", src.meters, "removal_date", "premise_id")):
+        key = targets.ACCOUNT_TARGET_KEYS[name]
+        ends = rows.groupBy(key).agg(F.max(end).alias("end_date"))
+        found.append(tables.read(f"tgt_{name}").select(key, F.col(parent).alias("parent_id"), "is_current").join(ends, key, "left").select(
+            F.lit(name.upper()).alias("target_table"), F.col(key).alias("record_id"), "parent_id", "is_current", "end_date"))
+    return union_all(found)
+
+
 USAGE_TARGET_COLUMNS = ("usage_id", "energy_account_id", "billing_month", "kwh_usage", "kwh_effective",
                         "read_type", "rate_plan", "fixed_charge", "energy_charge", "demand_charge",
                         "subtotal_charge", "tax_amount", "total_billed", "usage_quality_status",

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from gridload.operators import watermark as wm
 from gridload.operators.constraints import conform_usage_for_target, foreign_key_flag, usage_constraint_tags
-from gridload.operators.merge import apply_soft_deletes, upsert
+from gridload.operators.merge import apply_soft_deletes, update_where, upsert
 from gridload.operators.quarantine import quarantine
 from gridload.operators.reconcile import reconcile_measures, reject_rate_gate
 from gridload.operators.quality import union_all
@@ -398,6 +398,26 @@ def merge_accounts(tables: StandingTables, tagged: DataFrame, ctx: RunContext, d
         return {f"tgt_{name}": merged for name, merged in zip(fan, pool.map(merge, fan))}
 
 
+def close_ended(tables: StandingTables, current: dict[str, DataFrame], ctx: RunContext) -> dict[str, Snapshot]:
+    """Switch off billing accounts, premises and meters that the targets show as current
+    but that are not among the ``current`` rows of a full export. No row goes, and only
+    the parts that hold ended rows are written anew."""
+    def off(stored: DataFrame, ended: DataFrame) -> DataFrame:
+        key = ended.columns[0]
+        marked = stored.join(ended.withColumn("_ended", F.lit(True)), key, "left")
+        load = F.lit(ctx.load_ts).cast("timestamp")
+        return update_where(marked, F.col("_ended"), {
+            "is_current": F.lit(0), "etl_run_id": F.lit(ctx.run_id).cast("long"), "etl_load_ts": load, "updated_at": load}).drop("_ended")
+
+    closed = {}
+    for name in ("billing_account", "premise", "meter"):
+        key = targets.ACCOUNT_TARGET_KEYS[name]
+        shown = tables.read(f"tgt_{name}").where("is_current = 1").select(key)
+        ended = materialize(shown.join(current[name].select(key), key, "left_anti"), "ended")
+        closed[f"tgt_{name}"] = tables.merge(f"tgt_{name}", ended, key, off)
+    return closed
+
+
 def merge_usage(tables: StandingTables, conformed: DataFrame, ctx: RunContext) -> dict[str, Snapshot]:
     """Upsert conformed usage month by month; a bill that moved to another
     month leaves its old one."""

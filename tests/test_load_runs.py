@@ -119,3 +119,22 @@ def test_text_limits_and_shared_numbers(spark):
     spec = text_spec(rows, "energy_account_id", ("account_number",))
     found = {r.energy_account_id[0]: r.constraint for r in constraint_tags(rows, spec).collect()}
     assert found == {"A": "LENGTH", "B": "UNIQUE", "C": None, "D": None, "E": "LENGTH"}
+
+
+def test_ended_children_are_switched_off_once(spark, data_dir):
+    from gridload.jobs.merges import children_as_of
+    from gridload.plans import targets
+    src = SourceTables(spark, os.path.join(data_dir, "odd"))
+    tables = StandingTables(spark, tempfile.mkdtemp(prefix="ended-"))
+    written = []
+    for run_id, as_of in ((1, "2024-06-30"), (2, "2024-12-31")):
+        children_as_of(src, tables, as_of, run_id)
+        accepted = loads.accounts_validated(src, as_of).where("accepted")
+        written.append({name: {r[0] for r in rows.select(targets.ACCOUNT_TARGET_KEYS[name]).collect()}
+                        for name, rows in targets.account_fan_out(accepted, "2025-01-10").items()})
+    ended = 0
+    for name in ("billing_account", "premise", "meter"):
+        found = {r[0]: r.is_current for r in tables.read(f"tgt_{name}").select(targets.ACCOUNT_TARGET_KEYS[name], "is_current").collect()}
+        assert found == {key: int(key in written[1][name]) for key in written[0][name] | written[1][name]}
+        ended += sum(not current for current in found.values())
+    assert ended > 0
