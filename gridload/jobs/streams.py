@@ -8,6 +8,7 @@ from gridload.session import new_run_dir
 from gridload.sources import SourceTables
 from gridload.sources.tables import table_path
 from gridload.streaming import loads
+from gridload.streaming.arrivals import WaitingUsageLoad
 
 
 def _files(folder: str, table: str) -> str:
@@ -31,3 +32,15 @@ def stream_customer_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     _, target = loads.customer_stream_load(spark, _files(sf_dir, "customer_master"), src.contacts, src.codes,
                                            new_run_dir(spark, "customer-stream"))
     return loads.customer_stream_result(spark, target)
+
+
+def stream_usage_awaiting_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Usage and accounts streamed side by side until both end: whether each bill loaded
+    at once, loaded after waiting for its account, or was quarantined."""
+    def files(table: str) -> tuple[str, str]:
+        return _files(sf_dir, table), "*.parquet"
+
+    load = WaitingUsageLoad(spark, files("monthly_usage"), files("energy_account"), new_run_dir(spark, "waiting-usage"))
+    load.run()
+    load.close()
+    return load.outcomes()
