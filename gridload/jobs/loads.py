@@ -20,7 +20,7 @@ from gridload.operators.constraints import conform_usage_for_target, constraint_
 from gridload.operators.quality import union_all
 from gridload.operators.quarantine import quarantine
 from gridload.operators.validation import validate_accounts, validate_customers
-from gridload.plans import loads, targets
+from gridload.plans import loads, model, targets
 from gridload.session import new_run_dir
 from gridload.sources import SourceTables
 from gridload.sources.sinks import materialize
@@ -43,6 +43,12 @@ def initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_initial(spark, sf_dir).summary
 
 
+def target_model_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All eight target tables loaded from empty, each after its parents: rows read,
+    rejected by reason, and keys written per table."""
+    return model.load_model(SourceTables(spark, sf_dir), new_run_dir(spark, "target-model"), INITIAL).summary
+
+
 def load_count_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The count reconciliation rows an initial load writes."""
     result = run_initial(spark, sf_dir)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.operators import watermark as wm
-from gridload.operators.constraints import conform_usage_for_target, foreign_key_flag, usage_constraint_tags
+from gridload.operators.constraints import USAGE_TARGET, TableSpec, conform_usage_for_target, constraint_tags, foreign_key_flag
 from gridload.operators.merge import apply_soft_deletes, update_where, upsert
 from gridload.operators.quarantine import quarantine
 from gridload.operators.reconcile import reconcile_measures, reject_rate_gate
@@ -45,6 +45,7 @@ from gridload.sources.standing import ACTION, Snapshot, StandingTables
 from gridload.sources.tables import read_if_present
 
 CUSTOMER, ACCOUNT, USAGE = "CUSTOMER", "ENERGY_ACCOUNT", "MONTHLY_USAGE"
+CODE, CONTACT, BILLING, PREMISE, METER = "CODE_VALUE", "CUSTOMER_CONTACT", "BILLING_ACCOUNT", "PREMISE", "METER"
 MARK_TABLES = {CUSTOMER: ("DAILY", "CUSTOMER.CUSTOMER"), ACCOUNT: ("DAILY", "CUSTOMER.ENERGY_ACCOUNT"),
                USAGE: ("MONTHLY", "BILLING.MONTHLY_USAGE")}
 FK_CODE = "VAL-FK-001"
@@ -105,13 +106,15 @@ def reject_orphans(tagged: DataFrame, parent_ids: DataFrame, key: str) -> DataFr
 def reject_constraint_breaks(tagged: DataFrame) -> DataFrame:
     """Check still-accepted usage rows against the target constraints and
     reject those that break one (with its TGT_ code)."""
-    ok = conform_usage_for_target(tagged.where(F.col("accepted")))
-    checked = usage_constraint_tags(ok)
-    checked = (checked.withColumn("error_message", F.when(F.col("constraint").isNotNull(),
-                                                         F.concat(F.lit("Target constraint broken: "),
-                                                                  F.col("constraint"))))
-               .withColumn("accepted", F.col("error_code").isNull()).drop("constraint"))
-    return checked.unionByName(tagged.where(~F.col("accepted")))
+    return rejected_breaks(conform_usage_for_target(tagged.where(F.col("accepted"))), USAGE_TARGET).unionByName(
+        tagged.where(~F.col("accepted")))
+
+
+def rejected_breaks(accepted: DataFrame, spec: TableSpec) -> DataFrame:
+    """Accepted rows, with those rejected that break a constraint of their target."""
+    broken = F.concat(F.lit("Target constraint broken: "), F.col("constraint"))
+    return (constraint_tags(accepted, spec).withColumn("error_message", F.when(F.col("constraint").isNotNull(), broken))
+            .withColumn("accepted", F.col("error_code").isNull()).drop("constraint"))
 
 
 def customers_tagged(src: SourceTables, as_of) -> DataFrame:
@@ -427,9 +430,13 @@ def merge_usage(tables: StandingTables, conformed: DataFrame, ctx: RunContext) -
         month="billing_month", placed_by=("energy_account_id",))}
 
 
-TARGETS = {CUSTOMER: ("tgt_customer", "customer_id"), ACCOUNT: ("tgt_energy_account", "energy_account_id"),
-           USAGE: ("tgt_monthly_usage", "usage_id")}
-EXCERPTS = {CUSTOMER: ("customer_id",), ACCOUNT: ("energy_account_id", "customer_id"),
+TARGETS = {CODE: ("tgt_code_value", "code"), CUSTOMER: ("tgt_customer", "customer_id"),
+           CONTACT: ("tgt_customer_contact", "contact_id"), ACCOUNT: ("tgt_energy_account", "energy_account_id"),
+           BILLING: ("tgt_billing_account", "billing_account_id"), PREMISE: ("tgt_premise", "premise_id"),
+           METER: ("tgt_meter", "meter_id"), USAGE: ("tgt_monthly_usage", "usage_id")}
+EXCERPTS = {CODE: ("domain", "code"), CUSTOMER: ("customer_id",), CONTACT: ("contact_id", "customer_id"),
+            ACCOUNT: ("energy_account_id", "customer_id"), BILLING: ("billing_account_id", "energy_account_id"),
+            PREMISE: ("premise_id", "energy_account_id"), METER: ("meter_id", "premise_id"),
             USAGE: ("usage_id", "energy_account_id", "billing_month")}
 
 
@@ -439,7 +446,8 @@ def current_marks(src: SourceTables, tables: StandingTables) -> DataFrame:
     return src.watermarks if marks is None else marks
 
 
-STEPS = {("INITIAL", CUSTOMER): "customerStep", ("INITIAL", ACCOUNT): "accountStep", ("INITIAL", USAGE): "usageStep",
+STEPS = {("INITIAL", CODE): "codeStep", ("INITIAL", CONTACT): "contactStep", ("INITIAL", BILLING): "billingAccountStep",
+         ("INITIAL", PREMISE): "premiseStep", ("INITIAL", METER): "meterStep", ("INITIAL", CUSTOMER): "customerStep", ("INITIAL", ACCOUNT): "accountStep", ("INITIAL", USAGE): "usageStep",
          ("DAILY", CUSTOMER): "dailyCustomerStep", ("DAILY", ACCOUNT): "dailyAccountStep", ("MONTHLY", USAGE): "monthlyUsageStep"}
 
 

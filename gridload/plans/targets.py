@@ -20,8 +20,8 @@ def flag(c: str) -> F.Column:
     return F.when(F.col(c) == F.lit(True), 1).otherwise(0)
 
 
-def conform_customers(exported: DataFrame) -> DataFrame:
-    """Customer target business columns from customer_export rows."""
+def conform_customers(exported: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Customer target business columns from customer_export rows, and those to ``keep``."""
     return exported.select(
         "customer_id", "first_name", "last_name", "middle_name", "name_suffix", "full_name_normalized",
         "customer_type", F.col("cust_type_label").alias("customer_type_label"),
@@ -29,7 +29,15 @@ def conform_customers(exported: DataFrame) -> DataFrame:
         F.col("customer_status").alias("account_status"),
         F.col("acct_status_label").alias("account_status_label"),
         F.when(F.col("customer_status") == "INACTIVE", 0).otherwise(1).alias("is_active"),
-        F.col("updated_at").alias("source_updated_at"))
+        F.col("updated_at").alias("source_updated_at"), *keep)
+
+
+def conform_accounts(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Account target business columns from validated account_export rows, and those to ``keep``."""
+    return validated.select(
+        "energy_account_id", "customer_id", "account_number", "account_status",
+        F.coalesce(F.col("service_type"), F.lit("ELECTRIC")).alias("service_type"),
+        "rate_class", "open_date", "close_date", "is_active", F.col("record_effective_ts").alias("source_updated_at"), *keep)
 
 
 def account_fan_out(accepted: DataFrame, load_date: date | str) -> dict[str, DataFrame]:
@@ -43,10 +51,6 @@ def account_fan_out(accepted: DataFrame, load_date: date | str) -> dict[str, Dat
     src_ts = F.col("record_effective_ts").alias("source_updated_at")
     order = ["record_effective_ts", "energy_account_id"]
 
-    accounts = accepted.select(
-        "energy_account_id", "customer_id", "account_number", "account_status",
-        F.coalesce(F.col("service_type"), F.lit("ELECTRIC")).alias("service_type"),
-        "rate_class", "open_date", "close_date", "is_active", "record_effective_ts")
     billing = accepted.where(~is_blank("billing_account_id")).select(
         "billing_account_id", "energy_account_id", "billing_account_nbr", "billing_cycle",
         F.coalesce(F.col("payment_method"), F.lit("PAPER_BILL")).alias("payment_method"),
@@ -64,17 +68,15 @@ def account_fan_out(accepted: DataFrame, load_date: date | str) -> dict[str, Dat
     def one_per(df: DataFrame, key: str) -> DataFrame:
         return latest_per_key(df, [key], order)
 
-    def finish(df: DataFrame, child: bool) -> DataFrame:
-        out = df.withColumn("source_updated_at", src_ts)
-        if child:
-            out = out.withColumn("is_current", F.lit(1)).withColumn("effective_date", eff)
-        return out.drop("record_effective_ts")
+    def finish(df: DataFrame) -> DataFrame:
+        return (df.withColumn("source_updated_at", src_ts).withColumn("is_current", F.lit(1))
+                .withColumn("effective_date", eff).drop("record_effective_ts"))
 
     return {
-        "energy_account": finish(one_per(accounts, "energy_account_id"), False),
-        "billing_account": finish(one_per(billing, "billing_account_id"), True),
-        "premise": finish(one_per(premises, "premise_id"), True),
-        "meter": finish(one_per(meters, "meter_id"), True).withColumn("is_active", F.lit(1))
+        "energy_account": latest_per_key(conform_accounts(accepted), ["energy_account_id"], ["source_updated_at"]),
+        "billing_account": finish(one_per(billing, "billing_account_id")),
+        "premise": finish(one_per(premises, "premise_id")),
+        "meter": finish(one_per(meters, "meter_id")).withColumn("is_active", F.lit(1))
         .drop("energy_account_id"),
     }
 
@@ -130,7 +132,8 @@ def conform_usage(accepted: DataFrame) -> DataFrame:
 def conform_contacts(contacts: DataFrame) -> DataFrame:
     return contacts.select("contact_id", "customer_id", "contact_type", "contact_value",
                            flag("is_primary").alias("is_primary"), flag("is_verified").alias("is_verified"),
-                           "effective_date", "end_date")
+                           "effective_date", "end_date", F.col("updated_at").alias("source_updated_at"),
+                           F.col("created_at").alias("source_created_at"))
 
 
 def stamp(df: DataFrame, run_id: int, load_ts: datetime, created: datetime | None = None) -> DataFrame:
