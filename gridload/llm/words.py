@@ -37,7 +37,7 @@ _VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """Powers 0 to n - 1 of the hash base, or of its inverse, modulo 2 ** 64."""
-    if len(_powers.get(inverse, ())) < n:
+    if inverse not in _powers or len(_powers[inverse]) < n:
         base = pow(_BASE, -1, 1 << 64) if inverse else _BASE
         factors = np.full(max(n, CHUNK_BYTES), base, dtype=np.uint64)
         factors[0] = 1

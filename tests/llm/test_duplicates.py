@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from gridload.llm import contamination, neardup, repeats
+from gridload.llm import contamination, neardup, repeats, words
 from gridload.llm.components import connected_components
 from gridload.llm.suffixes import suffix_array
 from tests.llm.rows import odd_documents, sentence, shingles
@@ -100,6 +101,33 @@ def test_benchmark_passages_are_found_with_two_words_replaced(spark):
     assert contamination.find_contamination(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    long = sentence(80, 200).split()
+    items = {n: long[13 * n:14 * n] for n in range(1, 13)}
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+
+    def inside(item: list[str], replaced: int) -> str:
+        changed = ["replaced" if i < replaced else word for i, word in enumerate(item)]
+        return f"{sentence(81, 20)} {' '.join(changed)} {sentence(82, 20)}"
+
+    texts = ([inside(items[n], n // 5) for n in range(5, 13)] + [inside(items[n], n // 5 + 1) for n in range(5, 13)]
+             + [" ".join(items[n]) for n in range(1, 5)] + [inside(items[n], 0) for n in range(1, 5)])
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in contamination.find_contamination(documents, benchmark).collect())
+    assert found == [(n - 5, n) for n in range(5, 13)] + [(n + 15, n) for n in range(1, 5)]
+
+
+def test_first_texts_of_a_worker_may_be_empty(monkeypatch):
+    monkeypatch.setattr(words, "_powers", {})
+    assert words.prefix_hashes(np.zeros(0, dtype=np.uint8)).tolist() == [0]
+
+
+def test_short_masks_cover_all_replaced_words():
+    for length in range(1, 13):
+        for places in combinations(range(length), length // 5):
+            assert any(not set(places) & set(mask) for mask in contamination.short_masks(length))
+
+
 def test_masks_cover_every_pair_of_replaced_words():
     for a in range(13):
         for b in range(13):
