@@ -55,8 +55,8 @@ def test_every_document_gets_its_best_segmentations(spark, tmp_path):
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     vocabulary = pieces.Vocabulary.load()
     found = {r.doc_id: r.segmentations for r in jobs.encoded_documents(spark, str(tmp_path)).collect()}
-    assert found == {r.doc_id: r.segmentations for r in pieces.encode_texts(documents, vocabulary, n_best=2).collect()}
-    assert found[0] is None and len(found[9]) == 2
+    assert found == {r.doc_id: r.segmentations for r in pieces.encode_texts(documents, vocabulary, n_best=5).collect()}
+    assert found[0] is None and len(found[9]) == 5
     three = {r.doc_id: r for r in pieces.encode_and_decode(documents, vocabulary, n_best=3).collect()}
     assert len(three[9].segmentations) == 3 and all(three[r.doc_id].text == r.text for r in documents.collect())
 
