@@ -16,6 +16,8 @@ from gridload.sources.tables import table_path
 # Shorter than 50 common words, so any repeated passage of that many words is found.
 REPEATED_BYTES = 200
 
+SEGMENTATIONS = 5  # ways to cut each text into pieces, for training on more than the best one
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: null texts and texts without letters.
@@ -58,9 +60,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, ids (the best segmentation), n_pieces and text (decoded from the ids)."""
-    encoded = pieces.encode_and_decode(docs, pieces.Vocabulary.load())
-    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_pieces"), "text")
+    """doc_id, ids (the best segmentation), n_pieces, text (decoded from the ids) and the best segmentations with scores."""
+    encoded = pieces.encode_and_decode(docs, pieces.Vocabulary.load(), SEGMENTATIONS)
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_pieces"), "text", "segmentations")
 
 
 STAGES = [

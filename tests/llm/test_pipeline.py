@@ -23,6 +23,7 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir, tmp_path):
     assert seen[0] == set(range(3, 13)) and seen[1] == seen[0] - {8} == seen[2] and seen[3] == seen[2] - {9}
     result = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert set(result) == seen[3] and result[12].text == sentence(75, 80)
+    assert all(len(r.segmentations) == 5 and r.segmentations[0].ids == r.ids for r in result.values() if r.n_pieces > 9)
     assert passage[20:200] not in result[10].text and result[10].text.startswith(sentence(73, 90))
 
 
