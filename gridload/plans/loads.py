@@ -36,12 +36,13 @@ from gridload.operators.reconcile import reconcile_measures, reject_rate_gate
 from gridload.operators.quality import union_all
 from gridload.operators.rating import usage_export
 from gridload.operators.validation import validate_accounts, validate_customers, validate_usage
+from gridload.functions.joins import has_at_most
 from gridload.functions.text import full_name
 from gridload.plans import exports, targets
 from gridload.plans.changes import accounts_since, customers_since
 from gridload.sources import SourceTables, write_table
 from gridload.sources.sinks import materialize
-from gridload.sources.standing import ACTION, Snapshot, StandingTables
+from gridload.sources.standing import ACTION, INSERT, Merged, Snapshot, StandingTables
 from gridload.sources.tables import read_if_present
 
 CUSTOMER, ACCOUNT, USAGE = "CUSTOMER", "ENERGY_ACCOUNT", "MONTHLY_USAGE"
@@ -219,6 +220,32 @@ def merge_into(prior: DataFrame | None, changes: DataFrame, keys: list[str], ord
     return upsert(base, changes, keys, order, ctx.run_id, ctx.load_ts, keep_prior=keep_prior, action=action)
 
 
+# Keys held in memory by every task at most, as 8-byte hashes.
+SHARED_KEYS = 2_000_000
+
+
+def merge_apart(stored: DataFrame | None, changes: DataFrame, key: str, order: list[str], ctx: RunContext) -> DataFrame | Merged:
+    """``merge_into`` for a large table where most keys have a single row, stored or new.
+
+    Only rows that share their key with another one have to meet. Which keys these are is
+    found from the keys alone. New rows with a key of their own are inserted as they are,
+    and such stored rows stay. With too many shared keys all rows are merged together."""
+    hashed = F.xxhash64(key)
+    keys = changes.select(hashed.alias("_shared"))
+    if stored is not None:
+        keys = keys.union(stored.select(hashed))
+    shared = materialize(keys.groupBy("_shared").count().where("count > 1").select("_shared"), "shared-keys")
+    if not has_at_most(shared, SHARED_KEYS):
+        return merge_into(stored, changes, [key], order, ctx, action=ACTION)
+
+    def pick(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(shared), hashed == F.col("_shared"), how)
+
+    merged = merge_into(None if stored is None else pick(stored, "left_semi"), pick(changes, "left_semi"), [key], order, ctx, action=ACTION)
+    new = targets.stamp(pick(changes, "left_anti"), ctx.run_id, ctx.load_ts).withColumn(ACTION, F.lit(INSERT))
+    return Merged(merged.unionByName(new), None if stored is None else pick(stored, "left_anti"))
+
+
 COUNTS = ("entity string, records_read long, records_rejected long, records_accepted long, target_rows long, "
           "keys_inserted long, keys_updated long")
 
@@ -426,7 +453,7 @@ def merge_usage(tables: StandingTables, conformed: DataFrame, ctx: RunContext) -
     month leaves its old one."""
     return {"tgt_monthly_usage": tables.merge(
         "tgt_monthly_usage", conformed, "usage_id",
-        lambda stored, new: merge_into(stored, new, ["usage_id"], ["source_updated_at", "source_created_at"], ctx, action=ACTION),
+        lambda stored, new: merge_apart(stored, new, "usage_id", ["source_updated_at", "source_created_at"], ctx),
         month="billing_month", placed_by=("energy_account_id",))}
 
 

@@ -31,7 +31,15 @@ ACTION, INSERT, UPDATE = "merge_action", "INSERT", "UPDATE"
 ROWS_PER_BUCKET = 1_000_000
 PUBLISHED = "commit long, name string, schema string, part_column string, buckets int, parts map<string,string>"
 
-Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
+Combine = Callable[[DataFrame | None, DataFrame], "DataFrame | Merged"]
+
+
+@dataclass(frozen=True)
+class Merged:
+    """New rows of some parts, and the stored rows of these parts that stay as they are."""
+
+    rows: DataFrame
+    kept: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -96,7 +104,8 @@ class StandingTables:
         """Merge ``changes`` into a table, without publishing the result yet.
 
         ``combine(stored, changes)`` returns the new rows of the touched parts;
-        ``stored`` is None for a new table. Where it marks them in the column
+        ``stored`` is None for a new table. Stored rows that it returns apart, as those
+        kept, are written from where they lie, without a shuffle. Where it marks them in the column
         ``ACTION``, the rows inserted and updated are counted while they are written.
         With ``month`` (a text column) the parts are months: those of the changes, and
         those that held a changed key so far; columns in ``placed_by`` are kept with the
@@ -137,17 +146,25 @@ class StandingTables:
         """A new state of a small table, holding just ``rows``; not published yet."""
         return self._write(name, rows, key, BUCKET, 1)
 
-    def _write(self, name: str, rows: DataFrame, key: str, part_column: str, buckets: int) -> Snapshot:
+    def _write(self, name: str, merged: DataFrame | Merged, key: str, part_column: str, buckets: int) -> Snapshot:
         version, seen = uuid.uuid4().hex, Observation()
+        rows, kept = (merged.rows, merged.kept) if isinstance(merged, Merged) else (merged, None)
 
         def count(dealt: DataFrame) -> DataFrame:
             # Counted in the writing tasks, so that work redone after a loss counts once.
             return dealt.observe(seen, *[F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERT, UPDATE)]).drop(ACTION)
 
-        placed = rows.withColumn(BUCKET, _bucket(key, buckets)) if part_column == BUCKET else rows
+        def place(some: DataFrame) -> DataFrame:
+            return some.withColumn(BUCKET, _bucket(key, buckets)) if part_column == BUCKET else some
+
+        def finish(dealt: DataFrame) -> DataFrame:
+            dealt = count(dealt) if counted else dealt
+            return dealt if kept is None else dealt.unionByName(place(kept))
+
+        placed = place(rows)
         path = f"{self.root}/{name}/{VERSION}={version}"
         counted = ACTION in rows.columns
-        write_table(placed, path, partition_by=[part_column], spread_key=key, last=count if counted else None)
+        write_table(placed, path, partition_by=[part_column], spread_key=key, last=finish)
         found = seen.get if counted else {}
         schema = StructType([StructField(f.name, f.dataType) for f in rows.drop(ACTION).schema.fields])
         folders = self.spark.read.schema(StructType([*placed.drop(part_column, ACTION).schema.fields,
