@@ -93,7 +93,20 @@ class LoadResult:
 
 def reject_orphans(tagged: DataFrame, parent_ids: DataFrame, key: str) -> DataFrame:
     """Reject still-accepted rows whose ``key`` is no id in ``parent_ids``."""
-    flagged = foreign_key_flag(tagged, parent_ids, key, parent_ids.columns[0], "_has_parent")
+    return _without_parent(foreign_key_flag(tagged, parent_ids, key, parent_ids.columns[0], "_has_parent"), key)
+
+
+def reject_few_orphans(tagged: DataFrame, parent_ids: DataFrame, key: str) -> DataFrame:
+    """``reject_orphans`` for a large table with many parents, of which few are missing.
+
+    The missing ones are listed first, from the keys alone, so the rows needn't be shuffled."""
+    parents = parent_ids.select(F.col(parent_ids.columns[0]).alias("_missing"))
+    missing = materialize(tagged.select(F.col(key).alias("_missing")).distinct().join(parents, "_missing", "left_anti"), "missing-parents")
+    flagged = tagged.join(missing, F.col(key) == F.col("_missing"), "left")
+    return _without_parent(flagged.withColumn("_has_parent", F.col(key).isNotNull() & F.col("_missing").isNull()).drop("_missing"), key)
+
+
+def _without_parent(flagged: DataFrame, key: str) -> DataFrame:
     orphan = F.col("accepted") & ~F.col("_has_parent")
     return (flagged
             .withColumn("error_code", F.when(orphan, F.lit(FK_CODE)).otherwise(F.col("error_code")))
@@ -158,7 +171,7 @@ def usage_tagged(usage: DataFrame, codes: DataFrame, account_ids: DataFrame,
     step, whose uniqueness rule reads them twice (aggregate and join back),
     so the exact-decimal rating runs a single time."""
     rated = validate_usage(usage_export(usage, codes, keep=("total_billed",)))
-    checked = reject_orphans(rated, account_ids, "energy_account_id")
+    checked = reject_few_orphans(rated, account_ids, "energy_account_id")
     if stored is not None:
         near = stored.join(usage.select("energy_account_id", "billing_month").distinct(), ["energy_account_id", "billing_month"], "left_semi")
         checked = reject_taken_months(checked, near)
@@ -191,9 +204,11 @@ def reject_taken_months(tagged: DataFrame, stored: DataFrame) -> DataFrame:
     holds under another usage id."""
     taken = stored.groupBy("energy_account_id", "billing_month").agg(
         F.min("usage_id").alias("_first"), F.max("usage_id").alias("_last"))
-    other = F.col("accepted") & F.coalesce((F.col("_first") != F.col("usage_id")) | (F.col("_last") != F.col("usage_id")),
-                                           F.lit(False))
-    return (tagged.join(taken, ["energy_account_id", "billing_month"], "left")
+    bill = ["usage_id", "energy_account_id", "billing_month"]
+    late = materialize(tagged.select(*bill).join(taken, bill[1:]).where("_first <> usage_id or _last <> usage_id")
+                       .select(*bill).distinct().withColumn("_late", F.lit(True)), "taken-months")
+    other = F.col("accepted") & F.col("_late").isNotNull()
+    return (tagged.join(late, bill, "left")
             .withColumn("error_code", F.when(other, "TGT_UNIQUE").otherwise(F.col("error_code")))
             .withColumn("error_message", F.when(other, "The target holds another bill of this account and month")
                         .otherwise(F.col("error_message")))
