@@ -138,3 +138,32 @@ def test_ended_children_are_switched_off_once(spark, data_dir):
         assert found == {key: int(key in written[1][name]) for key in written[0][name] | written[1][name]}
         ended += sum(not current for current in found.values())
     assert ended > 0
+
+
+def test_usage_merge_moves_only_rows_that_share_a_key(spark):
+    """The same rows and actions as a merge of everything, repeated, missing and moved ids included."""
+    columns = "usage_id string, billing_month string, kwh int, changed int"
+    first = spark.createDataFrame([("a", "2024-01", 1, 1), ("b", "2024-01", 2, 1), ("b", "2024-02", 3, 2), ("c", "2024-02", 4, 1), (None, "2024-01", 5, 1)], columns)
+    later = spark.createDataFrame([("c", "2024-01", 6, 2), ("d", "2024-02", 7, 1), ("e", "2024-02", 8, 1), ("e", "2024-02", 9, 3), (None, "2024-01", 5, 1)], columns)
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    stored = loads.merge_into(None, first, ["usage_id"], ["changed"], MONTHLY)
+    apart = loads.merge_apart(None, first, "usage_id", ["changed"], MONTHLY)
+    assert apart.kept is None and rows(apart.rows) == rows(loads.merge_into(None, first, ["usage_id"], ["changed"], MONTHLY, action=loads.ACTION))
+    apart = loads.merge_apart(stored, later, "usage_id", ["changed"], MONTHLY)
+    whole = loads.merge_into(stored, later, ["usage_id"], ["changed"], MONTHLY, action=loads.ACTION)
+    assert {r.usage_id for r in apart.kept.collect()} == {"a", "b"}
+    assert rows(apart.rows.drop(loads.ACTION).unionByName(apart.kept)) == rows(whole.drop(loads.ACTION))
+    assert rows(apart.rows.select("usage_id", loads.ACTION)) == rows(whole.where(f"{loads.ACTION} is not null or usage_id is null").select("usage_id", loads.ACTION))
+
+
+def test_usage_of_missing_accounts_is_rejected_without_moving_the_rest(spark):
+    usage = spark.createDataFrame([("u1", "a"), ("u2", "x"), ("u3", None), ("u4", "a")], "usage_id string, energy_account_id string")
+    none = F.lit(None).cast("string")
+    tagged = usage.select("*", none.alias("error_code"), none.alias("error_message"), F.lit(True).alias("accepted"))
+    accounts = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "energy_account_id string")
+    few = loads.reject_few_orphans(tagged, accounts, "energy_account_id")
+    assert sorted(map(str, few.collect())) == sorted(map(str, loads.reject_orphans(tagged, accounts, "energy_account_id").collect()))
+    assert {r.usage_id for r in few.where("accepted").collect()} == {"u1", "u4"}
