@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,19 @@ def test_every_document_gets_its_best_segmentations(spark, tmp_path):
     assert len(three[9].segmentations) == 3 and all(three[r.doc_id].text == r.text for r in documents.collect())
 
 
+def test_encoding_many_different_words_takes_little_memory():
+    numbers = np.random.default_rng(1).integers(1 << 40, size=(200, 500))
+    texts = [" ".join(f"{n:x}" for n in row) for row in numbers.tolist()]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(200), pa.int64()), "text": texts})
+    encode = pieces._encoder(pieces.Vocabulary.load(), 5)
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in encode(iter([batch]))) == 200
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_scores_and_word_counts(spark):
     texts = [sentence(s % 7, 120) for s in range(40)]
     documents = odd_documents(spark, texts)
