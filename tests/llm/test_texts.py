@@ -63,6 +63,25 @@ def test_every_document_gets_its_best_segmentations(spark, tmp_path):
     assert len(three[9].segmentations) == 3 and all(three[r.doc_id].text == r.text for r in documents.collect())
 
 
+def test_a_word_is_looked_at_once_however_often_it_comes(monkeypatch):
+    class Counted(pieces.Lattice):
+        def __init__(self, vocabulary, sums, starts, ends):
+            looked.append(len(starts))
+            super().__init__(vocabulary, sums, starts, ends)
+
+    looked, texts = [], [sentence(i % 9, 200) for i in range(60)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(60), pa.int64()), "text": texts})
+    vocabulary = pieces.Vocabulary.load()
+    whole = pa.Table.from_batches(pieces._encoder(vocabulary, 5)(iter([batch])))
+    monkeypatch.setattr(pieces, "Lattice", Counted)
+    monkeypatch.setattr(pieces, "TOGETHER", 2000)
+    assert sum(found.num_rows for found in pieces._encoder(vocabulary, 1)(iter([batch]))) == 60
+    assert sum(looked) == len({word for text in texts for word in text.split(" ")})
+    for name, size in (("NEW_WORDS", 3), ("REMEMBERED", 10)):  # small parts and forgotten words change nothing
+        monkeypatch.setattr(pieces, name, size)
+        assert pa.Table.from_batches(pieces._encoder(vocabulary, 5)(iter([batch]))).equals(whole)
+
+
 def test_encoding_many_different_words_takes_little_memory():
     numbers = np.random.default_rng(1).integers(1 << 40, size=(200, 500))
     texts = [" ".join(f"{n:x}" for n in row) for row in numbers.tolist()]
